@@ -385,3 +385,160 @@ def approx_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
     latest = _latest(spark, root)
     return quantiles(latest.select(F.size("followers").cast("long").alias("follower_count")))
+
+
+# --- SQL table functions ------------------------------------------------------
+
+
+def sql_previous_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The previous-snapshot table function, applied laterally to every clean snapshot."""
+    from followscope.plans.sql_functions import PREVIOUS_FOR_EVERY_SNAPSHOT, register_sql_functions
+
+    register_sql_functions(spark, _clean(spark, root))
+    return spark.sql(PREVIOUS_FOR_EVERY_SNAPSHOT)
+
+
+def sql_diff_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The pair-diff table function, from each account's first snapshot to its last before the cut-off."""
+    from followscope.plans.sql_functions import DIFF_EARLIEST_TO_CUTOFF, register_sql_functions
+
+    register_sql_functions(spark, _clean(spark, root))
+    return spark.sql(DIFF_EARLIEST_TO_CUTOFF, args={"cutoff": BEFORE_2024})
+
+
+# --- incremental maintenance --------------------------------------------------
+
+
+def _split_log(spark: SparkSession, root: str):
+    from followscope.params import exact_median
+
+    log = _t(spark, root, "snapshots")
+    cut = exact_median(log, "load_id")
+    return log, cut
+
+
+def apply_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Build a store from the first half of the log (by load_id), apply the rest, return the change table."""
+    from followscope.plans.store import ChangeLogStore
+    from followscope.plans.workspace import new_run_folder
+
+    log, cut = _split_log(spark, root)
+    store = ChangeLogStore(spark, new_run_folder(spark, "apply"))
+    store.initialize(log.where(F.col("load_id") <= cut))
+    store.apply(log.where(F.col("load_id") > cut))
+    return store.changes()
+
+
+def _store_and_new(spark: SparkSession, root: str):
+    log, cut = _split_log(spark, root)
+    keys = snap.winning_keys(log)
+    store_keys = keys.where(F.col("load_id") <= cut).select(*snap.KEY)
+    new_keys = keys.where(F.col("load_id") > cut).select(*snap.KEY)
+    store_clean = snap.clean_snapshots(log).where(F.col("load_id") <= cut)
+    return chg.changes_of_clean(store_clean), store_keys, new_keys
+
+
+def straddling_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stored change rows split by snapshots that arrive after the median load_id."""
+    from followscope.plans.late import straddling_events as find
+
+    store_changes, store_keys, new_keys = _store_and_new(spark, root)
+    return find(store_changes, store_keys, new_keys)
+
+
+def delete_straddling_events(spark: SparkSession, root: str) -> DataFrame:
+    """The stored change table after retracting the rows split by newly arrived snapshots.
+
+    The store is written, then only the end-date partitions holding a split
+    row are rewritten; the result is read back from the table.
+    """
+    from followscope.plans.late import straddled_end_keys
+    from followscope.plans.store import ChangeLogStore
+    from followscope.plans.workspace import new_run_folder
+
+    log, cut = _split_log(spark, root)
+    store = ChangeLogStore(spark, new_run_folder(spark, "retract"))
+    store.initialize(log.where(F.col("load_id") <= cut))
+    keys = snap.winning_keys(log)
+    ends = straddled_end_keys(
+        keys.where(F.col("load_id") <= cut).select(*snap.KEY),
+        keys.where(F.col("load_id") > cut).select(*snap.KEY),
+    )
+    store.replace_windows(ends, spark.createDataFrame([], store.changes().schema))
+    return store.changes()
+
+
+def repair_late_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Each late snapshot (in load_id order) with the window it split."""
+    from followscope.plans.late import repair_late_snapshots as late
+
+    return late(snap.winning_keys(_t(spark, root, "snapshots")))
+
+
+def verify_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the incrementally maintained log onto each account's first snapshot and compare."""
+    from followscope.plans.late import replay_consistency
+
+    log = apply_snapshots(spark, root)
+    clean = _clean(spark, root)
+    bounds = clean.groupBy("account_id").agg(
+        F.min("added_dt").alias("first_dt"), F.max("added_dt").alias("latest_dt")
+    )
+    first = clean.join(bounds.select("account_id", F.col("first_dt").alias("added_dt")), snap.KEY, "left_semi")
+    latest = clean.join(bounds.select("account_id", F.col("latest_dt").alias("added_dt")), snap.KEY, "left_semi")
+    return replay_consistency(first, latest, log)
+
+
+# --- ingestion ----------------------------------------------------------------
+
+
+def ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed batch into a store built from the snapshot log; return the change table.
+
+    Writes the updated directory, the rejected polls and the store (stored
+    snapshots, change table, quarantine) under a fresh run folder.
+    """
+    from followscope.plans.ingest import landed_snapshots
+    from followscope.plans.store import ChangeLogStore
+    from followscope.plans.workspace import new_run_folder
+
+    run = new_run_folder(spark, "ingest")
+    _directory(spark, root).write.mode("overwrite").parquet(f"{run}/accounts")
+    directory = spark.read.parquet(f"{run}/accounts")
+    lists = landed.read_id_lists(_t(spark, root, "follower_pages"), _t(spark, root, "friend_pages"))
+    accepted, rejected = landed_snapshots(lists, directory)
+    rejected.write.mode("overwrite").parquet(f"{run}/rejected_polls")
+    store = ChangeLogStore(spark, f"{run}/store")
+    store.initialize(_t(spark, root, "snapshots"))
+    store.apply(accepted)
+    return store.changes()
+
+
+# --- streaming ----------------------------------------------------------------
+
+
+def stream_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the snapshot log into a store, one file per micro-batch; return the change table."""
+    from followscope.plans.store import ChangeLogStore
+    from followscope.plans.workspace import new_run_folder
+    from followscope.sources.tables import table_path
+    from followscope.streaming.snapshots import stream_snapshot_log
+
+    run = new_run_folder(spark, "stream")
+    query = stream_snapshot_log(
+        spark, table_path(root, "snapshots"), f"{run}/store", f"{run}/checkpoint", 1
+    )
+    query.awaitTermination()
+    return ChangeLogStore(spark, f"{run}/store").changes()
+
+
+def stream_follower_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the snapshot log into a per-account table of current counts; return that table."""
+    from followscope.plans.workspace import new_run_folder
+    from followscope.sources.tables import table_path
+    from followscope.streaming.snapshots import stream_follower_counts as run_counts
+
+    run = new_run_folder(spark, "counts")
+    query = run_counts(spark, table_path(root, "snapshots"), f"{run}/counts", f"{run}/checkpoint", 1)
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/counts")
