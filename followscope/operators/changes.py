@@ -233,3 +233,38 @@ RELATIONSHIP_EVENTS_SQL = (
     + DERIVE_EVENTS_SQL
     + ")"
 )
+
+DIFF_SNAPSHOTS_SQL = """
+WITH valid AS (
+  SELECT * FROM snapshots
+  WHERE followers IS NOT NULL AND friends IS NOT NULL
+    AND len(list_filter(followers, lambda x: x IS NULL)) = 0
+    AND len(list_filter(friends, lambda x: x IS NULL)) = 0
+),
+clean AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY account_id, added_dt ORDER BY load_id) = 1
+),
+ends AS (
+  SELECT account_id, min(added_dt) AS a_dt, max(added_dt) AS b_dt FROM clean
+  GROUP BY account_id HAVING count(*) >= 2
+),
+sides AS (
+  SELECT e.account_id, e.a_dt, e.b_dt,
+         a.followers AS af, a.friends AS ar, b.followers AS bf, b.friends AS br
+  FROM ends e
+  JOIN clean a ON a.account_id = e.account_id AND a.added_dt = e.a_dt
+  JOIN clean b ON b.account_id = e.account_id AND b.added_dt = e.b_dt
+)
+SELECT account_id, 'follower' AS relation, m AS subject_id, 'follow' AS verb, account_id AS object_id, a_dt AS event_start_dt, b_dt AS event_end_dt
+FROM (SELECT *, unnest(list_distinct(list_filter(bf, lambda x: NOT list_contains(af, x)))) AS m FROM sides)
+UNION ALL
+SELECT account_id, 'follower', m, 'unfollow', account_id, a_dt, b_dt
+FROM (SELECT *, unnest(list_distinct(list_filter(af, lambda x: NOT list_contains(bf, x)))) AS m FROM sides)
+UNION ALL
+SELECT account_id, 'friend', account_id, 'follow', m, a_dt, b_dt
+FROM (SELECT *, unnest(list_distinct(list_filter(br, lambda x: NOT list_contains(ar, x)))) AS m FROM sides)
+UNION ALL
+SELECT account_id, 'friend', account_id, 'unfollow', m, a_dt, b_dt
+FROM (SELECT *, unnest(list_distinct(list_filter(ar, lambda x: NOT list_contains(br, x)))) AS m FROM sides)
+"""

@@ -414,3 +414,238 @@ def two_sided_confirmation(changes: DataFrame, tracked: DataFrame) -> DataFrame:
         between.join(confirmed, cols, "left")
         .select(*cols, F.coalesce("confirmed", F.lit(False)).alias("confirmed"))
     )
+
+
+# Reference SQL (DuckDB dialect) for the reports, over views `snapshots` and
+# (where noted) `changes`, the change log. Each is written independently of
+# the DataFrame plans above.
+_CLEAN = """
+WITH valid AS (
+  SELECT * FROM snapshots
+  WHERE followers IS NOT NULL AND friends IS NOT NULL
+    AND len(list_filter(followers, lambda x: x IS NULL)) = 0
+    AND len(list_filter(friends, lambda x: x IS NULL)) = 0
+),
+clean AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY account_id, added_dt ORDER BY load_id) = 1
+),
+latest AS (
+  SELECT account_id, added_dt, list_distinct(followers) AS followers, list_distinct(friends) AS friends
+  FROM clean QUALIFY added_dt = max(added_dt) OVER (PARTITION BY account_id)
+)
+"""
+
+MUTUAL_FOLLOWS_SQL = _CLEAN + """
+SELECT DISTINCT account_id, m AS member_id
+FROM (SELECT account_id, friends, unnest(followers) AS m FROM latest)
+WHERE list_contains(friends, m) AND m <> account_id
+"""
+
+NOT_FOLLOWING_BACK_SQL = _CLEAN + """
+SELECT DISTINCT account_id, m AS member_id
+FROM (SELECT account_id, followers, unnest(friends) AS m FROM latest)
+WHERE NOT list_contains(followers, m) AND m <> account_id
+"""
+
+FANS_SQL = _CLEAN + """
+SELECT DISTINCT account_id, m AS member_id
+FROM (SELECT account_id, friends, unnest(followers) AS m FROM latest)
+WHERE NOT list_contains(friends, m) AND m <> account_id
+"""
+
+TOP_SHARED_FOLLOWERS_SQL = _CLEAN + """
+, counts AS (
+  SELECT m AS member_id, count(DISTINCT account_id) AS accounts
+  FROM (SELECT account_id, unnest(followers) AS m FROM latest) GROUP BY m
+),
+ranked AS (SELECT *, CAST(rank() OVER (ORDER BY accounts DESC) AS INTEGER) AS rank FROM counts)
+SELECT member_id, accounts, rank FROM ranked WHERE rank <= 100
+"""
+
+NET_GROWTH_RANKING_SQL = _CLEAN + """
+, ends AS (
+  SELECT account_id,
+    arg_min(len(list_distinct(followers)), added_dt) AS first_count,
+    arg_max(len(list_distinct(followers)), added_dt) AS last_count,
+    count(*) AS n
+  FROM clean GROUP BY account_id
+),
+ranked AS (
+  SELECT account_id, CAST(first_count AS BIGINT) AS first_count, CAST(last_count AS BIGINT) AS last_count,
+         CAST(last_count - first_count AS BIGINT) AS net_change,
+         CAST(rank() OVER (ORDER BY last_count - first_count DESC) AS INTEGER) AS rank
+  FROM ends WHERE n >= 2
+)
+SELECT * FROM ranked WHERE rank <= 20
+"""
+
+FOLLOWER_OVERLAP_SQL = _CLEAN + """
+, m AS (SELECT account_id, unnest(followers) AS member_id FROM latest),
+sizes AS (SELECT account_id, len(followers) AS n FROM latest),
+shared AS (
+  SELECT a.account_id AS account_a, b.account_id AS account_b, count(*) AS shared
+  FROM m a JOIN m b ON a.member_id = b.member_id AND a.account_id < b.account_id
+  GROUP BY 1, 2
+)
+SELECT account_a, account_b, shared, CAST(sa.n + sb.n - shared AS BIGINT) AS union_size,
+       shared / (sa.n + sb.n - shared) AS jaccard
+FROM shared
+JOIN sizes sa ON sa.account_id = account_a
+JOIN sizes sb ON sb.account_id = account_b
+"""
+
+TRACKED_FOLLOW_GRAPH_SQL = _CLEAN + """
+, tracked AS (SELECT DISTINCT account_id FROM clean),
+pairs AS (
+  SELECT a.account_id AS subject_id, b.account_id AS object_id,
+         list_contains(a.friends, b.account_id) AS seen_by_subject,
+         list_contains(b.followers, a.account_id) AS seen_by_object
+  FROM latest a JOIN latest b ON a.account_id <> b.account_id
+)
+SELECT * FROM pairs WHERE seen_by_subject OR seen_by_object
+"""
+
+FOLLOW_EDGES_AS_OF_SQL = _CLEAN + """
+, as_of_lists AS (
+  SELECT account_id, list_distinct(followers) AS followers, list_distinct(friends) AS friends
+  FROM clean WHERE added_dt <= TIMESTAMPTZ '2024-02-01 00:00:00+00'
+  QUALIFY added_dt = max(added_dt) OVER (PARTITION BY account_id)
+),
+edges AS (
+  SELECT unnest(followers) AS subject_id, account_id AS object_id, account_id AS observer FROM as_of_lists
+  UNION
+  SELECT account_id, unnest(friends), account_id FROM as_of_lists
+)
+SELECT subject_id, object_id, count(DISTINCT observer) AS observers FROM edges GROUP BY 1, 2
+"""
+
+FOLLOWER_COUNT_SERIES_SQL = _CLEAN + """
+, sized AS (
+  SELECT account_id, added_dt, CAST(timezone('UTC', added_dt) AS DATE) AS day,
+         CAST(len(list_distinct(followers)) AS BIGINT) AS fc, CAST(len(list_distinct(friends)) AS BIGINT) AS rc
+  FROM clean
+  QUALIFY added_dt = max(added_dt) OVER (PARTITION BY account_id, CAST(timezone('UTC', added_dt) AS DATE))
+),
+span AS (SELECT account_id, min(day) AS d0, max(day) AS d1 FROM sized GROUP BY account_id),
+days AS (
+  SELECT account_id, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS day FROM span
+)
+SELECT d.account_id, d.day, s.added_dt AS snapshot_dt, s.fc AS follower_count, s.rc AS friend_count
+FROM days d ASOF JOIN sized s ON s.account_id = d.account_id AND s.day <= d.day
+"""
+
+FOLLOWER_COHORT_RETENTION_SQL = _CLEAN + """
+, eligible AS (
+  SELECT account_id, min(added_dt) AS first_dt, max(added_dt) AS latest_dt FROM clean
+  GROUP BY account_id HAVING count(*) >= 2
+),
+m AS (SELECT c.account_id, c.added_dt, unnest(c.followers) AS member_id FROM clean c JOIN eligible USING (account_id)),
+first_seen AS (SELECT account_id, member_id, min(added_dt) AS seen FROM m GROUP BY 1, 2),
+cohort AS (
+  SELECT f.account_id, f.member_id,
+    CAST(date_trunc('week', CAST(timezone('UTC', f.seen) AS DATE)) AS DATE) AS cohort_week,
+    EXISTS (SELECT 1 FROM m x WHERE x.account_id = f.account_id AND x.member_id = f.member_id AND x.added_dt = e.latest_dt) AS kept
+  FROM first_seen f JOIN eligible e USING (account_id)
+  WHERE f.seen > e.first_dt
+)
+SELECT account_id, cohort_week, count(*) AS cohort_size, count(*) FILTER (WHERE kept) AS retained,
+       count(*) FILTER (WHERE kept) / count(*) AS retention
+FROM cohort GROUP BY 1, 2
+"""
+
+FOLLOW_SPANS_SQL = _CLEAN + """
+, ordered AS (
+  SELECT account_id, added_dt, followers, friends,
+         row_number() OVER (PARTITION BY account_id ORDER BY added_dt) AS seq,
+         max(added_dt) OVER (PARTITION BY account_id) AS latest_dt
+  FROM clean
+),
+m AS (
+  SELECT DISTINCT account_id, added_dt, seq, latest_dt, 'follower' AS relation, unnest(followers) AS member_id FROM ordered
+  UNION
+  SELECT DISTINCT account_id, added_dt, seq, latest_dt, 'friend', unnest(friends) FROM ordered
+),
+islands AS (
+  SELECT *, seq - row_number() OVER (PARTITION BY account_id, relation, member_id ORDER BY seq) AS island FROM m
+)
+SELECT account_id, relation, member_id, min(added_dt) AS first_dt, max(added_dt) AS last_dt,
+       count(*) AS snapshots, max(added_dt) = max(latest_dt) AS open
+FROM islands GROUP BY account_id, relation, member_id, island
+"""
+
+# The following read a view `changes` holding the change log.
+DAILY_CHANGE_COUNTS_SQL = """
+SELECT account_id, CAST(timezone('UTC', event_end_dt) AS DATE) AS day, relation,
+       count(*) FILTER (WHERE verb = 'follow') AS follows,
+       count(*) FILTER (WHERE verb = 'unfollow') AS unfollows
+FROM changes GROUP BY 1, 2, 3
+"""
+
+MOST_ACTIVE_MEMBERS_SQL = """
+WITH per AS (
+  SELECT subject_id AS member_id,
+         count(*) FILTER (WHERE verb = 'follow') AS follows,
+         count(*) FILTER (WHERE verb = 'unfollow') AS unfollows,
+         count(DISTINCT account_id) AS accounts,
+         count(*) AS changes
+  FROM changes WHERE relation = 'follower' GROUP BY subject_id
+),
+ranked AS (SELECT *, CAST(rank() OVER (ORDER BY changes DESC) AS INTEGER) AS rank FROM per)
+SELECT * FROM ranked WHERE rank <= 100
+"""
+
+REFOLLOWERS_SQL = """
+WITH r AS (
+  SELECT account_id, relation, CASE WHEN relation = 'follower' THEN subject_id ELSE object_id END AS member_id,
+         verb, event_end_dt FROM changes
+)
+SELECT f.account_id, f.relation, f.member_id, count(*) AS refollows, max(f.event_end_dt) AS last_refollow_dt
+FROM r f
+WHERE f.verb = 'follow' AND EXISTS (
+  SELECT 1 FROM r u WHERE u.verb = 'unfollow' AND u.account_id = f.account_id AND u.relation = f.relation
+    AND u.member_id = f.member_id AND u.event_end_dt < f.event_end_dt)
+GROUP BY 1, 2, 3
+"""
+
+QUICK_UNFOLLOWS_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN relation = 'follower' THEN subject_id ELSE object_id END AS member_id FROM changes
+)
+SELECT f.account_id, f.relation, f.member_id, f.event_end_dt AS followed_dt, u.event_end_dt AS unfollowed_dt
+FROM r f JOIN r u ON f.account_id = u.account_id AND f.relation = u.relation AND f.member_id = u.member_id
+  AND u.event_start_dt = f.event_end_dt
+WHERE f.verb = 'follow' AND u.verb = 'unfollow'
+"""
+
+TWO_SIDED_CONFIRMATION_SQL = _CLEAN + """
+, tracked AS (SELECT DISTINCT account_id FROM clean),
+r AS (
+  SELECT * FROM changes
+  WHERE subject_id IN (SELECT account_id FROM tracked) AND object_id IN (SELECT account_id FROM tracked)
+    AND subject_id <> object_id
+)
+SELECT r.*, EXISTS (
+  SELECT 1 FROM changes o
+  WHERE o.account_id = CASE WHEN r.account_id = r.subject_id THEN r.object_id ELSE r.subject_id END
+    AND o.subject_id = r.subject_id AND o.verb = r.verb AND o.object_id = r.object_id
+    AND o.event_start_dt < r.event_end_dt AND r.event_start_dt < o.event_end_dt
+) AS confirmed
+FROM r
+"""
+
+ACCOUNT_CHURN_SUMMARY_SQL = _CLEAN + """
+, s AS (SELECT account_id, count(*) AS snapshots, min(added_dt) AS first_dt, max(added_dt) AS last_dt FROM clean GROUP BY 1),
+c AS (
+  SELECT account_id,
+    count(*) FILTER (WHERE relation = 'follower' AND verb = 'follow') AS followers_gained,
+    count(*) FILTER (WHERE relation = 'follower' AND verb = 'unfollow') AS followers_lost,
+    count(*) FILTER (WHERE relation = 'friend' AND verb = 'follow') AS friends_gained,
+    count(*) FILTER (WHERE relation = 'friend' AND verb = 'unfollow') AS friends_lost
+  FROM changes GROUP BY 1
+)
+SELECT s.account_id, s.snapshots, s.snapshots - 1 AS windows, s.first_dt, s.last_dt,
+  coalesce(c.followers_gained, 0) AS followers_gained, coalesce(c.followers_lost, 0) AS followers_lost,
+  coalesce(c.friends_gained, 0) AS friends_gained, coalesce(c.friends_lost, 0) AS friends_lost
+FROM s LEFT JOIN c USING (account_id)
+"""

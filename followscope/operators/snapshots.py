@@ -296,3 +296,116 @@ def assign_ids(clean: DataFrame) -> DataFrame:
         "added_dt",
         snapshot_id(F.col("account_id"), F.col("added_dt")).alias("snapshot_id"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a table `snapshots`, used to test the
+# operators above. CLEAN_SNAPSHOTS_SQL is a WITH-prefix defining `clean`.
+CLEAN_SNAPSHOTS_SQL = """
+WITH valid AS (
+  SELECT * FROM snapshots
+  WHERE followers IS NOT NULL AND friends IS NOT NULL
+    AND len(list_filter(followers, lambda x: x IS NULL)) = 0
+    AND len(list_filter(friends, lambda x: x IS NULL)) = 0
+),
+clean AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY account_id, added_dt ORDER BY load_id) = 1
+)
+"""
+
+QUARANTINE_SNAPSHOTS_SQL = """
+WITH tagged AS (
+  SELECT load_id, account_id, added_dt, followers, friends,
+    CASE WHEN followers IS NULL THEN 'null followers'
+         WHEN friends IS NULL THEN 'null friends'
+         WHEN len(list_filter(followers, lambda x: x IS NULL)) > 0
+           OR len(list_filter(friends, lambda x: x IS NULL)) > 0 THEN 'null element' END AS reason
+  FROM snapshots
+),
+ranked AS (
+  SELECT *,
+    first_value(load_id) OVER w AS w_load,
+    first_value(list_sort(list_distinct(followers))) OVER w AS w_f,
+    first_value(list_sort(list_distinct(friends))) OVER w AS w_r
+  FROM tagged WHERE reason IS NULL
+  WINDOW w AS (PARTITION BY account_id, added_dt ORDER BY load_id)
+)
+SELECT load_id, account_id, added_dt,
+  CASE WHEN load_id = w_load THEN 'accepted'
+       WHEN list_sort(list_distinct(followers)) = w_f AND list_sort(list_distinct(friends)) = w_r THEN 'replay'
+       ELSE 'conflict' END AS status,
+  CAST(NULL AS VARCHAR) AS reason
+FROM ranked
+UNION ALL
+SELECT load_id, account_id, added_dt, 'invalid', reason FROM tagged WHERE reason IS NOT NULL
+"""
+
+DEDUPE_SNAPSHOT_LOG_SQL = CLEAN_SNAPSHOTS_SQL + """
+SELECT load_id, account_id, followers, friends, added_dt FROM clean
+"""
+
+LATEST_SNAPSHOT_SQL = CLEAN_SNAPSHOTS_SQL + """
+SELECT account_id, added_dt, list_sort(list_distinct(followers)) AS followers,
+       list_sort(list_distinct(friends)) AS friends
+FROM clean
+QUALIFY added_dt = max(added_dt) OVER (PARTITION BY account_id)
+"""
+
+SNAPSHOT_AS_OF_SQL = CLEAN_SNAPSHOTS_SQL + """
+SELECT account_id, added_dt, list_sort(list_distinct(followers)) AS followers,
+       list_sort(list_distinct(friends)) AS friends
+FROM clean
+WHERE added_dt <= TIMESTAMPTZ '2024-02-01 00:00:00+00'
+QUALIFY added_dt = max(added_dt) OVER (PARTITION BY account_id)
+"""
+
+LAST_SNAPSHOT_TIME_SQL = CLEAN_SNAPSHOTS_SQL + """
+SELECT account_id, max(added_dt) AS last_dt FROM clean
+WHERE added_dt < TIMESTAMPTZ '2024-01-01 00:00:00+00'
+GROUP BY account_id
+"""
+
+SELECT_SNAPSHOTS_SQL = CLEAN_SNAPSHOTS_SQL + """
+SELECT account_id, added_dt, load_id FROM clean
+WHERE added_dt < TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  AND account_id IN (SELECT id FROM accounts WHERE id IS NOT NULL)
+"""
+
+SNAPSHOT_SIZES_SQL = CLEAN_SNAPSHOTS_SQL + """
+SELECT account_id, added_dt,
+  CAST(len(list_distinct(followers)) AS BIGINT) AS follower_count,
+  CAST(len(list_distinct(friends)) AS BIGINT) AS friend_count,
+  CAST(len(followers) - len(list_distinct(followers)) + len(friends) - len(list_distinct(friends)) AS BIGINT) AS repeated_ids,
+  list_contains(followers, account_id) AND list_contains(friends, account_id) AS self_follow
+FROM clean
+"""
+
+SNAPSHOT_GAPS_SQL = CLEAN_SNAPSHOTS_SQL + """
+, paired AS (
+  SELECT account_id, lag(added_dt) OVER (PARTITION BY account_id ORDER BY added_dt) AS gap_start,
+         added_dt AS gap_end
+  FROM clean
+)
+SELECT account_id, gap_start, gap_end,
+       (epoch_us(gap_end) - epoch_us(gap_start)) / 3600000000.0 AS gap_hours
+FROM paired
+WHERE gap_start IS NOT NULL AND gap_end - gap_start > INTERVAL 8 DAY
+"""
+
+ASSIGN_IDS_SQL = CLEAN_SNAPSHOTS_SQL + """
+SELECT account_id, added_dt, CAST(account_id AS VARCHAR) || ':' || CAST(epoch_us(added_dt) AS VARCHAR) AS snapshot_id
+FROM clean
+"""
+
+ORPHAN_ACCOUNTS_SQL = CLEAN_SNAPSHOTS_SQL + """
+SELECT account_id, min(added_dt) AS first_dt, max(added_dt) AS last_dt, count(*) AS snapshots
+FROM clean
+WHERE account_id NOT IN (SELECT id FROM accounts WHERE id IS NOT NULL)
+GROUP BY account_id
+"""
+
+ATTACH_WINDOW_BOUNDS_SQL = """
+SELECT a.load_id, a.added_dt AS start_dt, b.added_dt AS end_dt,
+       CASE WHEN b.load_id IS NULL THEN NULL ELSE a.account_id = b.account_id END AS same_account
+FROM snapshots a LEFT JOIN snapshots b ON b.load_id = a.load_id + 1
+"""
