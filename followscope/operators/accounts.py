@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from followscope.schemas import SCREEN_NAME_MAX
-from followscope.sources.landed import profile_rows, read_profiles
+from followscope.sources.landed import profile_rows, read_profiles, stamp_sql
 
 
 def profile_observations(profiles: DataFrame) -> DataFrame:
@@ -280,3 +280,110 @@ def account_directory(directory: DataFrame, latest_sizes: DataFrame) -> DataFram
         "follower_count",
         "friend_count",
     )
+
+
+# Reference SQL (DuckDB dialect) for the directory jobs, written with
+# window ranking instead of struct maxima.
+
+_VALID_LOOKUPS = f"""
+valid AS (
+  SELECT id, screen_name, {stamp_sql('observed_dt')} AS t FROM profiles
+  WHERE id IS NOT NULL AND screen_name IS NOT NULL AND length(screen_name) <= 128
+    AND {stamp_sql('observed_dt')} IS NOT NULL
+)"""
+
+UPSERT_ACCOUNTS_SQL = f"""
+WITH {_VALID_LOOKUPS},
+obs AS (
+  SELECT id, screen_name, updated_dt AS t, added_dt AS a, updated_dt AS u, account_name FROM accounts WHERE id IS NOT NULL
+  UNION ALL
+  SELECT id, screen_name, t, t, t, NULL FROM valid
+),
+per AS (
+  SELECT id, min(a) OVER (PARTITION BY id) AS added_dt, max(u) OVER (PARTITION BY id) AS updated_dt,
+         max(account_name) OVER (PARTITION BY id) AS account_name, screen_name, t AS named_t
+  FROM obs
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY t DESC, screen_name DESC NULLS LAST) = 1
+),
+holders AS (
+  SELECT id FROM per WHERE screen_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY screen_name ORDER BY named_t DESC, id DESC) = 1
+)
+SELECT id, CASE WHEN id IN (SELECT id FROM holders) THEN screen_name END AS screen_name,
+       account_name, added_dt, updated_dt
+FROM per
+"""
+
+_POLLED = """
+names AS (
+  SELECT screen_name FROM follower_pages WHERE screen_name IS NOT NULL
+  UNION SELECT screen_name FROM friend_pages WHERE screen_name IS NOT NULL
+)"""
+
+LOOKUP_ACCOUNT_IDS_SQL = f"""
+WITH {_POLLED}
+SELECT n.screen_name, (SELECT max(a.id) FROM accounts a WHERE a.screen_name = n.screen_name) AS id
+FROM names n
+"""
+
+RESOLVE_SCREEN_NAMES_SQL = f"""
+WITH {_POLLED}, {_VALID_LOOKUPS[1:]},
+stored AS (SELECT screen_name, max(id) AS id FROM accounts WHERE screen_name IS NOT NULL GROUP BY 1),
+looked AS (
+  SELECT screen_name, id FROM valid
+  QUALIFY row_number() OVER (PARTITION BY screen_name ORDER BY t DESC, id DESC) = 1
+)
+SELECT n.screen_name, coalesce(s.id, l.id) AS id,
+       CASE WHEN s.id IS NOT NULL THEN 'stored' WHEN l.id IS NOT NULL THEN 'profile' ELSE 'unresolved' END AS source
+FROM names n LEFT JOIN stored s USING (screen_name) LEFT JOIN looked l USING (screen_name)
+"""
+
+_READABLE_PROFILES = f"""
+readable AS (
+  SELECT DISTINCT id, screen_name, {stamp_sql('observed_dt')} AS observed_dt, name, description, protected
+  FROM profiles WHERE id IS NOT NULL AND {stamp_sql('observed_dt')} IS NOT NULL
+)"""
+
+_NAME_OBSERVATIONS = _READABLE_PROFILES + """,
+obs AS (SELECT * FROM readable WHERE screen_name IS NOT NULL AND length(screen_name) <= 128)"""
+
+SCREEN_NAME_HISTORY_SQL = f"""
+WITH {_NAME_OBSERVATIONS},
+marked AS (
+  SELECT *, CASE WHEN lag(screen_name) OVER w IS NOT DISTINCT FROM screen_name THEN 0 ELSE 1 END AS starts
+  FROM obs WINDOW w AS (PARTITION BY id ORDER BY observed_dt, screen_name)
+),
+runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY id ORDER BY observed_dt, screen_name
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM marked
+),
+grouped AS (
+  SELECT id, run, any_value(screen_name) AS screen_name, min(observed_dt) AS valid_from, count(*) AS observations
+  FROM runs GROUP BY id, run
+)
+SELECT id, screen_name, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY run) AS valid_to, observations
+FROM grouped
+"""
+
+CONTESTED_NAMES_SQL = f"""
+WITH {_NAME_OBSERVATIONS}
+SELECT screen_name, count(DISTINCT id) AS ids, min(observed_dt) AS first_dt, max(observed_dt) AS last_dt,
+       arg_max(id, (observed_dt, id)) AS holder_id
+FROM obs GROUP BY screen_name HAVING count(DISTINCT id) >= 2
+"""
+
+MEMBER_NAMES_SQL = f"""
+WITH {_READABLE_PROFILES},
+friends AS (
+  SELECT u.id AS id, u.screen_name AS screen_name, {stamp_sql('observed_dt')} AS observed_dt
+  FROM (SELECT observed_dt, unnest(users) AS u FROM friend_profiles)
+  WHERE {stamp_sql('observed_dt')} IS NOT NULL AND u IS NOT NULL AND u.id IS NOT NULL
+),
+all_obs AS (
+  SELECT id, screen_name, observed_dt FROM readable UNION ALL SELECT * FROM friends
+)
+SELECT id, screen_name, observed_dt FROM all_obs
+WHERE screen_name IS NOT NULL AND id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY observed_dt DESC, screen_name DESC) = 1
+"""

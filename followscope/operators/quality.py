@@ -144,3 +144,50 @@ def check_domains(accounts: DataFrame, profiles: DataFrame, changes: DataFrame)
             outside("relation", RELATIONS),
         ]
     )
+
+
+# Reference SQL (DuckDB dialect) for the checks.
+CHECK_UNIQUE_SQL = """
+SELECT 'snapshot_key' AS check_name, account_id, added_dt, CAST(NULL AS VARCHAR) AS screen_name,
+       count(DISTINCT (list_sort(list_distinct(list_transform(followers, lambda x: coalesce(CAST(x AS VARCHAR), 'null')))),
+                       list_sort(list_distinct(list_transform(friends, lambda x: coalesce(CAST(x AS VARCHAR), 'null')))))) AS versions
+FROM snapshots WHERE followers IS NOT NULL AND friends IS NOT NULL
+GROUP BY account_id, added_dt HAVING versions > 1
+UNION ALL
+SELECT 'account_id', id, NULL, NULL, count(*) FROM accounts GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'screen_name', NULL, NULL, screen_name, count(DISTINCT id) FROM accounts
+WHERE screen_name IS NOT NULL GROUP BY screen_name HAVING count(DISTINCT id) > 1
+"""
+
+CHECK_NOT_NULL_SQL = """
+SELECT 'snapshots' AS table_name, load_id, account_id, c.column_name, c.reason
+FROM snapshots, (
+  SELECT 'load_id' AS column_name, 'null value' AS reason UNION ALL SELECT 'account_id', 'null value'
+  UNION ALL SELECT 'followers', 'null value' UNION ALL SELECT 'friends', 'null value'
+  UNION ALL SELECT 'added_dt', 'null value' UNION ALL SELECT 'followers', 'null element'
+  UNION ALL SELECT 'friends', 'null element') c
+WHERE (c.reason = 'null value' AND CASE c.column_name
+         WHEN 'load_id' THEN load_id IS NULL WHEN 'account_id' THEN account_id IS NULL
+         WHEN 'followers' THEN followers IS NULL WHEN 'friends' THEN friends IS NULL
+         ELSE added_dt IS NULL END)
+   OR (c.reason = 'null element' AND CASE c.column_name
+         WHEN 'followers' THEN len(list_filter(followers, lambda x: x IS NULL)) > 0
+         ELSE len(list_filter(friends, lambda x: x IS NULL)) > 0 END)
+UNION ALL
+SELECT 'accounts', NULL, id, 'id', 'null value' FROM accounts WHERE id IS NULL
+UNION ALL
+SELECT 'accounts', NULL, id, 'added_dt', 'null value' FROM accounts WHERE added_dt IS NULL
+UNION ALL
+SELECT 'accounts', NULL, id, 'updated_dt', 'null value' FROM accounts WHERE updated_dt IS NULL
+"""
+
+CHECK_DOMAINS_SQL = """
+SELECT 'accounts' AS table_name, id, 'screen_name' AS column_name, CAST(length(screen_name) AS INTEGER) AS length
+FROM accounts WHERE length(screen_name) > 128
+UNION ALL SELECT 'accounts', id, 'account_name', CAST(length(account_name) AS INTEGER) FROM accounts WHERE length(account_name) > 256
+UNION ALL SELECT 'profiles', id, 'screen_name', CAST(length(screen_name) AS INTEGER) FROM profiles WHERE length(screen_name) > 128
+UNION ALL SELECT 'profiles', id, 'name', CAST(length(name) AS INTEGER) FROM profiles WHERE length(name) > 256
+UNION ALL SELECT 'changes', account_id, 'verb', NULL FROM changes WHERE verb IS NULL OR verb NOT IN ('follow', 'unfollow')
+UNION ALL SELECT 'changes', account_id, 'relation', NULL FROM changes WHERE relation IS NULL OR relation NOT IN ('follower', 'friend')
+"""

@@ -203,3 +203,89 @@ __all__ = [
     "read_profiles",
     "stamp_landed_texts",
 ]
+
+
+# Reference SQL (DuckDB dialect) for the landed readers, written with
+# DuckDB's own ISO-8601 cast instead of a format pattern.
+def stamp_sql(text: str) -> str:
+    """DuckDB expression: the UTC instant of an ISO-8601 text with an offset, else NULL."""
+    return (
+        f"CASE WHEN regexp_full_match({text}, "
+        r"'\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})') "
+        f"THEN TRY_CAST({text} AS TIMESTAMPTZ) END"
+    )
+
+
+STAMP_UTC_SQL = f"""
+WITH texts AS (
+  SELECT added_dt AS text FROM follower_pages UNION SELECT added_dt FROM friend_pages
+  UNION SELECT observed_dt FROM profiles UNION SELECT observed_dt FROM friend_profiles
+)
+SELECT text, {stamp_sql('text')} AS instant FROM texts WHERE text IS NOT NULL
+"""
+
+READ_PROFILES_SQL = f"""
+SELECT DISTINCT id, screen_name, {stamp_sql('observed_dt')} AS observed_dt, name, description, protected
+FROM profiles
+WHERE id IS NOT NULL AND {stamp_sql('observed_dt')} IS NOT NULL
+"""
+
+READ_FRIEND_PROFILES_SQL = f"""
+SELECT DISTINCT screen_name, {stamp_sql('observed_dt')} AS observed_dt, u.id AS friend_id, u.screen_name AS friend_screen_name
+FROM (SELECT screen_name, observed_dt, unnest(users) AS u FROM friend_profiles)
+WHERE {stamp_sql('observed_dt')} IS NOT NULL AND u IS NOT NULL AND u.id IS NOT NULL
+"""
+
+READ_ID_LISTS_SQL = f"""
+WITH raw AS (
+  SELECT DISTINCT 'follower' AS relation, screen_name, {stamp_sql('added_dt')} AS added_dt, page, is_last, ids FROM follower_pages
+  UNION
+  SELECT DISTINCT 'friend', screen_name, {stamp_sql('added_dt')}, page, is_last, ids FROM friend_pages
+),
+r AS (SELECT * FROM raw WHERE added_dt IS NOT NULL),
+pages AS (
+  SELECT relation, screen_name, added_dt, page, count(*) AS versions, bool_or(is_last) AS last_flag
+  FROM r GROUP BY relation, screen_name, added_dt, page
+),
+lasts AS (
+  SELECT relation, screen_name, added_dt, max(versions) AS mv,
+         count(*) FILTER (WHERE last_flag) AS lasts, max(page) FILTER (WHERE last_flag) AS k, max(page) AS top
+  FROM pages GROUP BY relation, screen_name, added_dt
+),
+polls AS (
+  SELECT l.*, (SELECT count(*) FROM pages p WHERE p.relation = l.relation AND p.screen_name = l.screen_name
+                 AND p.added_dt = l.added_dt AND p.page BETWEEN 0 AND l.k) AS present
+  FROM lasts l
+),
+members AS (
+  SELECT relation, screen_name, added_dt, list_sort(list_distinct(flatten(list(ids)))) AS ids
+  FROM r GROUP BY relation, screen_name, added_dt
+)
+SELECT p.relation, p.screen_name, p.added_dt,
+  CASE WHEN p.mv > 1 OR p.lasts > 1 OR (p.lasts = 1 AND p.top > p.k) THEN 'conflicting_page'
+       WHEN p.lasts = 0 THEN 'no_last_page'
+       WHEN p.present < p.k + 1 THEN 'missing_page'
+       ELSE 'complete' END AS status,
+  CASE WHEN NOT (p.mv > 1 OR p.lasts > 1 OR (p.lasts = 1 AND p.top > p.k)) AND p.lasts = 1 AND p.present = p.k + 1
+       THEN coalesce(m.ids, []) END AS member_ids
+FROM polls p JOIN members m USING (relation, screen_name, added_dt)
+"""
+
+CHECK_UTC_SQL = f"""
+WITH texts AS (
+  SELECT 'follower_pages' AS table_name, added_dt AS text FROM follower_pages
+  UNION ALL SELECT 'friend_pages', added_dt FROM friend_pages
+  UNION ALL SELECT 'profiles', observed_dt FROM profiles
+  UNION ALL SELECT 'friend_profiles', observed_dt FROM friend_profiles
+)
+SELECT table_name, text,
+  CASE WHEN (regexp_full_match(text, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?')
+             AND TRY_CAST(text || 'Z' AS TIMESTAMPTZ) IS NOT NULL)
+         OR (regexp_full_match(text, '\\d{{4}}/\\d{{2}}/\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+             AND try_strptime(text, '%Y/%m/%d %H:%M:%S') IS NOT NULL)
+       THEN 'no offset' ELSE 'unparseable' END AS reason,
+  count(*) AS rows
+FROM texts
+WHERE text IS NOT NULL AND {stamp_sql('text')} IS NULL
+GROUP BY table_name, text
+"""
