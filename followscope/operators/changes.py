@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followscope.operators.snapshots import KEY, snapshot_sequence, winning_keys
+from followscope.operators.snapshots import KEY, record_join, snapshot_sequence, winning_keys
 from followscope.schemas import CHANGE_COLUMNS, EVENT_COLUMNS
 
 
@@ -141,9 +141,7 @@ def derive_events(snapshots: DataFrame) -> DataFrame:
     diffed against their predecessor.
     """
     seq = snapshot_sequence(winning_keys(snapshots))
-    placed = snapshots.join(
-        seq.select(*KEY, "load_id", "next_dt"), [*KEY, "load_id"], "inner"
-    )
+    placed = record_join(snapshots, seq.select(*KEY, "load_id", "next_dt"), "inner")
     return diff_consecutive(placed)
 
 

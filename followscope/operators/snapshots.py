@@ -55,7 +55,26 @@ def clean_snapshots(snapshots: DataFrame) -> DataFrame:
     """
     valid = snapshots.where(is_valid())
     winners = valid.groupBy(*KEY).agg(F.min("load_id").alias("load_id"))
-    return valid.join(winners, [*KEY, "load_id"], "left_semi")
+    return record_join(valid, winners, "left_semi")
+
+
+def record_join(records: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+    """Join on (account_id, added_dt, load_id), where a missing load_id matches a missing one.
+
+    Snapshots landed outside the log carry no load_id yet.
+    """
+    r = (
+        keyed.withColumnRenamed("account_id", "_a")
+        .withColumnRenamed("added_dt", "_t")
+        .withColumnRenamed("load_id", "_l")
+    )
+    cond = [
+        records["account_id"] == r["_a"],
+        records["added_dt"] == r["_t"],
+        records["load_id"].eqNullSafe(r["_l"]),
+    ]
+    joined = records.join(r, cond, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop("_a", "_t", "_l")
 
 
 def quarantine_snapshots(snapshots: DataFrame) -> DataFrame:
