@@ -15,17 +15,21 @@ def has_null_element(ids: Column) -> Column:
 
 
 def set_digest(ids: Column) -> Column:
-    """A collision-resistant digest of the set of ids in a list.
-
-    Two lists get the same digest exactly when they hold the same ids, so
-    replays and conflicts can be told apart by comparing digests instead of
-    shipping whole lists to one place. A null element counts as a member;
-    a null list has a null digest.
+    """A digest of the set of ids in a list: its size and two independent hashes.
+
+    Lists holding the same ids get the same digest whatever their order and
+    repeats, so replays and conflicts can be told apart by comparing digests
+    instead of shipping whole lists to one place. Two different sets share a
+    digest only if they have the same size and collide in both a 64-bit and
+    a 32-bit hash. A null element counts as a member; a null list has a null
+    digest.
     """
-    text = F.concat_ws(
-        ",",
-        F.transform(
-            id_set(ids), lambda x: F.coalesce(x.cast("string"), F.lit("null"))
+    ordered = id_set(ids)
+    return F.when(
+        ids.isNotNull(),
+        F.struct(
+            F.size(ordered).alias("n"),
+            F.xxhash64(ordered).alias("h64"),
+            F.hash(ordered).alias("h32"),
         ),
     )
-    return F.when(ids.isNotNull(), F.sha2(text, 256))

@@ -21,13 +21,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table `name` stored under `root` as Parquet with its declared schema.
 
     Tables the package does not own (for example shared tables) are read with
-    the schema stored in the files.
+    the schema stored in the files. See `spread` for small inputs.
     """
     reader = spark.read
     schema = TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    return spread(reader.parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A small table stored as one file with one row group is scanned by a
+    single task, so the per-row work before the first shuffle (list sorting,
+    hashing, set differences) would run on one core. Such inputs are dealt
+    round-robin over the default parallelism; a large table already arrives
+    in many splits and is left alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def register_views(spark: SparkSession, root: str, names: list[str] | None = None) -> None:
