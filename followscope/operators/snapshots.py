@@ -80,28 +80,37 @@ def record_join(records: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
 def quarantine_snapshots(snapshots: DataFrame) -> DataFrame:
     """Status of every record: accepted, replay, conflict or invalid (with a reason).
 
-    Sets are compared through digests, so only keys, load ids and digests
-    are shuffled, never the lists themselves.
+    Most keys hold a single valid record, which is accepted outright. Only
+    records of keys with several valid records are compared, through set
+    digests, so only their keys, load ids and digests are shuffled - never
+    the lists themselves, and no digest is computed for unique keys.
     """
-    tagged = snapshots.select(
+    tagged = snapshots.select("load_id", *KEY, "followers", "friends", invalid_reason().alias("reason"))
+    valid = tagged.where(F.col("reason").isNull())
+    per_key = valid.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("records"), F.min("load_id").alias("first_load")
+    )
+    single = per_key.where(F.col("records") == 1).select(
+        F.col("first_load").alias("load_id"),
+        *KEY,
+        F.lit("accepted").alias("status"),
+        F.lit(None).cast("string").alias("reason"),
+    )
+    shared = valid.join(per_key.where(F.col("records") > 1), KEY, "inner").select(
         "load_id",
         *KEY,
-        invalid_reason().alias("reason"),
+        "first_load",
         set_digest(F.col("followers")).alias("fd"),
         set_digest(F.col("friends")).alias("rd"),
     )
-    valid = tagged.where(F.col("reason").isNull())
-    winners = valid.groupBy(*KEY).agg(
-        F.min(F.struct("load_id", "fd", "rd")).alias("w")
+    first = shared.where(F.col("load_id") == F.col("first_load")).select(
+        *KEY, F.col("fd").alias("w_fd"), F.col("rd").alias("w_rd")
     )
-    judged = valid.join(winners, KEY, "inner").select(
+    judged = shared.join(first, KEY, "inner").select(
         "load_id",
         *KEY,
-        F.when(F.col("load_id") == F.col("w.load_id"), F.lit("accepted"))
-        .when(
-            (F.col("fd") == F.col("w.fd")) & (F.col("rd") == F.col("w.rd")),
-            F.lit("replay"),
-        )
+        F.when(F.col("load_id") == F.col("first_load"), F.lit("accepted"))
+        .when((F.col("fd") == F.col("w_fd")) & (F.col("rd") == F.col("w_rd")), F.lit("replay"))
         .otherwise(F.lit("conflict"))
         .alias("status"),
         F.lit(None).cast("string").alias("reason"),
@@ -109,7 +118,7 @@ def quarantine_snapshots(snapshots: DataFrame) -> DataFrame:
     rejected = tagged.where(F.col("reason").isNotNull()).select(
         "load_id", *KEY, F.lit("invalid").alias("status"), "reason"
     )
-    return judged.unionByName(rejected)
+    return single.unionByName(judged).unionByName(rejected)
 
 
 def dedupe_snapshot_log(snapshots: DataFrame) -> DataFrame:
