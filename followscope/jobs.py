@@ -542,3 +542,63 @@ def stream_follower_counts(spark: SparkSession, root: str) -> DataFrame:
     query = run_counts(spark, table_path(root, "snapshots"), f"{run}/counts", f"{run}/checkpoint", 1)
     query.awaitTermination()
     return spark.read.parquet(f"{run}/counts")
+
+
+def stream_account_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Stream profile lookups into the directory, starting from the stored one; return the directory."""
+    from followscope.plans.workspace import new_run_folder
+    from followscope.sources.tables import table_path
+    from followscope.streaming.directory import start_directory_stream
+
+    run = new_run_folder(spark, "directory")
+    queries = start_directory_stream(
+        spark, _t(spark, root, "accounts"), table_path(root, "profiles"), f"{run}/accounts", f"{run}/checkpoint", 1
+    )
+    for q in queries:
+        q.awaitTermination()
+    return spark.read.parquet(f"{run}/accounts")
+
+
+def stream_landed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed profiles and pages into the directory and the store; return the change table.
+
+    The directory stream runs first, so every poll is resolved against the
+    directory that the whole landed batch yields; then the page stream emits
+    snapshots as polls complete. Polls still incomplete are written next to
+    the store.
+    """
+    from followscope.plans.store import ChangeLogStore
+    from followscope.plans.workspace import new_run_folder
+    from followscope.sources.tables import table_path
+    from followscope.streaming.directory import start_directory_stream
+    from followscope.streaming.landed import incomplete_polls, start_page_stream
+
+    run = new_run_folder(spark, "landed")
+    for q in start_directory_stream(
+        spark, _t(spark, root, "accounts"), table_path(root, "profiles"), f"{run}/accounts", f"{run}/checkpoint/profiles", 1
+    ):
+        q.awaitTermination()
+    store = ChangeLogStore(spark, f"{run}/store")
+    store.initialize(_t(spark, root, "snapshots"))
+    pages = start_page_stream(
+        spark,
+        table_path(root, "follower_pages"),
+        table_path(root, "friend_pages"),
+        f"{run}/accounts",
+        store,
+        f"{run}/pages",
+        f"{run}/checkpoint/pages",
+        1,
+    )
+    pages.awaitTermination()
+    incomplete_polls(spark, f"{run}/pages", f"{run}/accounts").write.mode("overwrite").parquet(
+        f"{run}/incomplete_polls"
+    )
+    return store.changes()
+
+
+def unfollow_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each current follower leaves before the account's next snapshot."""
+    from followscope.operators.forecast import unfollow_forecast as forecast
+
+    return forecast(follow_spans(spark, root))
