@@ -10,14 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 5
-
-
 def _cut(df: DataFrame, step: int) -> DataFrame:
-    """Persist an iteration's state, cutting lineage every few steps."""
-    if step % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df.persist()
+    """Checkpoint an iteration's state: short plans, and a lost executor replays one step."""
+    return df.checkpoint(eager=True)
 
 
 def follower_overlap(latest: DataFrame) -> DataFrame:
@@ -67,15 +62,19 @@ def graph_edges(edges: DataFrame) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-7,
     max_iterations: int = 300,
 ) -> DataFrame:
     """PageRank with dangling mass spread evenly; ranks sum to one.
 
-    `edges`: distinct (src, dst) without self-loops. Iterates until the L1
-    change of the rank vector falls below `tolerance`. Each step is a join
-    of ranks to out-edges on src and a sum by dst (partial on the map side);
-    only two scalars per step (dangling mass and change) reach the driver.
+    `edges`: distinct (src, dst) without self-loops. Iterates until no
+    vertex's rank moves by more than `tolerance` of itself in one step; the
+    remaining error is then below tolerance * damping / (1 - damping). Each
+    step is a join of ranks to out-edges on src and a sum by dst (partial on
+    the map side); one small aggregate per step (largest relative move and
+    next dangling mass) reaches the driver. Every step's ranks are
+    checkpointed, which keeps plans short and bounds recomputation after a
+    lost executor to one step.
     """
     vertices = (
         edges.select(F.col("src").alias("vertex_id"))
@@ -99,11 +98,9 @@ def pagerank(
         F.lit(1.0 / n).alias("rank"),
     )
     state = state.checkpoint(eager=True)
+    dangling_mass = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
     for step in range(1, max_iterations + 1):
-        dangling_mass = (
-            state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-        )
         contrib = (
             weighted.join(state.select(F.col("vertex_id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("vertex_id"))
@@ -119,10 +116,13 @@ def pagerank(
             ).alias("rank"),
             F.col("rank").alias("old"),
         )
-        new_state = _cut(new_state, step)
-        change = new_state.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        new_state = new_state.checkpoint(eager=True)
+        moved, dangling_mass = new_state.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
+            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))),
+        ).first()
         state = new_state.drop("old")
-        if change < tolerance:
+        if moved < tolerance:
             break
     return state.select("vertex_id", "rank")
 
