@@ -67,3 +67,13 @@ def utc_day_start(day: Column) -> Column:
     return F.timestamp_micros(
         F.unix_date(day).cast("long") * F.lit(_MICROS_PER_DAY)
     )
+
+
+def hour_bucket(ts: Column, data_type: DataType | None = None) -> Column:
+    """Index of the UTC hour holding an instant (hours since the epoch); never decreases with time.
+
+    Zone-less timestamps use their own calendar hour.
+    """
+    if isinstance(data_type, TimestampNTZType):
+        return F.unix_date(F.to_date(ts)).cast("long") * F.lit(24) + F.hour(ts)
+    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000))

@@ -1,10 +1,10 @@
 """As-of lookups: for each probe instant, the latest snapshot of the same account before it.
 
 Spark has no as-of join. Probes and snapshot keys are unioned and ordered
-inside (account, UTC day) buckets; the latest key of earlier days comes from
-a per-(account, day) summary. A heavily polled account therefore spreads over
-its polling days instead of landing in one task, and every step is a window
-or an equi-join.
+inside (account, UTC hour) buckets; the latest key of earlier hours comes
+from a per-(account, hour) summary. A heavily polled account therefore
+spreads over its polling hours instead of landing in one task, and every step
+is a window or an equi-join.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from followscope.functions.time import utc_date
+from followscope.functions.time import hour_bucket
 from followscope.operators.snapshots import KEY, with_id_sets
+from followscope.sources.landed import stamp_sql
 
 
 def asof_before(
@@ -45,7 +46,7 @@ def asof_before(
         F.lit(None).cast(tagged_probes.schema["probe"].dataType).alias("probe"),
     )
     u = tagged_probes.unionByName(tagged_keys).withColumn(
-        "bucket", F.unix_date(utc_date(F.col("t"), t_type))
+        "bucket", hour_bucket(F.col("t"), t_type)
     )
     inside = Window.partitionBy("account_id", "bucket").orderBy("t", "ord").rowsBetween(
         Window.unboundedPreceding, 0
@@ -82,3 +83,34 @@ def previous_snapshot(probes: DataFrame, clean: DataFrame) -> DataFrame:
         "followers",
         "friends",
     )
+
+
+# Reference SQL (DuckDB dialect) for the as-of lookups, using DuckDB's ASOF JOIN.
+_CLEAN = """
+WITH valid AS (
+  SELECT * FROM snapshots
+  WHERE followers IS NOT NULL AND friends IS NOT NULL
+    AND len(list_filter(followers, lambda x: x IS NULL)) = 0
+    AND len(list_filter(friends, lambda x: x IS NULL)) = 0
+),
+clean AS (
+  SELECT account_id, added_dt, list_sort(list_distinct(followers)) AS followers,
+         list_sort(list_distinct(friends)) AS friends
+  FROM valid
+  QUALIFY row_number() OVER (PARTITION BY account_id, added_dt ORDER BY load_id) = 1
+)
+"""
+
+PREVIOUS_SNAPSHOT_SQL = _CLEAN + f""",
+readable AS (
+  SELECT DISTINCT id, {stamp_sql('observed_dt')} AS observed_dt FROM profiles
+  WHERE id IS NOT NULL AND {stamp_sql('observed_dt')} IS NOT NULL
+)
+SELECT p.id, p.observed_dt, s.added_dt, s.followers, s.friends
+FROM readable p ASOF LEFT JOIN clean s ON p.id = s.account_id AND p.observed_dt > s.added_dt
+"""
+
+SQL_PREVIOUS_SNAPSHOT_SQL = _CLEAN + """
+SELECT p.account_id, p.added_dt AS probe_dt, s.added_dt, s.followers, s.friends
+FROM clean p ASOF JOIN clean s ON p.account_id = s.account_id AND p.added_dt > s.added_dt
+"""

@@ -6,9 +6,9 @@ same key and the same sets) and conflicts (same key, different sets). The
 *clean* snapshots are, per key, the valid record with the least load_id.
 
 Ordering snapshots inside an account is done without putting a whole account
-into one task: keys are first ordered inside (account, UTC day) buckets, and
+into one task: keys are first ordered inside (account, UTC hour) buckets, and
 the link across buckets comes from a small per-bucket summary, so a heavily
-polled account spreads over as many tasks as it has polling days.
+polled account spreads over as many tasks as it has polling hours.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from followscope.functions.members import has_null_element, id_set, set_digest
-from followscope.functions.time import utc_date
+from followscope.functions.time import hour_bucket
 
 KEY = ["account_id", "added_dt"]
 
@@ -128,8 +128,8 @@ def dedupe_snapshot_log(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _day(df: DataFrame, column: str = "added_dt") -> Column:
-    return F.unix_date(utc_date(F.col(column), df.schema[column].dataType))
+def _bucket(df: DataFrame, column: str = "added_dt") -> Column:
+    return hour_bucket(F.col(column), df.schema[column].dataType)
 
 
 def snapshot_sequence(keys: DataFrame) -> DataFrame:
@@ -140,11 +140,12 @@ def snapshot_sequence(keys: DataFrame) -> DataFrame:
     (the neighbouring keys of the same account, null at the ends) and seq,
     the 1-based position of the snapshot in its account.
 
-    Keys are ordered inside (account, UTC day) buckets; a per-bucket summary
-    (one row per account and polling day) links each bucket to the previous
-    and next non-empty one and carries the count of earlier snapshots.
+    Keys are ordered inside (account, UTC hour) buckets; a per-bucket summary
+    (one row per account and polling hour, so at most one per hour of the
+    time span) links each bucket to the previous and next non-empty one and
+    carries the count of earlier snapshots.
     """
-    k = keys.withColumn("bucket", _day(keys))
+    k = keys.withColumn("bucket", _bucket(keys))
     in_bucket = Window.partitionBy("account_id", "bucket").orderBy("added_dt")
     k = (
         k.withColumn("prev_in", F.lag("added_dt").over(in_bucket))
