@@ -387,3 +387,34 @@ SELECT id, screen_name, observed_dt FROM all_obs
 WHERE screen_name IS NOT NULL AND id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY observed_dt DESC, screen_name DESC) = 1
 """
+
+ACCOUNT_DIRECTORY_SQL = f"""
+WITH directory AS ({UPSERT_ACCOUNTS_SQL}),
+valid AS (
+  SELECT * FROM snapshots
+  WHERE followers IS NOT NULL AND friends IS NOT NULL
+    AND len(list_filter(followers, lambda x: x IS NULL)) = 0
+    AND len(list_filter(friends, lambda x: x IS NULL)) = 0
+),
+clean AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY account_id, added_dt ORDER BY load_id) = 1
+),
+latest AS (
+  SELECT account_id, added_dt, CAST(len(list_distinct(followers)) AS BIGINT) AS fc,
+         CAST(len(list_distinct(friends)) AS BIGINT) AS rc
+  FROM clean QUALIFY added_dt = max(added_dt) OVER (PARTITION BY account_id)
+)
+SELECT coalesce(d.id, l.account_id) AS id, d.screen_name, l.account_id IS NOT NULL AS tracked,
+       l.added_dt AS latest_dt, l.fc AS follower_count, l.rc AS friend_count
+FROM directory d FULL JOIN latest l ON d.id = l.account_id
+"""
+
+# Reads a view `changes` holding the change log.
+NAMED_EVENTS_SQL = f"""
+WITH directory AS ({UPSERT_ACCOUNTS_SQL})
+SELECT c.*, s.screen_name AS subject_name, o.screen_name AS object_name
+FROM changes c
+LEFT JOIN directory s ON s.id = c.subject_id
+LEFT JOIN directory o ON o.id = c.object_id
+"""
