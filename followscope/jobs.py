@@ -604,3 +604,120 @@ def unfollow_forecast(spark: SparkSession, root: str) -> DataFrame:
     from followscope.operators.forecast import unfollow_forecast as forecast
 
     return forecast(follow_spans(spark, root))
+
+
+# --- building blocks of the change log, each as its own job -----------------------
+
+
+def pair_consecutive_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every clean snapshot with its predecessor's instant (null for an account's first)."""
+    seq = snap.snapshot_sequence(_clean(spark, root).select(*snap.KEY))
+    return seq.select("account_id", "prev_dt", "added_dt")
+
+
+def distinct_members(spark: SparkSession, root: str) -> DataFrame:
+    """Each clean snapshot's lists as sets: distinct ids in ascending order."""
+    return snap.with_id_sets(_clean(spark, root).select(*snap.KEY, "followers", "friends"))
+
+
+def explode_members(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct member of every clean snapshot list."""
+    return chg.explode_members(_clean(spark, root))
+
+
+def member_anti_join(spark: SparkSession, root: str) -> DataFrame:
+    """The change log computed by anti-joins over one row per member (the form for huge lists)."""
+    return chg.diff_by_anti_join(_clean(spark, root))
+
+
+def orient_events(spark: SparkSession, root: str) -> DataFrame:
+    """Member changes of consecutive snapshots, each with its subject and object."""
+    return chg.orient(chg.member_changes(_clean(spark, root)), keep_member=True)
+
+
+def new_followers(spark: SparkSession, root: str) -> DataFrame:
+    """Followers present in a snapshot but not in the account's previous one."""
+    return chg.single_branch(_clean(spark, root), "follower", "follow")
+
+
+def lost_followers(spark: SparkSession, root: str) -> DataFrame:
+    """Followers of the previous snapshot missing from the next one."""
+    return chg.single_branch(_clean(spark, root), "follower", "unfollow")
+
+
+def new_friends(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts followed in a snapshot but not in the previous one."""
+    return chg.single_branch(_clean(spark, root), "friend", "follow")
+
+
+def abandoned_friends(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts followed in the previous snapshot but no longer in the next one."""
+    return chg.single_branch(_clean(spark, root), "friend", "unfollow")
+
+
+def union_events(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct union of the four branches: the observer-free event log, built branch by branch."""
+    clean = _clean(spark, root)
+    branches = [
+        chg.single_branch(clean, rel, verb)
+        for rel in ("follower", "friend")
+        for verb in ("follow", "unfollow")
+    ]
+    return chg.union_events(branches)
+
+
+# --- sources and sinks on their own ---------------------------------------------
+
+
+def scan_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Register every table as a view and query them with SQL: rows and key ranges per table."""
+    from followscope.sources.tables import register_views
+
+    register_views(spark, root)
+    return spark.sql(
+        """
+        SELECT 'snapshots' AS table_name, count(*) AS row_count, count(DISTINCT account_id) AS ids,
+               min(added_dt) AS first_dt, max(added_dt) AS last_dt FROM snapshots
+        UNION ALL
+        SELECT 'accounts', count(*), count(DISTINCT id), min(added_dt), max(updated_dt) FROM accounts
+        UNION ALL
+        SELECT 'follower_pages', count(*), count(DISTINCT screen_name), NULL, NULL FROM follower_pages
+        UNION ALL
+        SELECT 'friend_pages', count(*), count(DISTINCT screen_name), NULL, NULL FROM friend_pages
+        UNION ALL
+        SELECT 'profiles', count(*), count(DISTINCT id), NULL, NULL FROM profiles
+        UNION ALL
+        SELECT 'friend_profiles', count(*), count(DISTINCT screen_name), NULL, NULL FROM friend_profiles
+        """
+    )
+
+
+def append_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Store the first half of the log, then append the second half's new keys; return the stored table."""
+    from followscope.plans.store import ChangeLogStore
+    from followscope.plans.workspace import new_run_folder
+
+    log, cut = _split_log(spark, root)
+    store = ChangeLogStore(spark, new_run_folder(spark, "append"))
+    store.store_snapshots(log.where(F.col("load_id") <= cut))
+    store.store_snapshots(log.where(F.col("load_id") > cut))
+    return store.snapshots()
+
+
+def append_events(spark: SparkSession, root: str) -> DataFrame:
+    """Write the change log as a table partitioned by UTC end date; return it read back."""
+    from followscope.plans.store import ChangeLogStore
+    from followscope.plans.workspace import new_run_folder
+
+    store = ChangeLogStore(spark, new_run_folder(spark, "events"))
+    store.write_changes(_changes(spark, root))
+    return store.changes()
+
+
+def assemble_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Landed polls whose two lists are complete, resolved to an account: snapshot records."""
+    from followscope.plans.ingest import landed_snapshots
+
+    lists = landed.read_id_lists(_t(spark, root, "follower_pages"), _t(spark, root, "friend_pages"))
+    accepted, _ = landed_snapshots(lists, _directory(spark, root))
+    return accepted.select("account_id", "added_dt", "followers", "friends")

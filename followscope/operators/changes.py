@@ -266,3 +266,129 @@ UNION ALL
 SELECT account_id, 'friend', account_id, 'unfollow', m, a_dt, b_dt
 FROM (SELECT *, unnest(list_distinct(list_filter(ar, lambda x: NOT list_contains(br, x)))) AS m FROM sides)
 """
+
+
+def explode_members(clean: DataFrame) -> DataFrame:
+    """One row per distinct member of each snapshot list: (account_id, added_dt, relation, member_id).
+
+    An empty list gives no rows, so callers that need every snapshot keep a
+    separate table of snapshot keys.
+    """
+    return (
+        clean.select(
+            *KEY,
+            F.explode(
+                F.array(
+                    F.struct(F.lit("follower").alias("relation"), F.col("followers").alias("ids")),
+                    F.struct(F.lit("friend").alias("relation"), F.col("friends").alias("ids")),
+                )
+            ).alias("l"),
+        )
+        .select(*KEY, F.col("l.relation").alias("relation"), F.explode("l.ids").alias("member_id"))
+        .distinct()
+    )
+
+
+def orient(members: DataFrame, keep_member: bool = False) -> DataFrame:
+    """Turn member changes (account_id, relation, member_id, verb, window) into change rows.
+
+    A follower change reads "member verb account"; a friend change reads
+    "account verb member". With `keep_member` the member column stays.
+    """
+    follower = F.col("relation") == F.lit("follower")
+    return members.select(
+        "account_id",
+        "relation",
+        *(["member_id"] if keep_member else []),
+        F.when(follower, F.col("member_id")).otherwise(F.col("account_id")).alias("subject_id"),
+        "verb",
+        F.when(follower, F.col("account_id")).otherwise(F.col("member_id")).alias("object_id"),
+        "event_start_dt",
+        "event_end_dt",
+    )
+
+
+def member_changes(clean: DataFrame) -> DataFrame:
+    """Member-level changes of consecutive snapshots, by anti-joins over one row per member.
+
+    Output: account_id, relation, member_id, verb, event_start_dt,
+    event_end_dt. For accounts whose lists are too long to hold in one row:
+    members of each snapshot are keyed by the window they close (their own
+    instant) and by the window they open (the successor's instant); a member
+    on one side of a window but not the other is a change. Joins are keyed by
+    (account, window, relation, member), so a single account spreads over all
+    tasks. Windows come from the table of snapshot keys, so an emptied list
+    still yields its unfollows.
+    """
+    seq = snapshot_sequence(clean.select(*KEY))
+    members = explode_members(clean)
+    keys = ["account_id", "event_end_dt", "relation", "member_id"]
+    later = members.join(seq.where(F.col("prev_dt").isNotNull()).select(*KEY, "prev_dt"), KEY).select(
+        "account_id",
+        F.col("added_dt").alias("event_end_dt"),
+        "relation",
+        "member_id",
+        F.col("prev_dt").alias("event_start_dt"),
+    )
+    earlier = members.join(seq.where(F.col("next_dt").isNotNull()).select(*KEY, "next_dt"), KEY).select(
+        "account_id",
+        F.col("next_dt").alias("event_end_dt"),
+        "relation",
+        "member_id",
+        F.col("added_dt").alias("event_start_dt"),
+    )
+    gained = later.join(earlier, keys, "left_anti").withColumn("verb", F.lit("follow"))
+    lost = earlier.join(later, keys, "left_anti").withColumn("verb", F.lit("unfollow"))
+    return gained.unionByName(lost).select(
+        "account_id", "relation", "member_id", "verb", "event_start_dt", "event_end_dt"
+    )
+
+
+def diff_by_anti_join(clean: DataFrame) -> DataFrame:
+    """The change log from `member_changes`, oriented into subject, verb and object."""
+    return orient(member_changes(clean))
+
+
+def single_branch(clean: DataFrame, relation: str, verb: str) -> DataFrame:
+    """One of the four set differences of consecutive snapshots, on its own.
+
+    new followers ('follower', 'follow'), lost followers ('follower',
+    'unfollow'), new friends ('friend', 'follow') and abandoned friends
+    ('friend', 'unfollow').
+    """
+    seq = snapshot_sequence(clean.select(*KEY))
+    placed = clean.join(seq.select(*KEY, "next_dt"), KEY, "inner")
+    column = "followers" if relation == "follower" else "friends"
+    pairs = placed.select("account_id", "added_dt", column, "next_dt").alias("p").join(
+        clean.select("account_id", F.col("added_dt").alias("next_dt"), F.col(column).alias("later")),
+        ["account_id", "next_dt"],
+        "inner",
+    )
+    if verb == "follow":
+        ids = F.array_except(F.col("later"), F.col(column))
+    else:
+        ids = F.array_except(F.col(column), F.col("later"))
+    return orient(
+        pairs.select(
+            "account_id",
+            F.lit(relation).alias("relation"),
+            F.explode(ids).alias("member_id"),
+            F.lit(verb).alias("verb"),
+            F.col("added_dt").alias("event_start_dt"),
+            F.col("next_dt").alias("event_end_dt"),
+        )
+    )
+
+
+def union_events(branches: list[DataFrame]) -> DataFrame:
+    """Distinct union of the branches' events (subject, verb, object, window)."""
+    out = branches[0].select(*EVENT_COLUMNS)
+    for b in branches[1:]:
+        out = out.unionByName(b.select(*EVENT_COLUMNS))
+    return out.distinct()
+
+# The four branches, each as a filter of the reference change log.
+NEW_FOLLOWERS_SQL = f"SELECT * FROM ({DERIVE_EVENTS_SQL}) WHERE relation = 'follower' AND verb = 'follow'"
+LOST_FOLLOWERS_SQL = f"SELECT * FROM ({DERIVE_EVENTS_SQL}) WHERE relation = 'follower' AND verb = 'unfollow'"
+NEW_FRIENDS_SQL = f"SELECT * FROM ({DERIVE_EVENTS_SQL}) WHERE relation = 'friend' AND verb = 'follow'"
+ABANDONED_FRIENDS_SQL = f"SELECT * FROM ({DERIVE_EVENTS_SQL}) WHERE relation = 'friend' AND verb = 'unfollow'"

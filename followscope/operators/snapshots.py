@@ -438,3 +438,20 @@ SELECT a.load_id, a.added_dt AS start_dt, b.added_dt AS end_dt,
        CASE WHEN b.load_id IS NULL THEN NULL ELSE a.account_id = b.account_id END AS same_account
 FROM snapshots a LEFT JOIN snapshots b ON b.load_id = a.load_id + 1
 """
+
+PAIR_CONSECUTIVE_SNAPSHOTS_SQL = CLEAN_SNAPSHOTS_SQL + """
+SELECT account_id, lag(added_dt) OVER (PARTITION BY account_id ORDER BY added_dt) AS prev_dt, added_dt
+FROM clean
+"""
+
+DISTINCT_MEMBERS_SQL = CLEAN_SNAPSHOTS_SQL + """
+SELECT account_id, added_dt, list_sort(list_distinct(followers)) AS followers,
+       list_sort(list_distinct(friends)) AS friends
+FROM clean
+"""
+
+EXPLODE_MEMBERS_SQL = CLEAN_SNAPSHOTS_SQL + """
+SELECT DISTINCT account_id, added_dt, 'follower' AS relation, unnest(followers) AS member_id FROM clean
+UNION
+SELECT DISTINCT account_id, added_dt, 'friend', unnest(friends) FROM clean
+"""
