@@ -10,6 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+def _ready(df: DataFrame) -> None:
+    """Make sure reliable checkpoints have a shared folder to go to."""
+    from followscope.plans.workspace import shared_folder
+
+    shared_folder(df.sparkSession)
+
+
 def _cut(df: DataFrame, step: int) -> DataFrame:
     """Checkpoint an iteration's state: short plans, and a lost executor replays one step."""
     return df.checkpoint(eager=True)
@@ -76,6 +83,7 @@ def pagerank(
     checkpointed, which keeps plans short and bounds recomputation after a
     lost executor to one step.
     """
+    _ready(edges)
     vertices = (
         edges.select(F.col("src").alias("vertex_id"))
         .union(edges.select(F.col("dst").alias("vertex_id")))
@@ -143,6 +151,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     itself and its neighbours; it stops when no label changes. Steps grow
     with the graph's diameter, not its size.
     """
+    _ready(edges)
     both = undirected(edges).checkpoint(eager=True)
     labels = both.select(F.col("src").alias("vertex_id")).distinct().withColumn(
         "component_id", F.col("vertex_id")
@@ -175,6 +184,7 @@ def label_propagation(edges: DataFrame, iterations: int = 10) -> DataFrame:
     number of synchronous steps. Counting is an aggregate on
     (vertex, label), so high-degree vertices spread across tasks.
     """
+    _ready(edges)
     both = undirected(edges).checkpoint(eager=True)
     labels = both.select(F.col("src").alias("vertex_id")).distinct().withColumn(
         "community_id", F.col("vertex_id")
