@@ -36,7 +36,8 @@ F1_EVENTS = {
     (123, "follow", 204, d(3), d(4)),
 }
 
-# Two tracked accounts; 456 starts following 123, seen from both sides.
+# Made up for the tests: two tracked accounts; 456 starts following 123,
+# seen from both sides.
 F3 = [
     (1, 123, [1, 2], [200], d(1)),
     (2, 456, [7], [300], d(1, 1)),

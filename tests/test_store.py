@@ -56,6 +56,8 @@ def test_a_missing_poll_gives_the_wide_window(spark):
 
 
 def test_a_late_snapshot_can_empty_a_partition(spark):
+    # Made-up polls of one account: followers [1] at d2, [1, 2] at d4, then
+    # [1, 2] arrives late at d3, moving the only change out of d4's partition.
     rows = [(1, 1, [1], [], d(2)), (2, 1, [1, 2], [], d(4)), (3, 1, [1, 2], [], d(3))]
     store = apply_in_order(spark, rows, (d(2), d(4), d(3)))
     assert events_of(store.changes()) == expected({(2, "follow", 1, d(2), d(3))})
@@ -67,6 +69,7 @@ def test_rerun_changes_nothing_and_other_accounts_stay(spark):
     store = fresh_store(spark)
     store.initialize(snapshot_frame(spark, F3))
     before_456 = rows_of(store.changes().where("account_id = 456"))
+    # A made-up late poll of 123, half a day after its first.
     late = snapshot_frame(spark, [(9, 123, [1, 2, 456], [200], d(1, 12))])
     store.apply(late)
     once = rows_of(store.changes())
