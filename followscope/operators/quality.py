@@ -23,7 +23,8 @@ def check_unique(snapshots: DataFrame, accounts: DataFrame) -> DataFrame:
     """Keys identifying more than one distinct record.
 
     'snapshot_key': a snapshot key with differing follower or friend sets
-    (identical replays are fine); 'account_id': an id on several rows;
+    (identical replays are fine); 'account_id': an id on several rows (a
+    missing id is a not-null violation, not a duplicate);
     'screen_name': a name held by several ids.
     """
     versions = (
@@ -47,7 +48,8 @@ def check_unique(snapshots: DataFrame, accounts: DataFrame) -> DataFrame:
         )
     )
     ids = (
-        accounts.groupBy("id")
+        accounts.where(F.col("id").isNotNull())
+        .groupBy("id")
         .agg(F.count(F.lit(1)).alias("versions"))
         .where(F.col("versions") > 1)
         .select(
@@ -154,7 +156,7 @@ SELECT 'snapshot_key' AS check_name, account_id, added_dt, CAST(NULL AS VARCHAR)
 FROM snapshots WHERE followers IS NOT NULL AND friends IS NOT NULL
 GROUP BY account_id, added_dt HAVING versions > 1
 UNION ALL
-SELECT 'account_id', id, NULL, NULL, count(*) FROM accounts GROUP BY id HAVING count(*) > 1
+SELECT 'account_id', id, NULL, NULL, count(*) FROM accounts WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
 UNION ALL
 SELECT 'screen_name', NULL, NULL, screen_name, count(DISTINCT id) FROM accounts
 WHERE screen_name IS NOT NULL GROUP BY screen_name HAVING count(DISTINCT id) > 1
