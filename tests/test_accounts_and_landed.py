@@ -130,3 +130,35 @@ def test_unreadable_profiles_are_set_aside(spark):
 
     reasons = {r.reason for r in profile_quarantine(rows).select("reason").collect()}
     assert reasons == {"null id", "bad instant"}
+
+
+def test_only_complete_resolved_polls_become_snapshots(spark):
+    from followscope.plans.ingest import landed_snapshots
+
+    t = "2014-01-02T09:00:00Z"
+    # Made-up landed batch: 'alice' is complete on both sides, 'gap' misses a
+    # follower page, 'lonely' has no friend pages, 'ALICE' is not a stored name.
+    followers = pages(
+        spark,
+        [
+            ("alice", t, 0, True, [5, 6]),
+            ("gap", t, 0, False, [1]), ("gap", t, 2, True, [3]),
+            ("lonely", t, 0, True, [1]),
+            ("ALICE", t, 0, True, [1]),
+        ],
+    )
+    friends = pages(
+        spark,
+        [("alice", t, 0, True, []), ("gap", t, 0, True, []), ("ALICE", t, 0, True, [])],
+    )
+    directory_rows = spark.createDataFrame(
+        [(1, "alice", None, d(1), d(1)), (2, "gap", None, d(1), d(1)), (3, "lonely", None, d(1), d(1))],
+        ACCOUNTS,
+    )
+    accepted, rejected = landed_snapshots(read_id_lists(followers, friends), directory_rows)
+    assert [(r.account_id, r.followers, r.friends) for r in accepted.collect()] == [(1, [5, 6], [])]
+    assert {(r.screen_name, r.reason) for r in rejected.collect()} == {
+        ("gap", "followers missing_page"),
+        ("lonely", "no friend list"),
+        ("ALICE", "unresolved screen_name"),
+    }
