@@ -42,12 +42,38 @@ def _directory(spark: SparkSession, root: str) -> DataFrame:
     return acc.upsert_accounts(_t(spark, root, "accounts"), _t(spark, root, "profiles"))
 
 
+def _run_folder(spark: SparkSession, purpose: str) -> str:
+    from followscope.plans.workspace import new_run_folder
+
+    return new_run_folder(spark, purpose)
+
+
+def _publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as a Parquet table and return the table read back (lineage ends there)."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 # --- change log -----------------------------------------------------------
 
 
 def derive_events(spark: SparkSession, root: str) -> DataFrame:
-    """Every follow and unfollow between consecutive clean snapshots of each account."""
-    return _changes(spark, root)
+    """Every follow and unfollow between consecutive clean snapshots of each account.
+
+    Writes the change table, partitioned by UTC end date, and the rejected
+    (invalid, replayed or conflicting) log records, then returns the table.
+    """
+    from followscope.plans.store import ChangeLogStore
+
+    run = _run_folder(spark, "changes")
+    log = _t(spark, root, "snapshots")
+    snap.quarantine_snapshots(log).where(F.col("status") != "accepted").write.mode(
+        "overwrite"
+    ).parquet(f"{run}/rejected")
+    winners = _publish(spark, snap.winning_keys(log), f"{run}/winners")
+    store = ChangeLogStore(spark, run)
+    store.write_changes(chg.derive_events(log, winners))
+    return store.changes()
 
 
 def relationship_events(spark: SparkSession, root: str) -> DataFrame:
@@ -65,13 +91,34 @@ def diff_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Status of every snapshot record: accepted, replay, conflict or invalid."""
-    return snap.quarantine_snapshots(_t(spark, root, "snapshots"))
+    """Status of every snapshot record: accepted, replay, conflict or invalid.
+
+    Writes the accepted records to a snapshot store and the others to a
+    quarantine table; returns the statuses.
+    """
+    run = _run_folder(spark, "quarantine")
+    log = _t(spark, root, "snapshots")
+    status = _publish(spark, snap.quarantine_snapshots(log), f"{run}/status")
+    accepted = snap.record_join(log, status.where(F.col("status") == "accepted"), "left_semi")
+    accepted.write.mode("overwrite").parquet(f"{run}/snapshots")
+    rejected = snap.record_join(log, status.where(F.col("status") != "accepted"), "inner")
+    rejected.write.mode("overwrite").parquet(f"{run}/quarantine")
+    return status
 
 
 def dedupe_snapshot_log(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot log compacted to its accepted records, columns unchanged."""
-    return snap.dedupe_snapshot_log(_t(spark, root, "snapshots"))
+    """The snapshot log compacted to its accepted records, columns unchanged.
+
+    Writes the compacted log as a new table and the rejected records to a
+    quarantine table; returns the compacted table.
+    """
+    run = _run_folder(spark, "compact")
+    log = _t(spark, root, "snapshots")
+    compacted = _publish(spark, snap.dedupe_snapshot_log(log), f"{run}/snapshots")
+    log.join(compacted.select("load_id"), "load_id", "left_anti").write.mode("overwrite").parquet(
+        f"{run}/quarantine"
+    )
+    return compacted
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -231,8 +278,17 @@ def follower_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """The account directory after folding in the landed profile lookups."""
-    return _directory(spark, root)
+    """The account directory after folding in the landed profile lookups.
+
+    Writes the directory as a new version of the accounts table and the
+    profile rows that cannot update it, with their reason; returns the
+    directory.
+    """
+    run = _run_folder(spark, "directory")
+    acc.profile_upsert_quarantine(_t(spark, root, "profiles")).write.mode("overwrite").parquet(
+        f"{run}/quarantine"
+    )
+    return _publish(spark, _directory(spark, root), f"{run}/accounts")
 
 
 def lookup_account_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -242,9 +298,17 @@ def lookup_account_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_screen_names(spark: SparkSession, root: str) -> DataFrame:
-    """Every polled screen name mapped to an id: stored first, then landed profiles."""
+    """Every polled screen name mapped to an id: stored first, then landed profiles.
+
+    Names resolved through a lookup are recorded in a new version of the
+    directory; returns the mapping.
+    """
+    run = _run_folder(spark, "resolve")
+    accounts, profiles = _t(spark, root, "accounts"), _t(spark, root, "profiles")
     names = acc.polled_names(_t(spark, root, "follower_pages"), _t(spark, root, "friend_pages"))
-    return acc.resolve_screen_names(names, _t(spark, root, "accounts"), _t(spark, root, "profiles"))
+    resolved = _publish(spark, acc.resolve_screen_names(names, accounts, profiles), f"{run}/names")
+    acc.record_resolved(accounts, profiles, resolved).write.mode("overwrite").parquet(f"{run}/accounts")
+    return resolved
 
 
 def account_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -284,8 +348,11 @@ def read_id_lists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Readable landed profile lookups, instants in UTC."""
-    return landed.read_profiles(_t(spark, root, "profiles"))
+    """Readable landed profile lookups, instants in UTC; unreadable rows go to a quarantine table."""
+    run = _run_folder(spark, "profiles")
+    profiles = _t(spark, root, "profiles")
+    landed.profile_quarantine(profiles).write.mode("overwrite").parquet(f"{run}/quarantine")
+    return landed.read_profiles(profiles)
 
 
 def read_friend_profiles(spark: SparkSession, root: str) -> DataFrame:

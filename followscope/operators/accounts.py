@@ -168,6 +168,21 @@ def resolve_screen_names(names: DataFrame, accounts: DataFrame, profiles: DataFr
     )
 
 
+def record_resolved(accounts: DataFrame, profiles: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The stored directory with the names resolved through lookups recorded in it.
+
+    Each name with source 'profile' is observed on its id at the instant of
+    the lookup that resolved it; the upsert rules then settle the directory.
+    """
+    looked_up = (
+        valid_profile_observations(profiles)
+        .join(resolved.where(F.col("source") == "profile").select("screen_name", "id"), ["screen_name", "id"], "left_semi")
+        .groupBy("screen_name", "id")
+        .agg(F.max("observed_dt").alias("observed_dt"))
+    )
+    return settle_directory(stored_observations(accounts).unionByName(lookup_observations(looked_up)))
+
+
 def name_observations(profiles: DataFrame) -> DataFrame:
     """Readable profile rows whose screen name is present and not over-long."""
     return read_profiles(profiles).where(

@@ -133,14 +133,16 @@ def changes_of_clean(clean: DataFrame) -> DataFrame:
     return diff_consecutive(placed)
 
 
-def derive_events(snapshots: DataFrame) -> DataFrame:
+def derive_events(snapshots: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """The full change log of a snapshot log: clean it, pair consecutive snapshots, diff.
 
-    The winners per key are found from keys and load ids alone; the lists
-    are then read once, joined to their place in the account's sequence and
-    diffed against their predecessor.
+    The winners per key (account_id, added_dt, load_id) are found from keys
+    and load ids alone; the lists are then read once, joined to their place
+    in the account's sequence and diffed against their predecessor. Passing
+    `winners` already materialized (they are small) saves the scans of the
+    lists that finding them needs.
     """
-    seq = snapshot_sequence(winning_keys(snapshots))
+    seq = snapshot_sequence(winning_keys(snapshots) if winners is None else winners)
     placed = record_join(snapshots, seq.select(*KEY, "load_id", "next_dt"), "inner")
     return diff_consecutive(placed)
 

@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 import pytest
 
 from followscope import jobs
+from followscope.operators import changes, snapshots
+from followscope.sources.tables import read_table
 from tests.conftest import data_dir
 
+
+def log(spark):
+    return read_table(spark, data_dir("sf0.001"), "snapshots")
+
+
+OPERATORS = {
+    "derive_events_operator": lambda spark: changes.derive_events(log(spark)),
+    "quarantine_operator": lambda spark: snapshots.quarantine_snapshots(log(spark)),
+}
+
 PLANNED = [
     "derive_events",
     "relationship_events",
@@ -31,17 +46,23 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", PLANNED)
+@pytest.mark.parametrize("name", PLANNED + sorted(OPERATORS))
 def test_plan_stays_in_the_jvm_and_has_no_cartesian_product(spark, name):
-    plan = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    if name in OPERATORS:
+        plan = plan_text(OPERATORS[name](spark))
+    else:
+        plan = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan, f"{name} plans {banned}"
 
 
-def test_flagship_reads_the_lists_once_for_the_diff(spark):
-    plan = plan_text(jobs.derive_events(spark, data_dir("sf0.001")))
+def test_flagship_reads_the_lists_once_given_its_winning_keys(spark):
+    keys_path = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"winners-{uuid.uuid4().hex}")
+    snapshots.winning_keys(log(spark)).write.parquet(keys_path)
+    plan = plan_text(changes.derive_events(log(spark), spark.read.parquet(keys_path)))
     assert "Window" in plan
-    assert plan.count("followers") >= 1
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert sum("followers" in line for line in scans) == 1
 
 
 def test_key_only_jobs_do_not_read_the_lists(spark):
