@@ -60,17 +60,17 @@ def _publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def derive_events(spark: SparkSession, root: str) -> DataFrame:
     """Every follow and unfollow between consecutive clean snapshots of each account.
 
-    Writes the change table, partitioned by UTC end date, and the rejected
-    (invalid, replayed or conflicting) log records, then returns the table.
+    Writes the status of every log record (accepted, replay, conflict or
+    invalid) and the change table, partitioned by UTC end date, then
+    returns the table. The accepted records of the status table are the
+    winning keys, so the lists are read once more only for the diff.
     """
     from followscope.plans.store import ChangeLogStore
 
     run = _run_folder(spark, "changes")
     log = _t(spark, root, "snapshots")
-    snap.quarantine_snapshots(log).where(F.col("status") != "accepted").write.mode(
-        "overwrite"
-    ).parquet(f"{run}/rejected")
-    winners = _publish(spark, snap.winning_keys(log), f"{run}/winners")
+    status = _publish(spark, snap.quarantine_snapshots(log), f"{run}/status")
+    winners = status.where(F.col("status") == "accepted").select("account_id", "added_dt", "load_id")
     store = ChangeLogStore(spark, run)
     store.write_changes(chg.derive_events(log, winners))
     return store.changes()
