@@ -136,3 +136,16 @@ def test_straddling_rows_match_brute_force(spark, scale):
     assert got == want
     kept = {tuple(r) for r in jobs.delete_straddling_events(spark, folder).collect()}
     assert kept == {tuple(r) for r in store_changes.collect()} - want
+
+
+def test_a_batch_interrupted_after_storing_snapshots_recovers_on_retry(spark):
+    store = fresh_store(spark)
+    store.initialize(snapshot_frame(spark, F1[:2]))
+    batch = snapshot_frame(spark, F1[2:])
+    # The first attempt stores the snapshots and then stops before the
+    # change table is touched, as a lost job would.
+    store.store_snapshots(batch)
+    assert store.snapshots().count() == 4
+    assert events_of(store.changes()) != expected(F1_EVENTS)
+    store.apply(batch)
+    assert events_of(store.changes()) == expected(F1_EVENTS)
