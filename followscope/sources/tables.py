@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from followscope.schemas import TABLES
 
@@ -49,3 +51,30 @@ def register_views(spark: SparkSession, root: str, names: list[str] | None = Non
     """Register each table under `root` as a temporary view of the same name, for ad-hoc SQL."""
     for name in names or list(TABLES):
         read_table(spark, root, name).createOrReplaceTempView(name)
+
+
+CORRUPT = "_corrupt_record"
+
+
+def read_landed_json(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Read landed JSON Lines of table `name` with its declared schema.
+
+    Returns (rows, corrupt): lines that do not fit the schema (for example a
+    non-numeric id) are not guessed at but returned as text in `corrupt`
+    (one column, `line`). Instants stay text, so their offsets can be
+    checked and converted later.
+    """
+    schema = TABLES[name]
+    with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
+    raw = (
+        spark.read.schema(with_corrupt)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .json(path)
+    )
+    # Spark refuses queries that reference only the corrupt-record column of
+    # an unmaterialized JSON scan, so both outputs read from one cached scan.
+    raw = raw.cache()
+    rows = raw.where(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
+    corrupt = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
+    return rows, corrupt

@@ -162,3 +162,23 @@ def test_only_complete_resolved_polls_become_snapshots(spark):
         ("lonely", "no friend list"),
         ("ALICE", "unresolved screen_name"),
     }
+
+
+def test_landed_json_lines_keep_corrupt_lines_apart(spark):
+    import os
+    import uuid
+
+    from followscope.sources.tables import read_landed_json
+
+    folder = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"landed-{uuid.uuid4().hex}")
+    os.makedirs(folder)
+    # Made-up lookups: the second line carries a non-numeric id.
+    with open(os.path.join(folder, "part-0.json"), "w") as out:
+        out.write('{"id": 7, "screen_name": "seven", "observed_dt": "2014-01-01T10:00:00+01:00", '
+                  '"name": "S", "description": "", "protected": false}\n')
+        out.write('{"id": "x7", "screen_name": "bad", "observed_dt": "2014-01-01T09:00:00Z", '
+                  '"name": "B", "description": "", "protected": false}\n')
+    rows, corrupt = read_landed_json(spark, folder, "profiles")
+    assert [(r.id, r.screen_name) for r in rows.collect()] == [(7, "seven")]
+    assert [r.line for r in corrupt.collect()][0].startswith('{"id": "x7"')
+    assert [(r.id, r.observed_dt) for r in read_profiles(rows).collect()] == [(7, utc(d(1)))]
