@@ -57,34 +57,6 @@ def diff_lists(pairs: DataFrame) -> DataFrame:
     ).select(*CHANGE_COLUMNS)
 
 
-def pair_lists(clean: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Attach both snapshots' lists to pairs (account_id, prev_dt, added_dt).
-
-    Two equi-joins on the unique snapshot key; no account ever lands in one
-    task as a whole.
-    """
-    cur = clean.select(*KEY, "followers", "friends")
-    prev = clean.select(
-        "account_id",
-        F.col("added_dt").alias("prev_dt"),
-        F.col("followers").alias("prev_followers"),
-        F.col("friends").alias("prev_friends"),
-    )
-    return (
-        pairs.join(cur, KEY, "inner")
-        .join(prev, ["account_id", "prev_dt"], "inner")
-        .select(
-            "account_id",
-            F.col("prev_dt").alias("event_start_dt"),
-            F.col("added_dt").alias("event_end_dt"),
-            "followers",
-            "friends",
-            "prev_followers",
-            "prev_friends",
-        )
-    )
-
-
 def diff_consecutive(placed: DataFrame) -> DataFrame:
     """Change rows of consecutive snapshots.
 
@@ -126,6 +98,43 @@ def diff_consecutive(placed: DataFrame) -> DataFrame:
     return diff_lists(pairs)
 
 
+def diff_windows(clean: DataFrame, windows: DataFrame) -> DataFrame:
+    """Change rows of chosen windows (account_id, prev_dt, added_dt) of clean snapshots.
+
+    Each window names its two snapshots; both are fetched with a single
+    join of the snapshots to a table of (snapshot, window end, side), so the
+    lists are read once, and one shuffle on (account, window end) pairs them.
+    """
+    sides = windows.select(
+        "account_id",
+        F.col("added_dt").alias("end"),
+        F.explode(
+            F.array(
+                F.struct(F.col("added_dt").alias("at"), F.lit(True).alias("later")),
+                F.struct(F.col("prev_dt").alias("at"), F.lit(False).alias("later")),
+            )
+        ).alias("side"),
+    ).select("account_id", F.col("side.at").alias("added_dt"), "end", F.col("side.later").alias("later"))
+    fetched = clean.select(*KEY, "followers", "friends").join(sides, KEY, "inner")
+
+    def pick(column: str, later: bool) -> Column:
+        side = F.col("later") if later else ~F.col("later")
+        return F.first(F.when(side, F.col(column)), ignorenulls=True)
+
+    pairs = (
+        fetched.groupBy("account_id", F.col("end").alias("event_end_dt"))
+        .agg(
+            pick("added_dt", False).alias("event_start_dt"),
+            pick("followers", True).alias("followers"),
+            pick("friends", True).alias("friends"),
+            pick("followers", False).alias("prev_followers"),
+            pick("friends", False).alias("prev_friends"),
+        )
+        .where(F.col("event_start_dt").isNotNull() & F.col("followers").isNotNull())
+    )
+    return diff_lists(pairs)
+
+
 def changes_of_clean(clean: DataFrame) -> DataFrame:
     """The change log of already-clean snapshots: every consecutive pair of each account."""
     seq = snapshot_sequence(clean.select(*KEY))
@@ -158,7 +167,7 @@ def diff_snapshots(clean: DataFrame, pairs: DataFrame) -> DataFrame:
     Pairs whose instants are not both clean snapshots of the account give
     nothing. Swapping the two instants swaps the verbs.
     """
-    return diff_lists(pair_lists(clean, pairs))
+    return diff_windows(clean, pairs)
 
 
 def first_last_pairs(clean: DataFrame) -> DataFrame:
