@@ -2,8 +2,8 @@
 
 Ranked reports ("top k, ties included") never sort the whole input in one
 task: they build a histogram of the ranking value (one row per distinct
-value), rank that, keep the values whose rank is within k (at most k rows,
-so the broadcast back is bounded by k), and filter the input with it.
+value), take its k greatest values with a distributed top-k, rank those (at
+most k rows, so the broadcast back is bounded by k), and filter the input.
 """
 
 from __future__ import annotations
@@ -17,10 +17,18 @@ from followscope.operators.snapshots import KEY, snapshot_sequence, snapshot_siz
 
 
 def top_ranked(df: DataFrame, value: str, k: int) -> DataFrame:
-    """Rows of `df` whose rank by descending `value` is at most k; rank = 1 + rows with a greater value."""
+    """Rows of `df` whose rank by descending `value` is at most k; rank = 1 + rows with a greater value.
+
+    A row ranked within k has one of the k greatest distinct values, and so
+    do all rows above it. So the histogram of values is cut to its k
+    greatest entries (a distributed top-k), ranks are computed over those at
+    most k rows, and the result - bounded by k - is broadcast to filter the
+    input.
+    """
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+    top = hist.where(F.col(value).isNotNull()).orderBy(F.col(value).desc()).limit(k)
     desc = Window.orderBy(F.col(value).desc())
-    ranked = hist.select(
+    ranked = top.select(
         value,
         (
             F.lit(1)
