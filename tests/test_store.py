@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import uuid
 from collections import defaultdict
@@ -34,10 +35,7 @@ def apply_in_order(spark, rows, order):
     return store
 
 
-@pytest.mark.parametrize(
-    "order",
-    [(d(1), d(2), d(4), d(3)), (d(4), d(3), d(2), d(1)), (d(3), d(1), d(4), d(2))],
-)
+@pytest.mark.parametrize("order", list(itertools.permutations([d(1), d(2), d(3), d(4)])))
 def test_any_arrival_order_gives_the_batch_log(spark, order):
     store = apply_in_order(spark, F1, order)
     assert events_of(store.changes()) == expected(F1_EVENTS)
