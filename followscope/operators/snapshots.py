@@ -218,8 +218,16 @@ def latest_snapshot(clean: DataFrame) -> DataFrame:
 
 
 def snapshot_at(clean: DataFrame, at: Column | None, inclusive: bool = True) -> DataFrame:
-    """Each account's latest clean snapshot at or before `at` (strictly before if not inclusive)."""
-    chosen = latest_keys(clean, at, inclusive)
+    """Each account's latest clean snapshot at or before `at` (strictly before if not inclusive).
+
+    The cut-off is applied to the snapshots before anything else, so it
+    reaches every scan of the log as a pushed-down Parquet filter.
+    """
+    if at is not None:
+        clean = clean.where(
+            F.col("added_dt") <= at if inclusive else F.col("added_dt") < at
+        )
+    chosen = latest_keys(clean)
     return with_id_sets(
         clean.join(chosen, KEY, "inner").select(
             "account_id", "added_dt", "followers", "friends"

@@ -69,3 +69,17 @@ def test_key_only_jobs_do_not_read_the_lists(spark):
     df = jobs.attach_window_bounds(spark, data_dir("sf0.001"))
     plan = plan_text(df)
     assert "ReadSchema: struct<load_id:bigint,account_id:bigint,added_dt:timestamp>" in plan
+
+
+@pytest.mark.parametrize(
+    "name, pushed",
+    [
+        ("snapshot_as_of", "LessThanOrEqual(added_dt"),
+        ("last_snapshot_time", "LessThan(added_dt"),
+        ("select_snapshots", "LessThan(added_dt"),
+    ],
+)
+def test_cut_offs_reach_every_scan_of_the_log(spark, name, pushed):
+    plan = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "added_dt" in line]
+    assert scans and all(pushed in line for line in scans)
