@@ -667,10 +667,16 @@ def stream_landed_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unfollow_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Chance that each current follower leaves before the account's next snapshot."""
+    """Chance that each current follower leaves before the account's next snapshot.
+
+    The membership runs the model learns from are written once and read by
+    its three aggregates.
+    """
     from followscope.operators.forecast import unfollow_forecast as forecast
 
-    return forecast(follow_spans(spark, root))
+    run = _run_folder(spark, "forecast")
+    spans = _publish(spark, follow_spans(spark, root), f"{run}/spans")
+    return forecast(spans)
 
 
 # --- building blocks of the change log, each as its own job -----------------------
