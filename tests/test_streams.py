@@ -101,3 +101,26 @@ def test_landed_page_stream_equals_ingest_and_ingest_equals_recomputation(spark)
     recomputed = changes_of_clean(clean.unionByName(new))
     assert same_rows(ingested, rows_of(recomputed)) is None
     assert len(ingested) > len(rows_of(derive_events(read_table(spark, folder, "snapshots"))))
+
+
+def test_counts_state_ignores_invalid_and_conflicting_records(spark):
+    from tests.fixtures import d, snapshot_frame
+
+    base = scratch(spark)
+    landing = os.path.join(base, "landing")
+    # Made-up records of one account: the newest poll first lands with a null
+    # element, then valid, then once more with other lists (a conflict).
+    rows = [
+        (1, 50, [1, 2], [9], d(1)),
+        (2, 50, [1, None], [9], d(2)),
+        (3, 50, [1, 2, 3], [9], d(2)),
+        (4, 50, [7], [8], d(2)),
+        (5, 50, [1], [9], d(1, 6)),
+    ]
+    for i, row in enumerate(rows):
+        snapshot_frame(spark, [row]).coalesce(1).write.parquet(os.path.join(base, "staged", f"part-{i}"))
+    move_in([os.path.join(base, "staged", f"part-{i}") for i in range(len(rows))], landing)
+    target = os.path.join(base, "counts")
+    stream_follower_counts(spark, landing, target, os.path.join(base, "checkpoint"), 1).awaitTermination()
+    got = [(r.account_id, r.follower_count, r.friend_count) for r in spark.read.parquet(target).collect()]
+    assert got == [(50, 3, 1)]
