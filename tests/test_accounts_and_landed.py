@@ -182,3 +182,18 @@ def test_landed_json_lines_keep_corrupt_lines_apart(spark):
     assert [(r.id, r.screen_name) for r in rows.collect()] == [(7, "seven")]
     assert [r.line for r in corrupt.collect()][0].startswith('{"id": "x7"')
     assert [(r.id, r.observed_dt) for r in read_profiles(rows).collect()] == [(7, utc(d(1)))]
+
+
+def test_disagreeing_last_pages_and_pages_beyond_the_last_conflict(spark):
+    t = "2014-01-01T09:00:00Z"
+    # Made-up pages: two pages both claim to be last; a page follows the last.
+    followers = pages(
+        spark,
+        [
+            ("twolast", t, 0, True, [1]), ("twolast", t, 1, True, [2]),
+            ("beyond", t, 0, True, [1]), ("beyond", t, 1, False, [2]),
+            ("twice", t, 0, True, [1]), ("twice", "2014-01-01T10:00:00+01:00", 0, True, [1]),
+        ],
+    )
+    got = {r.screen_name: r.status for r in read_id_lists(followers, pages(spark, [])).collect()}
+    assert got == {"twolast": "conflicting_page", "beyond": "conflicting_page", "twice": "complete"}
