@@ -121,3 +121,16 @@ def test_first_snapshot_plus_changes_rebuilds_the_last(spark, polls):
     last = clean.where(F.col("load_id") == len(rows))
     result = replay_consistency(first, last, derive_events(log)).collect()
     assert [(r.account_id, r.mismatches) for r in result] == [(77, 0)]
+
+
+def test_surrogate_ids_depend_on_the_key_only(spark):
+    from followscope.operators.snapshots import assign_ids
+
+    # F3 repeats two of F1's keys with other lists, so there are six keys.
+    log = snapshot_frame(spark, F1 + F3)
+    # The same records under other load ids (another arrival order).
+    reordered = log.withColumn("load_id", F.lit(100) - F.col("load_id"))
+    a = {(r.account_id, r.added_dt): r.snapshot_id for r in assign_ids(clean_snapshots(log)).collect()}
+    b = {(r.account_id, r.added_dt): r.snapshot_id for r in assign_ids(clean_snapshots(reordered)).collect()}
+    assert a == b
+    assert len(set(a.values())) == len(a) == 6
