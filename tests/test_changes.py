@@ -14,7 +14,7 @@ from followscope.operators.changes import (
 )
 from followscope.operators.snapshots import clean_snapshots, quarantine_snapshots
 from followscope.plans.late import replay_consistency
-from tests.fixtures import F1, F1_EVENTS, F3, d, events_of, expected, snapshot_frame
+from tests.fixtures import F1, F1_EVENTS, F3, d, events_of, expected, snapshot_frame, utc
 
 
 def test_sample_log_gives_its_eight_events(spark):
@@ -134,3 +134,30 @@ def test_surrogate_ids_depend_on_the_key_only(spark):
     b = {(r.account_id, r.added_dt): r.snapshot_id for r in assign_ids(clean_snapshots(reordered)).collect()}
     assert a == b
     assert len(set(a.values())) == len(a) == 6
+
+
+def test_bucketed_ordering_matches_a_plain_sort(spark):
+    import random
+
+    from followscope.operators.snapshots import snapshot_sequence
+
+    # Made-up polling instants: one busy account polled every few minutes,
+    # with quiet hours and days, and a quiet account polled twice.
+    rng = random.Random(7)
+    times = sorted({d(1, rng.uniform(0, 72)) for _ in range(300)})
+    keys = [(1, t) for t in times] + [(2, d(1)), (2, d(5))]
+    df = spark.createDataFrame(keys, "account_id bigint, added_dt timestamp")
+    got = {
+        (r.account_id, r.added_dt): (r.prev_dt, r.next_dt, r.seq)
+        for r in snapshot_sequence(df).collect()
+    }
+    want = {}
+    for account in (1, 2):
+        mine = sorted(utc(t) for a, t in keys if a == account)
+        for i, t in enumerate(mine):
+            want[(account, t)] = (
+                mine[i - 1] if i > 0 else None,
+                mine[i + 1] if i + 1 < len(mine) else None,
+                i + 1,
+            )
+    assert got == want
