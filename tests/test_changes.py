@@ -161,3 +161,25 @@ def test_bucketed_ordering_matches_a_plain_sort(spark):
                 i + 1,
             )
     assert got == want
+
+
+def test_as_of_lookup_matches_brute_force(spark):
+    import random
+
+    from followscope.operators.lookups import asof_before
+
+    # Made-up snapshot instants and probes, some probes exactly on a snapshot
+    # instant (which must not match itself), some before any snapshot.
+    rng = random.Random(11)
+    snaps = sorted({(a, d(1, rng.uniform(0, 96))) for a in (1, 2) for _ in range(60)})
+    probes = [(a, t) for a, t in rng.sample(snaps, 15)] + [
+        (a, d(1, rng.uniform(-5, 100))) for a in (1, 2, 3) for _ in range(15)
+    ]
+    keys = spark.createDataFrame(snaps, "account_id bigint, added_dt timestamp")
+    p = spark.createDataFrame(probes, "account_id bigint, probe_dt timestamp")
+    got = {(r.account_id, r.probe_dt): r.match_dt for r in asof_before(p, keys).collect()}
+    want = {}
+    for a, t in probes:
+        earlier = [utc(s) for b, s in snaps if b == a and s < t]
+        want[(a, utc(t))] = max(earlier) if earlier else None
+    assert got == want
