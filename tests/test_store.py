@@ -17,7 +17,7 @@ from followscope.plans.store import ChangeLogStore
 from followscope.sources.tables import read_table
 from tests.compare import rows_of, same_rows
 from tests.conftest import data_dir
-from tests.fixtures import F1, F1_EVENTS, F3, d, events_of, expected, snapshot_frame
+from tests.fixtures import F1, F1_EVENTS, F3, d, events_of, expected, snapshot_frame, utc
 
 
 def fresh_store(spark) -> ChangeLogStore:
@@ -147,3 +147,21 @@ def test_a_batch_interrupted_after_storing_snapshots_recovers_on_retry(spark):
     assert events_of(store.changes()) != expected(F1_EVENTS)
     store.apply(batch)
     assert events_of(store.changes()) == expected(F1_EVENTS)
+
+
+def test_late_snapshot_neighbours_across_days_match_brute_force(spark):
+    import random
+
+    from followscope.plans.late import repair_late_snapshots
+
+    # Made-up arrivals: polls over five days for two accounts, delivered in
+    # a shuffled order so that many are late, some by days.
+    rng = random.Random(5)
+    keys = [(a, d(1, rng.uniform(0, 120))) for a in (1, 2) for _ in range(80)]
+    order = list(range(len(keys)))
+    rng.shuffle(order)
+    rows = [(a, t, order[i] + 1) for i, (a, t) in enumerate(keys)]
+    df = spark.createDataFrame(rows, "account_id bigint, added_dt timestamp, load_id bigint")
+    got = {tuple(r) for r in repair_late_snapshots(df).collect()}
+    want = brute_force_late([(a, utc(t), load) for a, t, load in rows])
+    assert got == want and len(got) > 20
