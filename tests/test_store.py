@@ -165,3 +165,23 @@ def test_late_snapshot_neighbours_across_days_match_brute_force(spark):
     got = {tuple(r) for r in repair_late_snapshots(df).collect()}
     want = brute_force_late([(a, utc(t), load) for a, t, load in rows])
     assert got == want and len(got) > 20
+
+
+def test_straddled_windows_on_made_up_keys_match_brute_force(spark):
+    import random
+
+    from followscope.plans.late import straddled_end_keys
+
+    # Made-up stored and new snapshot instants of three accounts.
+    rng = random.Random(9)
+    stored = sorted({(a, d(1, rng.uniform(0, 100))) for a in (1, 2, 3) for _ in range(40)})
+    new = [(a, d(1, rng.uniform(-10, 110))) for a in (1, 2, 4) for _ in range(10)]
+    schema = "account_id bigint, added_dt timestamp"
+    got = {tuple(r) for r in straddled_end_keys(spark.createDataFrame(stored, schema), spark.createDataFrame(new, schema)).collect()}
+    want = set()
+    for a in (1, 2, 3):
+        mine = sorted(utc(t) for b, t in stored if b == a)
+        for p, n in zip(mine, mine[1:]):
+            if any(p < utc(t) < n for b, t in new if b == a):
+                want.add((a, n))
+    assert got == want and want
