@@ -144,36 +144,48 @@ def undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every vertex, named by its least vertex id, direction ignored.
 
-    Min-label propagation: each step a vertex takes the least label among
-    itself and its neighbours; it stops when no label changes. Steps grow
-    with the graph's diameter, not its size.
+    Alternates two steps until the edges stay as they are: every vertex links
+    its larger neighbours, then its smaller ones, to the least vertex it knows.
+    Long paths halve with each turn, so the number of turns grows with the
+    logarithm of the graph, and in the end each vertex is linked straight to the
+    least of its component. The number of edges never grows.
     """
     _ready(edges)
-    both = undirected(edges).checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("vertex_id")).distinct().withColumn(
-        "component_id", F.col("vertex_id")
+    loops = edges.where("src = dst").select(F.col("src").alias("vertex_id"))
+    links = (
+        edges.where("src <> dst")
+        .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+        .distinct()
+        .checkpoint(eager=True)
     )
-    labels = labels.checkpoint(eager=True)
-    for step in range(1, max_iterations + 1):
-        offered = (
-            both.join(labels.select(F.col("vertex_id").alias("src"), "component_id"), "src")
-            .groupBy(F.col("dst").alias("vertex_id"))
-            .agg(F.min("component_id").alias("offer"))
+    before = None
+    while (now := _fingerprint(links)) != before:
+        before = now
+        both = links.select(F.col("hi").alias("v"), F.col("lo").alias("w")).union(links.select("lo", "hi"))
+        least = both.groupBy("v").agg(F.min("w").alias("m")).select("v", F.least("v", "m").alias("m"))
+        links = both.where("w > v").join(least, "v").select(F.col("w").alias("hi"), F.col("m").alias("lo")).distinct()
+        least = links.groupBy("hi").agg(F.min("lo").alias("m"))
+        links = (
+            links.join(least, "hi")
+            .where("lo <> m")
+            .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+            .union(least)
+            .distinct()
+            .checkpoint(eager=True)
         )
-        updated = labels.join(offered, "vertex_id", "left").select(
-            "vertex_id",
-            F.least("component_id", F.coalesce("offer", "component_id")).alias("component_id"),
-            F.col("component_id").alias("old"),
-        )
-        updated = _cut(updated, step)
-        moved = updated.where(F.col("component_id") != F.col("old")).count()
-        labels = updated.drop("old")
-        if moved == 0:
-            break
-    return labels
+    roots = links.select(F.col("lo").alias("vertex_id")).union(loops).distinct()
+    alone = roots.join(links.select(F.col("hi").alias("vertex_id")), "vertex_id", "left_anti")
+    return links.select(F.col("hi").alias("vertex_id"), F.col("lo").alias("component_id")).union(
+        alone.select("vertex_id", F.col("vertex_id").alias("component_id"))
+    )
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number of links and a sum over their hashes, equal for equal sets of links."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
 
 
 def label_propagation(edges: DataFrame, iterations: int = 10) -> DataFrame:
