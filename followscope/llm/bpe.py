@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from followscope.llm.columns import result_schema
-from followscope.llm.textbatch import WordResults, byte_values, hash_words, ragged, slices, split_words
-from followscope.llm.vocabulary import WORD_BYTES, Vocabulary, vocabulary
+from followscope.llm.textbatch import WordResults, ragged, slices
+from followscope.llm.vocabulary import Vocabulary, vocabulary
 
 NEVER = np.int64(1 << 62)
 
@@ -89,23 +89,26 @@ class WordEncoder:
 
     def encode(self, words: list[bytes]) -> list[list[int]]:
         """Token ids of each word."""
-        ids, suffix = self.vocabulary.ids, self.vocabulary.suffix
-        symbols: list[int] = []
-        lengths: list[int] = []
+        pieces: list[str] = []
         owners: list[int] = []
+        special: dict[int, int] = {}
         for owner, word in enumerate(words):
             for piece in self.vocabulary.pieces(word):
+                if isinstance(piece, int):
+                    special[len(pieces)] = piece
+                    piece = "?"
                 owners.append(owner)
-                if isinstance(piece, int):  # no merge has a special token
-                    symbols.append(piece)
-                    lengths.append(1)
-                else:
-                    symbols += map(ids.__getitem__, piece[:-1])
-                    symbols.append(ids[piece[-1] + suffix])
-                    lengths.append(len(piece))
-        if not symbols:
+                pieces.append(piece)
+        if not pieces:
             return [[] for _ in words]
-        made, sizes = self.merger.merge(np.array(symbols, dtype=np.int64), np.array(lengths, dtype=np.int64))
+        lengths = np.array([*map(len, pieces)], dtype=np.int64)
+        codes = np.frombuffer("".join(pieces).encode("utf-32-le"), dtype=np.uint32)
+        inner, last = self.vocabulary.characters
+        symbols, ends = inner[codes], np.cumsum(lengths) - 1
+        symbols[ends] = last[codes[ends]]
+        for place, token in special.items():  # one symbol each, and no merge has it
+            symbols[ends[place]] = token
+        made, sizes = self.merger.merge(symbols, lengths)
         by_word = np.bincount(owners, weights=sizes, minlength=len(words)).astype(np.int64)
         ends, flat = np.cumsum(by_word).tolist(), made.tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends, strict=False)]
@@ -126,7 +129,7 @@ def _results(path: str) -> WordResults:
     """For each word the decimal ids joined by blanks, the decoded text and the ids."""
     own = vocabulary(path)
     encoder = WordEncoder(own)
-    return WordResults(lambda words: [(" ".join(map(str, x)), decode(x, own), x) for x in encoder.encode(words)])
+    return WordResults(lambda words: [(" ".join(map(str, x)), decode(x, own), x) for x in encoder.encode(words)], room=300_000)
 
 
 def encode_and_decode(
@@ -146,11 +149,10 @@ def encode_and_decode(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results, values = _results(tokenizer), byte_values(False)
+        results = _results(tokenizer)
         for batch in batches:
             for rows in slices(batch.column(1)):
-                words = split_words(rows, WORD_BYTES)
-                found, index = results.of(rows, words, hash_words(rows, words, values))
+                words, found, index = vocabulary(tokenizer).word_results(rows, results)
                 sizes = np.array([len(x[2]) for x in found], dtype=np.int64)
                 bounds = words.rows
                 if len(sizes) and not sizes.all():  # words of nothing but other white space

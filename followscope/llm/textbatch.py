@@ -8,7 +8,7 @@ texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -138,33 +138,36 @@ def hash_words(texts: Texts, words: Words, values: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
-#: Distinct words whose results a Python worker keeps between batches.
-KEPT_WORDS = 400_000
-
-
 class WordResults:
     """What a slow function gives for each distinct word, worked out once.
 
-    `work` maps a list of words (as bytes) to a list of results. Words repeat
-    so much that most come from the kept ones; when those exceed KEPT_WORDS they
-    are dropped and gathered anew, which bounds the memory.
+    `work` maps a list of words (as bytes) to a list of results. Most words come
+    again soon, so a Python worker keeps results in two generations of at most
+    `room` words: when the younger one is full it takes the place of the older,
+    which bounds the memory and keeps what is in use.
     """
 
-    def __init__(self, work):
+    def __init__(self, work: Callable[[list[bytes]], list], room: int):
         self.work = work
-        self.kept: dict[bytes, object] = {}
+        self.room = room
+        self.young: dict[bytes, object] = {}
+        self.old: dict[bytes, object] = {}
 
-    def of(self, texts: Texts, words: Words, hashes: np.ndarray) -> tuple[list, np.ndarray]:
+    def of(self, texts: Texts, words: Words, hashes: np.ndarray, fold_case: bool = False) -> tuple[list, np.ndarray]:
         """Results of the distinct words, and for each word the index of its own."""
         _, first, index = np.unique(hashes, return_index=True, return_inverse=True)
         data = texts.data.tobytes()
+        if fold_case:
+            data = data.lower()
         distinct = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
-        if len(self.kept) + len(distinct) > KEPT_WORDS:
-            self.kept = {}
-        new = [w for w in distinct if w not in self.kept]
+        if len(self.young) > self.room:
+            self.young, self.old = {}, self.young
+        missing = [w for w in distinct if w not in self.young]
+        new = [w for w in missing if w not in self.old]
+        self.young.update((w, self.old[w]) for w in missing if w in self.old)
         if new:
-            self.kept.update(zip(new, self.work(new), strict=True))
-        return [*map(self.kept.__getitem__, distinct)], index
+            self.young.update(zip(new, self.work(new), strict=True))
+        return [*map(self.young.__getitem__, distinct)], index
 
 
 def sums_by_row(values: np.ndarray, words: Words) -> np.ndarray:

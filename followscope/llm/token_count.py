@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from followscope.llm.columns import result_schema
-from followscope.llm.textbatch import WordResults, byte_values, hash_words, slices, split_words, sums_by_row
-from followscope.llm.vocabulary import WORD_BYTES, Vocabulary, vocabulary
+from followscope.llm.textbatch import WordResults, slices, sums_by_row
+from followscope.llm.vocabulary import Vocabulary, vocabulary
 
 
 def merged_count(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -56,7 +56,7 @@ def count_word(word: bytes, vocabulary: Vocabulary) -> int:
 @functools.cache
 def _results(path: str) -> WordResults:
     own = vocabulary(path)
-    return WordResults(lambda words: [count_word(w, own) for w in words])
+    return WordResults(lambda words: [count_word(w, own) for w in words], room=1_000_000)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -69,11 +69,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results, values = _results(tokenizer), byte_values(False)
+        results = _results(tokenizer)
         for batch in batches:
             for texts in slices(batch.column(1)):
-                words = split_words(texts, WORD_BYTES)
-                counts, index = results.of(texts, words, hash_words(texts, words, values))
+                words, counts, index = vocabulary(tokenizer).word_results(texts, results)
                 tokens = np.array(counts, dtype=np.int64)[index]
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -12,6 +12,7 @@ order of the document ids.
 from __future__ import annotations
 
 import functools
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -22,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from followscope.llm.textbatch import WordResults, byte_values, hash_words, ragged, slices, split_words
-from followscope.llm.vocabulary import WORD_BYTES, vocabulary
+from followscope.llm.textbatch import WordResults, ragged, slices
+from followscope.llm.vocabulary import vocabulary
 
 BLOCK_IDS = 1 << 16
 #: A chunk is closed at the end of the document that takes it to this many ids.
@@ -60,17 +61,16 @@ def _results(path: str) -> WordResults:
         found: list[int] = []
         for piece in own.pieces(word):
             found += [piece] if isinstance(piece, int) else [t.id for t in tokenize(piece)]
-        return np.array(found, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(found)}I", *found)
 
-    return WordResults(lambda words: [*map(ids, words)])
+    return WordResults(lambda words: [*map(ids, words)], room=700_000)
 
 
 def _encoded(column: pa.Array, tokenizer: str, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of rows: the first row, all ids with `end_id` after each text, and ids per row."""
-    results, values = _results(tokenizer), byte_values(False)
+    results = _results(tokenizer)
     for texts in slices(column):
-        words = split_words(texts, WORD_BYTES)
-        found, index = results.of(texts, words, hash_words(texts, words, values))
+        words, found, index = vocabulary(tokenizer).word_results(texts, results)
         pool = np.frombuffer(b"".join(found), dtype="<u4")
         lengths = np.array([len(x) // 4 for x in found], dtype=np.int64)
         starts = (np.cumsum(lengths) - lengths)[index]

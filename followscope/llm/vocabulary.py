@@ -9,12 +9,34 @@ import re
 
 import numpy as np
 
-from followscope.llm.textbatch import byte_classes
+from followscope.llm.textbatch import Texts, WordResults, Words, byte_classes, byte_values, hash_words, split_words
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 #: No token reaches over ASCII white space, so the words between can be tokenized alone.
 WORD_BYTES = byte_classes(b" \t\n\v\f\r")
+#: Punctuation that never joins the letter before it in one token.
+CLOSING = np.zeros(256, dtype=bool)
+CLOSING[list(b'.,;:!?)"&%#$*')] = True
+
+
+
+def _byte_characters() -> str:
+    """The character that stands for each byte in byte-level pieces.
+
+    Printable bytes of Latin-1 stand for themselves, the others for U+0100 and up, in order.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return "".join(chr(b if b in printable else next(others)) for b in range(256))
+
+
+BYTE_CHARACTERS = _byte_characters()
+
+
+def _lowered(letters: str) -> str:
+    """The byte-level piece of a word in lower case."""
+    return letters.lower().encode().decode("latin-1").translate(BYTE_CHARACTERS)
 
 
 class Vocabulary:
@@ -44,14 +66,47 @@ class Vocabulary:
         normalize = self.library.normalizer.normalize_str if self.library.normalizer else str
         split = self.library.pre_tokenizer.pre_tokenize_str
         self._pieces = lambda text: [piece for piece, _ in split(normalize(text))]
-        #: Whether words of ASCII letters are one lower-case piece each.
-        self._plain = self._pieces("AbCXyz") == ["abcxyz"]
+        #: Whether words of letters are one lower-case piece each.
+        self._plain = self._pieces("AbCXyz\u00c9\u00df") == [_lowered("AbCXyz\u00c9\u00df")]
+        closing = bytes(np.flatnonzero(CLOSING).tolist()).decode()
+        #: Whether closing punctuation starts a piece, so that words can be cut before it.
+        self._cuts = (
+            all(self._pieces("ab" + c) == [*self._pieces("ab"), *self._pieces(c)] for c in closing)
+            and not any(c in special for special in self.specials for c in closing)
+        )
+        self._special_bytes = {special.encode()[0] for special in self.specials}
+
+    def word_results(self, texts: Texts, results: WordResults) -> tuple[Words, list, np.ndarray]:
+        """Words that can be tokenized alone, results of the distinct ones, and for each word the index of its own.
+
+        Where the vocabulary allows it, words are also cut between a letter and
+        closing punctuation, and those that differ only in the case of A-Z count
+        as one, which leaves far fewer to work on.
+        """
+        words = split_words(texts, WORD_BYTES)
+        data = texts.data
+        if self._cuts and len(data) > 2:
+            closing = np.flatnonzero(CLOSING[data[2:]]) + 2
+            last, lead = data[closing - 1], data[closing - 2]
+            ascii_letter = ((last | 32) >= 97) & ((last | 32) <= 122)
+            # Two-byte letters from U+00C0 to U+00FF, all but the signs for times and divided by.
+            latin_letter = (lead == 0xC3) & (last >= 0x80) & (last <= 0xBF) & (last != 0x97) & (last != 0xB7)
+            cuts = closing[ascii_letter | latin_letter]
+            cuts = cuts[~np.isin(cuts, texts.offsets, assume_unique=False)]
+            starts = np.sort(np.concatenate([words.starts, cuts]))
+            ends = np.sort(np.concatenate([words.ends, cuts]))
+            words = Words(starts, ends, np.searchsorted(starts, texts.offsets))
+        fold = self._plain and not any((data == b).any() for b in self._special_bytes)
+        found, index = results.of(texts, words, hash_words(texts, words, byte_values(fold)), fold)
+        return words, found, index
 
     def pieces(self, word: bytes) -> list[str | int]:
         """Byte-level pieces of a word to be merged on their own, and ids of special tokens."""
         if self._plain and word.isalpha() and word.isascii():
             return [word.lower().decode()]
         text = word.decode("utf-8", "replace")
+        if self._plain and text.isalpha() and max(text) < "\u0100":  # no letter to compose with another
+            return [_lowered(text)]
         if self._special is None or not self._special.search(text):
             return self._pieces(text)
         out: list[str | int] = []
@@ -70,6 +125,14 @@ class Vocabulary:
     def ranks(self) -> dict[tuple[str, str], int]:
         return {pair: rank for rank, pair in enumerate(self.merges)}
 
+    @functools.cached_property
+    def characters(self) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of single characters by code point: within a piece, and at its end."""
+        inner, last = np.zeros(0x200, dtype=np.int64), np.zeros(0x200, dtype=np.int64)
+        for c in BYTE_CHARACTERS:
+            inner[ord(c)], last[ord(c)] = self.ids[c], self.ids[c + self.suffix]
+        return inner, last
+
     @functools.cached_property
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sorted keys of all mergeable pairs of ids, their ranks and the ids they make."""
