@@ -155,15 +155,14 @@ def train_language_model(
     there are none left. The number of labels is taken to be small.
     """
     usable = labelled.filter(F.col(text_column).isNotNull() & F.col(label_column).isNotNull())
-    by_hash = Window.partitionBy("label").orderBy("at", "id")
-    chosen = (
-        usable.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"), F.xxhash64(id_column).alias("at"))
-        .withColumn("place", F.row_number().over(by_hash))
-        .filter(F.col("place") <= texts_per_label)
-        .select("id")
-        .toArrow()["id"]
-        .to_pylist()
-    )
+    ranked = usable.select(
+        F.col(id_column).alias("id"), F.col(label_column).alias("label"), F.xxhash64(id_column).alias("at")
+    ).withColumn("part", F.pmod("at", F.lit(64)))
+    # First within parts of a label, then among their winners, so no task ranks a whole label.
+    for group in (("label", "part"), ("label",)):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("at", "id"))
+        ranked = ranked.withColumn("place", place).filter(F.col("place") <= texts_per_label)
+    chosen = ranked.select("id").toArrow()["id"].to_pylist()
     sample = usable.filter(F.col(id_column).isin(chosen)).select(id_column, text_column, label_column).toArrow()
     sample = sample.sort_by(id_column).combine_chunks()
     if not len(sample):
