@@ -26,7 +26,7 @@ def html_lines(html: Column) -> Column:
     text = F.regexp_replace(text, r"</?[A-Za-z][^>]*>", "")
     for name, character in ENTITIES.items():
         text = F.replace(text, F.lit(name), F.lit(character))
-    return F.filter(F.transform(F.split(text, r"\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, r"\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def drop_site_boilerplate(
