@@ -168,8 +168,14 @@ def canonical(entity: Column) -> Column:
 
 
 def entities(text: Column) -> Column:
-    """All matches in a text, in order."""
-    return F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+    """All matches in a text, in order; none for null.
+
+    Most texts have neither a digit, an @ nor an honorific, which is quick to see.
+    """
+    candidate = text.rlike("[0-9@]")
+    for title in {t for titles in HONORIFICS.values() for t in titles}:
+        candidate |= text.contains(title)
+    return F.when(candidate, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
 def replace_personal_data(
@@ -179,11 +185,12 @@ def replace_personal_data(
 
     `folder` is a shared location for the table of distinct entities. Should two
     of them get the same stand-in, the whole corpus takes the next derived key.
-    Null texts stay null with no entities; other columns pass through.
+    Null texts stay null with no entities; other columns pass through, but for one
+    called n_entities, which is replaced.
     """
     path = f"{folder}/entities-{uuid.uuid4().hex}"
     text = F.col(text_column)
-    found = docs.filter(text.rlike(ANY)).select(F.explode(entities(text)).alias("entity"))
+    found = docs.select(F.explode(entities(text)).alias("entity"))
     found.select(canonical(F.col("entity")).alias("entity")).distinct().write.parquet(path)
     version = 0
     while True:
@@ -192,15 +199,15 @@ def replace_personal_data(
         if drawn.groupBy("stand_in").count().filter("count > 1").isEmpty():
             break
         version += 1
-    between = F.split(text, ANY, -1)
-    stand_ins = F.transform(entities(text), lambda e: surrogate(e, derived))
-    rewritten = F.array_join(
-        F.flatten(F.transform(F.arrays_zip(between.alias("b"), stand_ins.alias("s")), lambda x: F.array(x["b"], x["s"]))), ""
+    # The row is kept as one column, so that no name of ours clashes with one of its own.
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), text.alias("text"), entities(text).alias("found"))
+    parts = F.arrays_zip(
+        F.split("text", ANY, -1).alias("between"), F.transform("found", lambda e: surrogate(e, derived)).alias("stand_in")
     )
-    has = F.coalesce(text.rlike(ANY), F.lit(False))
-    return docs.withColumns(
-        {
-            text_column: F.when(has, rewritten).otherwise(text),
-            "n_entities": F.when(has, F.size(entities(text))).otherwise(F.lit(0)),
-        }
+    rewritten = F.array_join(F.flatten(F.transform(parts, lambda x: F.array(x["between"], x["stand_in"]))), "")
+    new_text = F.when(F.size("found") > 0, rewritten).otherwise(F.col("text"))
+    others = [c for c in docs.columns if c != "n_entities"]
+    return rows.select(
+        *(new_text.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in others),
+        F.size("found").alias("n_entities"),
     )
