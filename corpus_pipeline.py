@@ -36,14 +36,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of all documents with the same text; of rows that repeat an id and its text, one."""
-    groups = exact_dedup.exact_groups(docs)
-    dropped = groups.filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"), "text_sha256")
+    id_key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     digest = F.sha2(fold_ascii(F.coalesce(F.col("text"), F.lit(""))), 256)
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), "doc_id", digest.alias("digest"))
-    copy = F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (F.col("digest") == F.col("text_sha256"))
-    repeats = Window.partitionBy("doc_id", "digest").orderBy("doc_id", "digest")
-    kept = rows.join(dropped, copy, "left_anti").withColumn("repeat", F.row_number().over(repeats))
-    return kept.filter("repeat = 1").select("row.*")
+    dropped = exact_dedup.exact_groups(docs).filter(~F.col("kept")).select(id_key.alias("id_key"), F.col("text_sha256").alias("digest"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), id_key.alias("id_key"), digest.alias("digest"))
+    # The join and the window part the rows by the same columns, so texts move once.
+    copy = F.row_number().over(Window.partitionBy("id_key", "digest").orderBy("id_key", "digest"))
+    kept = rows.join(dropped, ["id_key", "digest"], "left_anti").withColumn("copy", copy)
+    return kept.filter("copy = 1").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -157,7 +157,7 @@ def train_language_model(
     usable = labelled.filter(F.col(text_column).isNotNull() & F.col(label_column).isNotNull())
     ranked = usable.select(
         F.col(id_column).alias("id"), F.col(label_column).alias("label"), F.xxhash64(id_column).alias("at")
-    ).withColumn("part", F.pmod("at", F.lit(64)))
+    ).withColumn("part", F.pmod("at", F.lit(16)))
     # First within parts of a label, then among their winners, so no task ranks a whole label.
     for group in (("label", "part"), ("label",)):
         place = F.row_number().over(Window.partitionBy(*group).orderBy("at", "id"))
