@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -32,6 +33,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark reaches is a single file."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written at its path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def register_views(spark: SparkSession, root: str, names: list[str] | None = None) -> None:
     """Register each table under `root` as a temporary view of the same name, for ad-hoc SQL."""
     for name in names or list(TABLES):

@@ -185,3 +185,30 @@ def test_straddled_windows_on_made_up_keys_match_brute_force(spark):
             if any(p < utc(t) < n for b, t in new if b == a):
                 want.add((a, n))
     assert got == want and want
+
+
+def test_a_second_run_changes_no_table(spark):
+    store = fresh_store(spark)
+    store.initialize(snapshot_frame(spark, F1[:2]))
+    # Made-up batch: a replay, a conflict, an invalid record and two new polls.
+    first = F1[0]
+    batch = snapshot_frame(
+        spark, [(50, *first[1:]), (51, first[1], [77], [78], first[4]), (52, first[1], [None], [], d(9)), *F1[2:]]
+    )
+    tables = lambda: [rows_of(t) for t in (store.snapshots(), store.changes(), store.quarantine())]
+    store.apply(batch)
+    once = tables()
+    assert len(once[2]) == 3
+    store.apply(batch)
+    assert tables() == once
+
+
+def test_a_landed_snapshot_that_differs_from_the_stored_one_is_a_conflict(spark):
+    store = fresh_store(spark)
+    # Landed polls have no load id; these are made up.
+    store.initialize(snapshot_frame(spark, [(1, 5, [1], [2], d(1))]))
+    store.apply(snapshot_frame(spark, [(None, 5, [1, 3], [2], d(2))]))
+    same = store.apply(snapshot_frame(spark, [(None, 5, [3, 1], [2], d(2))])).collect()
+    other = store.apply(snapshot_frame(spark, [(None, 5, [4], [2], d(2))])).collect()
+    assert [r.status for r in same] == ["accepted"] and [r.status for r in other] == ["conflict"]
+    assert store.quarantine().count() == 1 and store.snapshots().count() == 2

@@ -124,3 +124,22 @@ def test_counts_state_ignores_invalid_and_conflicting_records(spark):
     stream_follower_counts(spark, landing, target, os.path.join(base, "checkpoint"), 1).awaitTermination()
     got = [(r.account_id, r.follower_count, r.friend_count) for r in spark.read.parquet(target).collect()]
     assert got == [(50, 3, 1)]
+
+
+def as_folders(spark, folder: str, base: str, parts: int = 3) -> str:
+    """The tables as folders named like single files, as Spark writes them."""
+    for name in ("snapshots", "profiles", "accounts", "follower_pages", "friend_pages"):
+        read_table(spark, folder, name).repartition(parts).write.parquet(os.path.join(base, f"{name}.parquet"))
+    return base
+
+
+def test_streams_read_tables_of_several_files(spark):
+    folder = as_folders(spark, data_dir("sf0.001"), scratch(spark))
+    for stream, batch in (
+        (jobs.stream_events, jobs.derive_events),
+        (jobs.stream_account_directory, jobs.upsert_accounts),
+        (jobs.stream_landed_pages, jobs.ingest),
+    ):
+        want = rows_of(batch(spark, folder))
+        assert want and same_rows(rows_of(stream(spark, folder)), want) is None, stream.__name__
+    assert jobs.stream_follower_counts(spark, folder).count() == jobs.latest_snapshot(spark, folder).count()
