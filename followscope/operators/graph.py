@@ -131,8 +131,8 @@ def pagerank(
         ).first()
         state = new_state.drop("old")
         if moved < tolerance:
-            break
-    return state.select("vertex_id", "rank")
+            return state.select("vertex_id", "rank")
+    raise RuntimeError(f"ranks still move by {moved:.3g} of themselves after {max_iterations} steps")
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -188,29 +188,38 @@ def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
 
 
-def label_propagation(edges: DataFrame, iterations: int = 10) -> DataFrame:
+def label_propagation(edges: DataFrame, max_steps: int = 200) -> DataFrame:
     """Communities by label propagation on the undirected graph.
 
-    Every vertex starts with its own id and repeatedly adopts the label most
-    common among its neighbours (ties go to the least label), for a fixed
-    number of synchronous steps. Counting is an aggregate on
-    (vertex, label), so high-degree vertices spread across tasks.
+    Every vertex starts with its own id and adopts the label most common among
+    its neighbours, unless its own is as common; other ties go to the least
+    label. Only about half of the vertices, picked anew by hash, change in one
+    step, so that neighbours do not swap labels forever. It ends when no vertex
+    would change, and raises an error if that takes more than `max_steps`.
+    Counting is an aggregate on (vertex, label), so high-degree vertices spread
+    across tasks.
     """
     _ready(edges)
     both = undirected(edges).checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("vertex_id")).distinct().withColumn(
-        "community_id", F.col("vertex_id")
-    )
+    labels = both.select(F.col("src").alias("vertex_id")).distinct().withColumn("community_id", F.col("vertex_id"))
     labels = labels.checkpoint(eager=True)
-    for step in range(1, iterations + 1):
+    for step in range(1, max_steps + 1):
+        own = labels.select(F.col("vertex_id").alias("dst"), F.col("community_id").alias("own"))
         votes = (
             both.join(labels.select(F.col("vertex_id").alias("src"), "community_id"), "src")
-            .groupBy(F.col("dst").alias("vertex_id"), "community_id")
+            .groupBy("dst", "community_id")
             .agg(F.count(F.lit(1)).alias("votes"))
+            .join(own, "dst")
         )
-        best = votes.groupBy("vertex_id").agg(
-            F.max(F.struct("votes", (-F.col("community_id")).alias("neg"))).alias("b")
-        )
-        labels = best.select("vertex_id", (-F.col("b.neg")).alias("community_id"))
-        labels = _cut(labels, step)
-    return labels
+        order = F.struct("votes", (F.col("community_id") == F.col("own")).alias("is_own"), (-F.col("community_id")).alias("neg"))
+        best = votes.groupBy(F.col("dst").alias("vertex_id"), "own").agg((-F.max(order)["neg"]).alias("best"))
+        turn = F.pmod(F.xxhash64("vertex_id", F.lit(step)), F.lit(2)) == 0
+        moved = best.select(
+            "vertex_id",
+            F.when(turn, F.col("best")).otherwise(F.col("own")).alias("community_id"),
+            (F.col("best") != F.col("own")).alias("unsettled"),
+        ).checkpoint(eager=True)
+        labels = moved.drop("unsettled")
+        if moved.where("unsettled").isEmpty():
+            return labels
+    raise RuntimeError(f"communities still change after {max_steps} steps")

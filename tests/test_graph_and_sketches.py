@@ -115,3 +115,27 @@ def test_quantiles_fall_within_the_rank_window(spark):
         lo, hi = r.quantile * n - 0.01 * n, r.quantile * n + 0.01 * n
         ranks = [i + 1 for i, c in enumerate(counts) if c == r.follower_count]
         assert any(np.floor(lo) <= k <= np.ceil(hi) for k in ranks)
+
+
+def test_long_path_is_one_component(spark):
+    path = spark.createDataFrame([(i, i + 1) for i in range(300)], "src bigint, dst bigint")
+    assert {r.component_id for r in connected_components(path).collect()} == {0}
+
+
+def test_communities_of_small_graphs(spark):
+    # Made-up graphs: a star, and two groups of six joined by one edge.
+    star = spark.createDataFrame([(i, 100) for i in range(12)], "src bigint, dst bigint")
+    assert len({r.community_id for r in label_propagation(star).collect()}) == 1
+    group = lambda at: [(a, b) for a in range(at, at + 6) for b in range(a + 1, at + 6)]
+    two = spark.createDataFrame([*group(0), *group(10), (0, 10)], "src bigint, dst bigint")
+    found = {r.vertex_id: r.community_id for r in label_propagation(two).collect()}
+    assert len({found[i] for i in range(6)}) == len({found[i] for i in range(10, 16)}) == 1 and found[0] != found[10]
+
+
+def test_most_accounts_share_a_community_with_a_neighbour(spark, as_of_edges):
+    labels = {r.vertex_id: r.community_id for r in label_propagation(as_of_edges).collect()}
+    beside = set()
+    for r in as_of_edges.collect():
+        if labels[r.src] == labels[r.dst]:
+            beside |= {r.src, r.dst}
+    assert len(beside) > 0.9 * len(labels)
