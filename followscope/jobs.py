@@ -17,7 +17,7 @@ from followscope.operators import lookups
 from followscope.operators import quality
 from followscope.operators import reports as rep
 from followscope.operators import snapshots as snap
-from followscope.params import AS_OF, BEFORE_2024, GAP_HOURS
+from followscope.params import AS_OF, BEFORE_2024, DORMANT_SINCE, GAP_HOURS
 from followscope.sources import landed
 from followscope.sources.tables import read_table
 
@@ -131,6 +131,17 @@ def snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
     return snap.snapshot_at(_clean(spark, root), instant(AS_OF), inclusive=True)
 
 
+def snapshot_diff_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Net change of each account between its snapshots as of two instants."""
+    clean = _clean(spark, root)
+    return chg.diff_snapshots(clean, snap.pairs_as_of(clean, instant(BEFORE_2024), instant(DORMANT_SINCE)))
+
+
+def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts without a clean snapshot since the cut-off, with their last counts."""
+    return snap.dormant_accounts(_clean(spark, root), instant(DORMANT_SINCE))
+
+
 def last_snapshot_time(spark: SparkSession, root: str) -> DataFrame:
     """Time of each account's last clean snapshot strictly before the cut-off."""
     return snap.last_snapshot_time(_clean(spark, root), instant(BEFORE_2024))
@@ -587,7 +598,11 @@ def ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_events(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the snapshot log into a store, one file per micro-batch; return the change table."""
+    """Stream the snapshot log into a store; return the change table.
+
+    The files of a finished table are in no particular order, so what is there
+    is one micro-batch, in which the load id decides.
+    """
     from followscope.plans.store import ChangeLogStore
     from followscope.plans.workspace import new_run_folder
     from followscope.sources.tables import table_path
@@ -595,7 +610,7 @@ def stream_events(spark: SparkSession, root: str) -> DataFrame:
 
     run = new_run_folder(spark, "stream")
     query = stream_snapshot_log(
-        spark, table_path(root, "snapshots"), f"{run}/store", f"{run}/checkpoint", 1
+        spark, table_path(root, "snapshots"), f"{run}/store", f"{run}/checkpoint"
     )
     query.awaitTermination()
     return ChangeLogStore(spark, f"{run}/store").changes()
@@ -608,7 +623,7 @@ def stream_follower_counts(spark: SparkSession, root: str) -> DataFrame:
     from followscope.streaming.snapshots import stream_follower_counts as run_counts
 
     run = new_run_folder(spark, "counts")
-    query = run_counts(spark, table_path(root, "snapshots"), f"{run}/counts", f"{run}/checkpoint", 1)
+    query = run_counts(spark, table_path(root, "snapshots"), f"{run}/counts", f"{run}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{run}/counts")
 
@@ -657,7 +672,6 @@ def stream_landed_pages(spark: SparkSession, root: str) -> DataFrame:
         store,
         f"{run}/pages",
         f"{run}/checkpoint/pages",
-        1,
     )
     pages.awaitTermination()
     incomplete_polls(spark, f"{run}/pages", f"{run}/accounts").write.mode("overwrite").parquet(

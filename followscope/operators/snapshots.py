@@ -235,6 +235,27 @@ def snapshot_at(clean: DataFrame, at: Column | None, inclusive: bool = True) ->
     )
 
 
+def pairs_as_of(clean: DataFrame, one: Column, other: Column) -> DataFrame:
+    """For each account, its snapshots as of two instants as a pair; none if either is missing or both are the same."""
+    before = latest_keys(clean, one).withColumnRenamed("added_dt", "prev_dt")
+    return before.join(latest_keys(clean, other), "account_id").where("prev_dt <> added_dt")
+
+
+def dormant_accounts(clean: DataFrame, since: Column) -> DataFrame:
+    """Accounts whose latest clean snapshot is older than `since`, with that snapshot's counts.
+
+    The latest keys alone decide; only the dormant accounts' lists are read after that.
+    """
+    keys = latest_keys(clean).where(F.col("added_dt") < since)
+    count = lambda ids: F.size(F.array_distinct(ids)).cast("bigint")
+    return clean.join(keys, KEY, "left_semi").select(
+        "account_id",
+        F.col("added_dt").alias("last_dt"),
+        count("followers").alias("follower_count"),
+        count("friends").alias("friend_count"),
+    )
+
+
 def last_snapshot_time(clean: DataFrame, before: Column) -> DataFrame:
     """Time of each account's last clean snapshot strictly before `before`."""
     return latest_keys(clean, before, inclusive=False).withColumnRenamed(

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Cut-off instants used by the packaged lookups.
 BEFORE_2024 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 AS_OF = datetime(2024, 2, 1, tzinfo=timezone.utc)
+# Accounts without a snapshot since then count as dormant.
+DORMANT_SINCE = datetime(2024, 3, 1, tzinfo=timezone.utc)
 # A polling gap longer than this leaves changes only loosely dated.
 GAP_HOURS = 8 * 24
 

@@ -183,3 +183,28 @@ def test_as_of_lookup_matches_brute_force(spark):
         earlier = [utc(s) for b, s in snaps if b == a and s < t]
         want[(a, utc(t))] = max(earlier) if earlier else None
     assert got == want
+
+
+def test_difference_as_of_two_instants_and_dormant_accounts(spark):
+    from followscope.operators import changes as chg
+    from followscope.operators import snapshots as snap
+
+    # Made-up polls of two accounts; follower 2 leaves and comes back in between.
+    clean = snapshot_frame(
+        spark,
+        [
+            (1, 7, [1, 2], [9], d(1)),
+            (2, 7, [1], [9], d(2)),
+            (3, 7, [2, 3, 3], [9], d(4)),
+            (4, 8, [1], [], d(3)),
+        ],
+    )
+    at = lambda day: F.lit(d(day))
+    diff = lambda a, b: {
+        (r.account_id, r.subject_id, r.verb, r.object_id) for r in chg.diff_snapshots(clean, snap.pairs_as_of(clean, at(a), at(b))).collect()
+    }
+    assert diff(1, 5) == {(7, 1, "unfollow", 7), (7, 3, "follow", 7)}
+    assert diff(5, 1) == {(7, 1, "follow", 7), (7, 3, "unfollow", 7)}
+    assert diff(4, 5) == set()
+    found = [(r.account_id, r.follower_count, r.friend_count) for r in snap.dormant_accounts(clean, at(4)).collect()]
+    assert found == [(8, 1, 0)]
