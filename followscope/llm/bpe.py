@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -126,10 +127,10 @@ def decode(ids: list[int], vocabulary: Vocabulary) -> str:
 
 @functools.cache
 def _results(path: str) -> WordResults:
-    """For each word the decimal ids joined by blanks, the decoded text and the ids."""
+    """For each word the decimal ids joined by blanks, the decoded text and the ids as bytes."""
     own = vocabulary(path)
     encoder = WordEncoder(own)
-    return WordResults(lambda words: [(" ".join(map(str, x)), decode(x, own), x) for x in encoder.encode(words)], room=300_000)
+    return WordResults(lambda words: [(" ".join(map(str, x)), decode(x, own), struct.pack(f"<{len(x)}I", *x)) for x in encoder.encode(words)], room=200_000)
 
 
 def encode_and_decode(
@@ -153,7 +154,7 @@ def encode_and_decode(
         for batch in batches:
             for rows in slices(batch.column(1)):
                 words, found, index = vocabulary(tokenizer).word_results(rows, results)
-                sizes = np.array([len(x[2]) for x in found], dtype=np.int64)
+                sizes = np.array([len(x[2]) // 4 for x in found], dtype=np.int64)
                 bounds = words.rows
                 if len(sizes) and not sizes.all():  # words of nothing but other white space
                     kept = sizes[index] > 0
@@ -170,7 +171,7 @@ def encode_and_decode(
                     *(pa.array([hashlib.sha256(x.encode()).hexdigest() for x in part], pa.string()) for part in strings),
                 ]
                 if with_ids:
-                    pool = np.array([i for x in found for i in x[2]], dtype=np.int32)
+                    pool = np.frombuffer(b"".join(x[2] for x in found), dtype="<i4")
                     flat = pool[ragged((np.cumsum(sizes) - sizes)[index], sizes[index])]
                     columns.append(pa.ListArray.from_arrays(pa.array(tokens[bounds], pa.int32()), pa.array(flat)))
                 if with_text:
