@@ -10,6 +10,7 @@ large to expect it, and a check over all entities confirms that none did.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,41 +55,50 @@ def _draw(key: str, *parts: Column) -> Column:
     return F.conv(F.substring(_digest(key, *parts), 1, 15), 16, 10).cast("bigint")
 
 
-def _permuted(left: Column, right: Column, sizes: tuple[int, int], key: str) -> tuple[Column, Column]:
-    """A keyed permutation of all pairs of a number below sizes[0] and one below sizes[1]."""
-    for step in range(4):
-        if step % 2:
-            right = F.pmod(right + _draw(key, F.lit(str(step)), left.cast("string")), F.lit(sizes[1]))
-        else:
-            left = F.pmod(left + _draw(key, F.lit(str(step)), right.cast("string")), F.lit(sizes[0]))
-    return left, right
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _permuted(left: Column, right: Column, sizes: tuple[int, int], key: str, use: Callable[[Column, Column], Column]) -> Column:
+    """`use` of a keyed permutation of all pairs of a number below sizes[0] and one below sizes[1]."""
+
+    def turn(pair: Column, step: Column) -> Column:
+        moved = lambda one, other, size: F.pmod(pair[one] + _draw(key, step, pair[other].cast("string")), F.lit(size))
+        return F.when(
+            step.isin("0", "2"), F.struct(moved("left", "right", sizes[0]).alias("left"), pair["right"].alias("right"))
+        ).otherwise(F.struct(pair["left"].alias("left"), moved("right", "left", sizes[1]).alias("right")))
+
+    start = F.struct(left.cast("bigint").alias("left"), right.cast("bigint").alias("right"))
+    return F.aggregate(F.array(*map(F.lit, "0123")), start, turn, lambda pair: use(pair["left"], pair["right"]))
 
 
 def _tail_permuted(digits: Column, tail: int, key: str) -> Column:
     """`digits` with its last `tail` digits permuted."""
     half = tail // 2
-    left, right = _permuted(
-        F.substr(digits, F.length(digits) - (tail - 1), F.lit(half)).cast("bigint"),
-        F.right(digits, F.lit(tail - half)).cast("bigint"),
+    head = F.substr(digits, F.lit(1), F.length(digits) - tail)
+    padded = lambda number, width: F.lpad(number.cast("string"), width, "0")
+    return _permuted(
+        F.substr(digits, F.length(digits) - (tail - 1), F.lit(half)),
+        F.right(digits, F.lit(tail - half)),
         (10**half, 10 ** (tail - half)),
         key,
+        lambda left, right: F.concat(head, padded(left, half), padded(right, tail - half)),
     )
-    head = F.substr(digits, F.lit(1), F.length(digits) - tail)
-    return F.concat(head, F.lpad(left.cast("string"), half, "0"), F.lpad(right.cast("string"), tail - half, "0"))
 
 
 def _in_layout(layout: Column, digits: Column) -> Column:
     """`layout` with its digits replaced in order, and all else as it was."""
     return F.aggregate(
         F.split(layout, ""),
-        F.struct(F.lit("").alias("out"), F.lit(1).alias("next")),
+        F.struct(F.lit("").alias("out"), digits.alias("rest")),
         lambda done, c: F.when(
             c.rlike("[0-9]"),
             F.struct(
-                F.concat(done["out"], F.substr(digits, done["next"], F.lit(1))).alias("out"),
-                (done["next"] + 1).alias("next"),
+                F.concat(done["out"], F.left(done["rest"], F.lit(1))).alias("out"),
+                F.substr(done["rest"], F.lit(2)).alias("rest"),
             ),
-        ).otherwise(F.struct(F.concat(done["out"], c).alias("out"), done["next"].alias("next"))),
+        ).otherwise(F.struct(F.concat(done["out"], c).alias("out"), done["rest"].alias("rest"))),
         lambda done: done["out"],
     )
 
@@ -102,16 +112,21 @@ def _check_digit(digits: Column) -> Column:
 def _card(digits: Column, key: str) -> Column:
     """A number with a valid check digit gets one with a valid check digit."""
     body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    stand_in = _tail_permuted(body, 11, key)
-    off = F.right(digits, F.lit(1)).cast("int") - _check_digit(body)
-    return F.concat(stand_in, F.pmod(_check_digit(stand_in) + off, F.lit(10)).cast("string"))
+    off = F.right(digits, F.lit(1)).cast("int") - _once(body, _check_digit)
+    return _once(
+        _tail_permuted(body, 11, key),
+        lambda stand_in: F.concat(stand_in, F.pmod(_check_digit(stand_in) + off, F.lit(10)).cast("string")),
+    )
 
 
 def _email(address: Column, key: str) -> Column:
     """Two words of letters with the separator of the original, at a reserved domain."""
-    word = F.translate(_digest(key, F.lower(address)), "0123456789abcdef", "bcdfghklmnprstvz")
+    letters = F.translate(_digest(key, F.lower(address)), "0123456789abcdef", "bcdfghklmnprstvz")
     separator = F.regexp_extract(F.split_part(address, F.lit("@"), F.lit(1)), "[._+-]", 0)
-    return F.concat(F.substring(word, 1, 10), separator, F.substring(word, 11, 10), F.lit("@example.com"))
+    return _once(
+        letters,
+        lambda word: F.concat(F.substring(word, 1, 10), separator, F.substring(word, 11, 10), F.lit("@example.com")),
+    )
 
 
 def _family(bits: Column, consonants: str, vowels: str) -> Column:
@@ -128,14 +143,17 @@ def _name(whole: Column, key: str) -> Column:
     """The title stays; the name that follows is replaced by one of its gender and script."""
     title = F.regexp_extract(whole, rf"^({_TITLES})\.?\x20", 0)
     name = F.substr(whole, F.length(title) + 1)
-    bits = _draw(key, F.lower(name))
-    family = {script: _family(bits, *letters) for script, letters in LETTERS.items()}
-    out = F.lit(None).cast("string")
-    for (script, gender), titles in HONORIFICS.items():
-        given = F.element_at(F.array(*map(F.lit, GIVEN[script, gender])), (bits % 8).cast("int") + 1)
-        full = F.when(name.contains(" "), F.concat(given, F.lit(" "), family[script])).otherwise(family[script])
-        out = F.when(F.regexp_replace(title, r"[.\x20]+$", "").isin(*titles), full).otherwise(out)
-    return F.concat(title, out)
+
+    def stand_in(bits: Column) -> Column:
+        family = {script: _family(bits, *letters) for script, letters in LETTERS.items()}
+        out = F.lit(None).cast("string")
+        for (script, gender), titles in HONORIFICS.items():
+            given = F.element_at(F.array(*map(F.lit, GIVEN[script, gender])), (bits % 8).cast("int") + 1)
+            full = F.when(name.contains(" "), F.concat(given, F.lit(" "), family[script])).otherwise(family[script])
+            out = F.when(F.regexp_replace(title, r"[.\x20]+$", "").isin(*titles), full).otherwise(out)
+        return out
+
+    return F.concat(title, _once(_draw(key, F.lower(name)), stand_in))
 
 
 def kind_of(entity: Column) -> Column:
@@ -150,15 +168,14 @@ def surrogate(entity: Column, key: str) -> Column:
     """The stand-in of one matched entity."""
     digits = F.regexp_replace(entity, "[^0-9]", "")
     octets = F.transform(F.split(entity, r"\."), lambda x: x.cast("bigint"))
-    low, rest = _permuted(octets[1], octets[2] * 256 + octets[3], (256, 65536), key + "ip")
-    kind = kind_of(entity)
-    return (
-        F.when(kind == "email", _email(entity, key))
+    address = lambda low, rest: F.concat_ws(".", octets[0], low, F.floor(rest / 256), rest % 256)
+    return _once(
+        kind_of(entity),
+        lambda kind: F.when(kind == "email", _email(entity, key))
         .when(kind == "name", _name(entity, key))
-        .when(kind == "ip", F.concat_ws(".", octets[0], low, F.floor(rest / 256), rest % 256))
+        .when(kind == "ip", _permuted(octets[1], octets[2] * 256 + octets[3], (256, 65536), key + "ip", address))
         .when(kind == "card", _in_layout(entity, _card(digits, key)))
-        .when(kind == "ssn", _in_layout(entity, _tail_permuted(digits, 8, key)))
-        .otherwise(_in_layout(entity, _tail_permuted(digits, 8, key)))
+        .otherwise(_in_layout(entity, _tail_permuted(digits, 8, key))),
     )
 
 
@@ -193,9 +210,11 @@ def replace_personal_data(
     found = docs.select(F.explode(entities(text)).alias("entity"))
     found.select(canonical(F.col("entity")).alias("entity")).distinct().write.parquet(path)
     version = 0
+    # The table is small for the work that its rows take, so they are dealt out to all tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     while True:
         derived = f"{key}/{version}"
-        drawn = spark.read.parquet(path).select(surrogate(F.col("entity"), derived).alias("stand_in"))
+        drawn = spark.read.parquet(path).repartition(tasks).select(surrogate(F.col("entity"), derived).alias("stand_in"))
         if drawn.groupBy("stand_in").count().filter("count > 1").isEmpty():
             break
         version += 1
