@@ -35,7 +35,7 @@ def _changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
-    return snap.latest_snapshot(_clean(spark, root))
+    return snap.latest_snapshot(_t(spark, root, "snapshots"))
 
 
 def _directory(spark: SparkSession, root: str) -> DataFrame:
@@ -54,6 +54,11 @@ def _publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _status(spark: SparkSession, log: DataFrame, run: str) -> DataFrame:
+    """The status of every log record, written by way of their digests, so the lists are read once."""
+    return _publish(spark, snap.judge(_publish(spark, snap.fingerprints(log), f"{run}/records")), f"{run}/status")
+
+
 # --- change log -----------------------------------------------------------
 
 
@@ -69,7 +74,7 @@ def derive_events(spark: SparkSession, root: str) -> DataFrame:
 
     run = _run_folder(spark, "changes")
     log = _t(spark, root, "snapshots")
-    status = _publish(spark, snap.quarantine_snapshots(log), f"{run}/status")
+    status = _status(spark, log, run)
     winners = status.where(F.col("status") == "accepted").select("account_id", "added_dt", "load_id")
     store = ChangeLogStore(spark, run)
     store.write_changes(chg.derive_events(log, winners))
@@ -98,7 +103,7 @@ def quarantine_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """
     run = _run_folder(spark, "quarantine")
     log = _t(spark, root, "snapshots")
-    status = _publish(spark, snap.quarantine_snapshots(log), f"{run}/status")
+    status = _status(spark, log, run)
     accepted = snap.record_join(log, status.where(F.col("status") == "accepted"), "left_semi")
     accepted.write.mode("overwrite").parquet(f"{run}/snapshots")
     rejected = snap.record_join(log, status.where(F.col("status") != "accepted"), "inner")
@@ -128,7 +133,7 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Each account's lists as they stood at the as-of instant (a snapshot at it counts)."""
-    return snap.snapshot_at(_clean(spark, root), instant(AS_OF), inclusive=True)
+    return snap.snapshot_at(_t(spark, root, "snapshots"), instant(AS_OF), inclusive=True)
 
 
 def snapshot_diff_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -724,29 +729,29 @@ def orient_events(spark: SparkSession, root: str) -> DataFrame:
 
 def new_followers(spark: SparkSession, root: str) -> DataFrame:
     """Followers present in a snapshot but not in the account's previous one."""
-    return chg.single_branch(_clean(spark, root), "follower", "follow")
+    return chg.single_branch(_t(spark, root, "snapshots"), "follower", "follow")
 
 
 def lost_followers(spark: SparkSession, root: str) -> DataFrame:
     """Followers of the previous snapshot missing from the next one."""
-    return chg.single_branch(_clean(spark, root), "follower", "unfollow")
+    return chg.single_branch(_t(spark, root, "snapshots"), "follower", "unfollow")
 
 
 def new_friends(spark: SparkSession, root: str) -> DataFrame:
     """Accounts followed in a snapshot but not in the previous one."""
-    return chg.single_branch(_clean(spark, root), "friend", "follow")
+    return chg.single_branch(_t(spark, root, "snapshots"), "friend", "follow")
 
 
 def abandoned_friends(spark: SparkSession, root: str) -> DataFrame:
     """Accounts followed in the previous snapshot but no longer in the next one."""
-    return chg.single_branch(_clean(spark, root), "friend", "unfollow")
+    return chg.single_branch(_t(spark, root, "snapshots"), "friend", "unfollow")
 
 
 def union_events(spark: SparkSession, root: str) -> DataFrame:
     """Distinct union of the four branches: the observer-free event log, built branch by branch."""
-    clean = _clean(spark, root)
+    log = _t(spark, root, "snapshots")
     branches = [
-        chg.single_branch(clean, rel, verb)
+        chg.single_branch(log, rel, verb)
         for rel in ("follower", "friend")
         for verb in ("follow", "unfollow")
     ]

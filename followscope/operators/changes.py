@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followscope.operators.snapshots import KEY, record_join, snapshot_sequence, winning_keys
+from followscope.operators.snapshots import KEY, is_valid, record_join, snapshot_sequence, winning_keys
 from followscope.schemas import CHANGE_COLUMNS, EVENT_COLUMNS
 
 
@@ -57,81 +57,46 @@ def diff_lists(pairs: DataFrame) -> DataFrame:
     ).select(*CHANGE_COLUMNS)
 
 
-def diff_consecutive(placed: DataFrame) -> DataFrame:
-    """Change rows of consecutive snapshots.
+def with_predecessors(placed: DataFrame) -> DataFrame:
+    """Each snapshot beside its predecessor, in the columns that `diff_lists` takes.
 
     Input: clean snapshots with their successor's instant, columns
-    account_id, added_dt, next_dt, followers, friends. Every snapshot is
-    emitted twice, as the later side of the window ending at its own instant
-    and as the earlier side of the window ending at next_dt; one shuffle on
-    (account_id, window end) brings each pair together. The lists are read
-    once and shuffled once; an account's windows spread over many tasks.
+    account_id, added_dt, next_dt, followers, friends. Both sides of the join
+    are the same table, so they share its exchange; an account's windows
+    spread over many tasks.
     """
-    roles = placed.select(
+    earlier = placed.where(F.col("next_dt").isNotNull()).select(
         "account_id",
-        "added_dt",
-        "followers",
-        "friends",
-        F.explode(
-            F.array(
-                F.struct(F.col("added_dt").alias("end"), F.lit(True).alias("later")),
-                F.struct(F.col("next_dt").alias("end"), F.lit(False).alias("later")),
-            )
-        ).alias("role"),
-    ).where(F.col("role.end").isNotNull())
-    later, earlier = F.col("role.later"), ~F.col("role.later")
-
-    def pick(column: str, when: Column) -> Column:
-        return F.first(F.when(when, F.col(column)), ignorenulls=True)
-
-    pairs = (
-        roles.groupBy("account_id", F.col("role.end").alias("event_end_dt"))
-        .agg(
-            pick("added_dt", earlier).alias("event_start_dt"),
-            pick("followers", later).alias("followers"),
-            pick("friends", later).alias("friends"),
-            pick("followers", earlier).alias("prev_followers"),
-            pick("friends", earlier).alias("prev_friends"),
-        )
-        .where(F.col("event_start_dt").isNotNull() & F.col("followers").isNotNull())
+        F.col("added_dt").alias("event_start_dt"),
+        F.col("next_dt").alias("event_end_dt"),
+        F.col("followers").alias("prev_followers"),
+        F.col("friends").alias("prev_friends"),
     )
-    return diff_lists(pairs)
+    later = placed.select("account_id", F.col("added_dt").alias("event_end_dt"), "followers", "friends")
+    return earlier.join(later, ["account_id", "event_end_dt"])
+
+
+def diff_consecutive(placed: DataFrame) -> DataFrame:
+    """Change rows of consecutive snapshots; the input is that of `with_predecessors`."""
+    return diff_lists(with_predecessors(placed))
 
 
 def diff_windows(clean: DataFrame, windows: DataFrame) -> DataFrame:
     """Change rows of chosen windows (account_id, prev_dt, added_dt) of clean snapshots.
 
-    Each window names its two snapshots; both are fetched with a single
-    join of the snapshots to a table of (snapshot, window end, side), so the
-    lists are read once, and one shuffle on (account, window end) pairs them.
+    Each window is joined to its two snapshots; windows without both give nothing.
     """
-    sides = windows.select(
+    earlier = clean.select(
         "account_id",
-        F.col("added_dt").alias("end"),
-        F.explode(
-            F.array(
-                F.struct(F.col("added_dt").alias("at"), F.lit(True).alias("later")),
-                F.struct(F.col("prev_dt").alias("at"), F.lit(False).alias("later")),
-            )
-        ).alias("side"),
-    ).select("account_id", F.col("side.at").alias("added_dt"), "end", F.col("side.later").alias("later"))
-    fetched = clean.select(*KEY, "followers", "friends").join(sides, KEY, "inner")
-
-    def pick(column: str, later: bool) -> Column:
-        side = F.col("later") if later else ~F.col("later")
-        return F.first(F.when(side, F.col(column)), ignorenulls=True)
-
-    pairs = (
-        fetched.groupBy("account_id", F.col("end").alias("event_end_dt"))
-        .agg(
-            pick("added_dt", False).alias("event_start_dt"),
-            pick("followers", True).alias("followers"),
-            pick("friends", True).alias("friends"),
-            pick("followers", False).alias("prev_followers"),
-            pick("friends", False).alias("prev_friends"),
-        )
-        .where(F.col("event_start_dt").isNotNull() & F.col("followers").isNotNull())
+        F.col("added_dt").alias("event_start_dt"),
+        F.col("followers").alias("prev_followers"),
+        F.col("friends").alias("prev_friends"),
     )
+    later = clean.select("account_id", F.col("added_dt").alias("event_end_dt"), "followers", "friends")
+    chosen = windows.select(
+        "account_id", F.col("prev_dt").alias("event_start_dt"), F.col("added_dt").alias("event_end_dt")
+    ).distinct()
+    pairs = chosen.join(earlier, ["account_id", "event_start_dt"]).join(later, ["account_id", "event_end_dt"])
     return diff_lists(pairs)
 
 
@@ -142,6 +107,12 @@ def changes_of_clean(clean: DataFrame) -> DataFrame:
     return diff_consecutive(placed)
 
 
+def place(snapshots: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+    """The clean snapshots of a log, each with its successor's instant `next_dt`."""
+    seq = snapshot_sequence(winning_keys(snapshots) if winners is None else winners)
+    return record_join(snapshots.where(is_valid()), seq.select(*KEY, "load_id", "next_dt"), "inner")
+
+
 def derive_events(snapshots: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """The full change log of a snapshot log: clean it, pair consecutive snapshots, diff.
 
@@ -151,9 +122,7 @@ def derive_events(snapshots: DataFrame, winners: DataFrame | None = None) -> Dat
     `winners` already materialized (they are small) saves the scans of the
     lists that finding them needs.
     """
-    seq = snapshot_sequence(winning_keys(snapshots) if winners is None else winners)
-    placed = record_join(snapshots, seq.select(*KEY, "load_id", "next_dt"), "inner")
-    return diff_consecutive(placed)
+    return diff_consecutive(place(snapshots, winners))
 
 
 def relationship_events(changes: DataFrame) -> DataFrame:
@@ -360,33 +329,25 @@ def diff_by_anti_join(clean: DataFrame) -> DataFrame:
     return orient(member_changes(clean))
 
 
-def single_branch(clean: DataFrame, relation: str, verb: str) -> DataFrame:
-    """One of the four set differences of consecutive snapshots, on its own.
+def single_branch(snapshots: DataFrame, relation: str, verb: str) -> DataFrame:
+    """One of the four set differences of a snapshot log's consecutive snapshots, on its own.
 
     new followers ('follower', 'follow'), lost followers ('follower',
     'unfollow'), new friends ('friend', 'follow') and abandoned friends
     ('friend', 'unfollow').
     """
-    seq = snapshot_sequence(clean.select(*KEY))
-    placed = clean.join(seq.select(*KEY, "next_dt"), KEY, "inner")
     column = "followers" if relation == "follower" else "friends"
-    pairs = placed.select("account_id", "added_dt", column, "next_dt").alias("p").join(
-        clean.select("account_id", F.col("added_dt").alias("next_dt"), F.col(column).alias("later")),
-        ["account_id", "next_dt"],
-        "inner",
-    )
-    if verb == "follow":
-        ids = F.array_except(F.col("later"), F.col(column))
-    else:
-        ids = F.array_except(F.col(column), F.col("later"))
+    pairs = with_predecessors(place(snapshots))
+    now, before = F.col(column), F.col(f"prev_{column}")
+    ids = F.array_except(now, before) if verb == "follow" else F.array_except(before, now)
     return orient(
         pairs.select(
             "account_id",
             F.lit(relation).alias("relation"),
             F.explode(ids).alias("member_id"),
             F.lit(verb).alias("verb"),
-            F.col("added_dt").alias("event_start_dt"),
-            F.col("next_dt").alias("event_end_dt"),
+            "event_start_dt",
+            "event_end_dt",
         )
     )
 

@@ -73,9 +73,9 @@ def previous_snapshot(probes: DataFrame, clean: DataFrame) -> DataFrame:
     sets); all null when there is no earlier snapshot. Never crosses accounts.
     """
     matched = asof_before(probes.select("account_id", "probe_dt"), clean.select(*KEY))
-    lists = with_id_sets(clean.select(*KEY, "followers", "friends")).withColumnRenamed(
-        "added_dt", "match_dt"
-    )
+    wanted = matched.select("account_id", F.col("match_dt").alias("added_dt")).distinct()
+    found = clean.select(*KEY, "followers", "friends").join(wanted, KEY, "left_semi")
+    lists = with_id_sets(found).withColumnRenamed("added_dt", "match_dt")
     return matched.join(lists, ["account_id", "match_dt"], "left").select(
         "account_id",
         "probe_dt",

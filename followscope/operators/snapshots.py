@@ -77,48 +77,37 @@ def record_join(records: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
     return joined if how in ("left_semi", "left_anti") else joined.drop("_a", "_t", "_l")
 
 
-def quarantine_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Status of every record: accepted, replay, conflict or invalid (with a reason).
-
-    Most keys hold a single valid record, which is accepted outright. Only
-    records of keys with several valid records are compared, through set
-    digests, so only their keys, load ids and digests are shuffled - never
-    the lists themselves, and no digest is computed for unique keys.
-    """
-    tagged = snapshots.select("load_id", *KEY, "followers", "friends", invalid_reason().alias("reason"))
-    valid = tagged.where(F.col("reason").isNull())
-    per_key = valid.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("records"), F.min("load_id").alias("first_load")
-    )
-    single = per_key.where(F.col("records") == 1).select(
-        F.col("first_load").alias("load_id"),
-        *KEY,
-        F.lit("accepted").alias("status"),
-        F.lit(None).cast("string").alias("reason"),
-    )
-    shared = valid.join(per_key.where(F.col("records") > 1), KEY, "inner").select(
-        "load_id",
-        *KEY,
-        "first_load",
-        set_digest(F.col("followers")).alias("fd"),
-        set_digest(F.col("friends")).alias("rd"),
-    )
-    first = shared.where(F.col("load_id") == F.col("first_load")).select(
-        *KEY, F.col("fd").alias("w_fd"), F.col("rd").alias("w_rd")
-    )
-    judged = shared.join(first, KEY, "inner").select(
+def fingerprints(snapshots: DataFrame) -> DataFrame:
+    """Every record without its lists: keys, why it is invalid (if it is) and a digest of both sets."""
+    return snapshots.select(
         "load_id",
         *KEY,
-        F.when(F.col("load_id") == F.col("first_load"), F.lit("accepted"))
-        .when((F.col("fd") == F.col("w_fd")) & (F.col("rd") == F.col("w_rd")), F.lit("replay"))
-        .otherwise(F.lit("conflict"))
-        .alias("status"),
-        F.lit(None).cast("string").alias("reason"),
+        invalid_reason().alias("reason"),
+        F.struct(set_digest(F.col("followers")), set_digest(F.col("friends"))).alias("sets"),
     )
-    rejected = tagged.where(F.col("reason").isNotNull()).select(
-        "load_id", *KEY, F.lit("invalid").alias("status"), "reason"
-    )
-    return single.unionByName(judged).unionByName(rejected)
+
+
+def judge(records: DataFrame) -> DataFrame:
+    """Status of every record of `fingerprints`: accepted, replay, conflict or invalid (with a reason).
+
+    Of a key's valid records the one with the least load_id is accepted; the
+    others are compared with it. Callers with a folder write the fingerprints
+    first, so that the lists are read only once.
+    """
+    valid = records.where(F.col("reason").isNull())
+    first = valid.groupBy(*KEY).agg(F.min(F.struct(F.col("load_id").isNull(), "load_id", "sets")).alias("first"))
+    same_id, same_sets = F.col("load_id") == F.col("first.load_id"), F.col("sets") == F.col("first.sets")
+    # Landed snapshots have no load id; those with the sets of the accepted one are that one.
+    landed = F.col("load_id").isNull() & F.col("first.load_id").isNull() & same_sets
+    status = F.when(same_id | landed, "accepted").when(same_sets, "replay").otherwise("conflict")
+    judged = valid.join(first, KEY).select("load_id", *KEY, status.alias("status"), "reason")
+    invalid = records.where(F.col("reason").isNotNull())
+    return judged.unionByName(invalid.select("load_id", *KEY, F.lit("invalid").alias("status"), "reason"))
+
+
+def quarantine_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Status of every record of a snapshot log; only keys and digests are shuffled, never lists."""
+    return judge(fingerprints(snapshots))
 
 
 def dedupe_snapshot_log(snapshots: DataFrame) -> DataFrame:
@@ -212,27 +201,25 @@ def with_id_sets(df: DataFrame) -> DataFrame:
     )
 
 
-def latest_snapshot(clean: DataFrame) -> DataFrame:
-    """The most recent clean snapshot of every account, lists as sorted sets."""
-    return snapshot_at(clean, None)
+def latest_snapshot(snapshots: DataFrame) -> DataFrame:
+    """The most recent clean snapshot of every account in a log, lists as sorted sets."""
+    return snapshot_at(snapshots, None)
 
 
-def snapshot_at(clean: DataFrame, at: Column | None, inclusive: bool = True) -> DataFrame:
+def snapshot_at(snapshots: DataFrame, at: Column | None, inclusive: bool = True) -> DataFrame:
     """Each account's latest clean snapshot at or before `at` (strictly before if not inclusive).
 
-    The cut-off is applied to the snapshots before anything else, so it
-    reaches every scan of the log as a pushed-down Parquet filter.
+    The records are chosen by their keys, and only then are their lists read.
+    The cut-off is applied to the log before anything else, so it reaches
+    every scan as a pushed-down Parquet filter.
     """
     if at is not None:
-        clean = clean.where(
+        snapshots = snapshots.where(
             F.col("added_dt") <= at if inclusive else F.col("added_dt") < at
         )
-    chosen = latest_keys(clean)
-    return with_id_sets(
-        clean.join(chosen, KEY, "inner").select(
-            "account_id", "added_dt", "followers", "friends"
-        )
-    )
+    last = winning_keys(snapshots).groupBy("account_id").agg(F.max(F.struct("added_dt", "load_id")).alias("last"))
+    chosen = record_join(snapshots.where(is_valid()), last.select("account_id", "last.*"), "left_semi")
+    return with_id_sets(chosen.select("account_id", "added_dt", "followers", "friends"))
 
 
 def pairs_as_of(clean: DataFrame, one: Column, other: Column) -> DataFrame:

@@ -56,13 +56,48 @@ def test_plan_stays_in_the_jvm_and_has_no_cartesian_product(spark, name):
         assert banned not in plan, f"{name} plans {banned}"
 
 
-def test_flagship_reads_the_lists_once_given_its_winning_keys(spark):
+def executed(df) -> str:
+    """The final plan of a query that has run; a reused exchange is listed without the scan below it."""
+    rows = df._jdf.queryExecution()
+    rows.executedPlan().executeCollect()
+    return rows.executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def list_scans(plan: str) -> int:
+    schemas = [line.split("ReadSchema")[1] for line in plan.splitlines() if "FileScan parquet" in line]
+    return sum("followers" in schema for schema in schemas)
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables too large to broadcast."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name in names:
+        spark.conf.unset(name)
+
+
+def test_flagship_reads_the_lists_once_given_its_winning_keys(spark, large_tables):
     keys_path = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"winners-{uuid.uuid4().hex}")
     snapshots.winning_keys(log(spark)).write.parquet(keys_path)
-    plan = plan_text(changes.derive_events(log(spark), spark.read.parquet(keys_path)))
+    plan = executed(changes.derive_events(log(spark), spark.read.parquet(keys_path)))
     assert "Window" in plan
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    assert sum("followers" in line for line in scans) == 1
+    assert list_scans(plan) == 1
+    assert "SortAggregate" not in plan
+
+
+def test_latest_snapshots_are_chosen_before_their_lists_are_read(spark, large_tables):
+    assert list_scans(executed(snapshots.latest_snapshot(log(spark)))) == 2
+
+
+def test_statuses_come_from_written_digests(spark, large_tables):
+    records_path = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"records-{uuid.uuid4().hex}")
+    records = snapshots.fingerprints(log(spark))
+    assert list_scans(executed(records)) == 1
+    records.write.parquet(records_path)
+    assert list_scans(executed(snapshots.judge(spark.read.parquet(records_path)))) == 0
 
 
 def test_key_only_jobs_do_not_read_the_lists(spark):
