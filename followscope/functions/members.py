@@ -24,12 +24,6 @@ def set_digest(ids: Column) -> Column:
     a 32-bit hash. A null element counts as a member; a null list has a null
     digest.
     """
-    ordered = id_set(ids)
-    return F.when(
-        ids.isNotNull(),
-        F.struct(
-            F.size(ordered).alias("n"),
-            F.xxhash64(ordered).alias("h64"),
-            F.hash(ordered).alias("h32"),
-        ),
-    )
+    ordered = F.array(F.sort_array(F.array_distinct(ids)))
+    digest = lambda x: F.struct(F.size(x).alias("n"), F.xxhash64(x).alias("h64"), F.hash(x).alias("h32"))
+    return F.when(ids.isNotNull(), F.transform(ordered, digest)[0])
