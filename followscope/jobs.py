@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followscope.functions.time import instant
+from followscope.functions.time import instant, utc_date
 from followscope.operators import accounts as acc
 from followscope.operators import changes as chg
 from followscope.operators import lookups
@@ -813,3 +813,80 @@ def assemble_snapshots(spark: SparkSession, root: str) -> DataFrame:
     lists = landed.read_id_lists(_t(spark, root, "follower_pages"), _t(spark, root, "friend_pages"))
     accepted, _ = landed_snapshots(lists, _directory(spark, root))
     return accepted.select("account_id", "added_dt", "followers", "friends")
+
+
+# --- whole histories ------------------------------------------------------------
+
+
+def follower_churn_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Followers lost per account and ISO week, relative to those at the start of the week."""
+    return rep.follower_churn_rate(_clean(spark, root), _changes(spark, root))
+
+
+def suggest_follows(spark: SparkSession, root: str) -> DataFrame:
+    """Ten accounts for each tracked account to follow: those that the accounts it follows follow most."""
+    return rep.suggest_follows(_latest(spark, root))
+
+
+def compact_history(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot history as one full list per account and month and differences in between.
+
+    Writes it as a table, rebuilds the snapshots from that table and writes
+    the keys of those that differ from the log next to it; there should be none.
+    """
+    from followscope.functions.members import set_digest
+    from followscope.operators import history
+
+    run = _run_folder(spark, "history")
+    compact = _publish(spark, history.compact_history(_t(spark, root, "snapshots")), f"{run}/history")
+    digests = lambda df: df.select(*snap.KEY, F.struct(set_digest(F.col("followers")), set_digest(F.col("friends"))).alias("sets"))
+    stored = digests(_clean(spark, root))
+    rebuilt = digests(history.rebuild_snapshots(compact)).withColumnRenamed("sets", "rebuilt")
+    differing = stored.join(rebuilt, snap.KEY, "full").where(~F.col("sets").eqNullSafe(F.col("rebuilt")))
+    differing.select(*snap.KEY).write.parquet(f"{run}/differing")
+    return compact
+
+
+def mend_truncated_lists(spark: SparkSession, root: str) -> DataFrame:
+    """The change log without the mass unfollows and refollows around lists that a poll cut short.
+
+    Writes the truncated lists' keys as a table.
+    """
+    from followscope.operators import history
+
+    clean = _clean(spark, root)
+    truncated = _publish(spark, history.truncated_lists(clean), f"{_run_folder(spark, 'mended')}/truncated")
+    return history.changes_without(clean, truncated)
+
+
+# --- raw responses ----------------------------------------------------------------
+
+
+def read_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Raw responses as typed pages and profiles; writes the unreadable ones to a quarantine table."""
+    from followscope.sources import responses
+
+    run = _run_folder(spark, "responses")
+    read = _publish(spark, responses.read_responses(_t(spark, root, "responses")), f"{run}/read")
+    read.where(F.col("reason").isNotNull()).write.parquet(f"{run}/quarantine")
+    return read
+
+
+def landed_poll_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How long each landed poll took until both its lists were complete."""
+    from followscope.sources import responses
+
+    return responses.poll_latency(responses.response_pages(responses.read_responses(_t(spark, root, "responses"))))
+
+
+def load_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Load raw responses day by day into a store made from the log; return its change log."""
+    from followscope.plans.responses import ResponseStore
+
+    run = _run_folder(spark, "loaded")
+    read = read_responses(spark, root).withColumn("day", utc_date(F.col("arrived_dt")))
+    store = ResponseStore(spark, f"{run}/store")
+    store.start(_directory(spark, root), _t(spark, root, "snapshots"))
+    for (day,) in sorted(read.select("day").distinct().collect()):
+        store.load(read.where(F.col("day") == F.lit(day)).drop("day"), day)
+    return store.log.changes()

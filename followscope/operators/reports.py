@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from followscope.functions.time import utc_date
+from followscope.functions.time import utc_date, utc_day_start
 from followscope.operators.changes import member_column
 from followscope.operators.snapshots import KEY, snapshot_sequence, snapshot_sizes
 
@@ -329,6 +329,63 @@ def follower_count_series(clean: DataFrame) -> DataFrame:
     )
 
 
+def follower_churn_rate(clean: DataFrame, changes: DataFrame) -> DataFrame:
+    """Followers lost per account and ISO week, relative to those at the start of the week.
+
+    Weeks run from that of the account's first snapshot to that of its last.
+    The count at a Monday is that of the latest snapshot at or before it, carried
+    over weeks without a poll; ordering runs over weeks, never over snapshots.
+    """
+    monday = lambda day: F.date_sub(day, F.weekday(day))
+    week = monday(utc_date(F.col("added_dt")))
+    # The first Monday 00:00 UTC that is not before the snapshot.
+    counted_from = F.when(F.col("added_dt") == utc_day_start(week), week).otherwise(F.date_add(week, 7))
+    sizes = snapshot_sizes(clean)
+    starts = sizes.groupBy("account_id", counted_from.alias("week_start")).agg(
+        F.max_by("follower_count", "added_dt").alias("count")
+    )
+    span = clean.groupBy("account_id").agg(F.min(week).alias("w0"), F.max(week).alias("w1"))
+    weeks = span.select("account_id", F.explode(F.expr("sequence(w0, w1, interval 7 days)")).alias("week_start"))
+    lost = (
+        changes.where("relation = 'follower' AND verb = 'unfollow'")
+        .groupBy("account_id", monday(utc_date(F.col("event_end_dt"))).alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("lost"))
+    )
+    carry = Window.partitionBy("account_id").orderBy("week_start")
+    return (
+        weeks.join(starts, ["account_id", "week_start"], "left")
+        .withColumn("start_count", F.last("count", ignorenulls=True).over(carry))
+        .join(lost, ["account_id", "week_start"], "left")
+        .select("account_id", "week_start", "start_count", F.coalesce("lost", F.lit(0)).cast("bigint").alias("lost"))
+        .withColumn("churn_rate", F.when(F.col("start_count") > 0, F.col("lost") / F.col("start_count")))
+    )
+
+
+def suggest_follows(latest: DataFrame, k: int = 10) -> DataFrame:
+    """For each tracked account, the k accounts that those it follows follow most.
+
+    Ties go to the smaller id. Follows are known from either side's lists.
+    """
+    follows = (
+        latest.select(F.explode("followers").alias("a"), F.col("account_id").alias("b"))
+        .unionByName(latest.select(F.col("account_id").alias("a"), F.explode("friends").alias("b")))
+        .where("a <> b")
+        .distinct()
+    )
+    own = follows.join(latest.select(F.col("account_id").alias("a")), "a", "left_semi")
+    theirs = follows.select(F.col("a").alias("b"), F.col("b").alias("candidate_id"))
+    shared = (
+        own.join(theirs, "b")
+        .where("candidate_id <> a")
+        .groupBy("a", "candidate_id")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .join(own.select("a", F.col("b").alias("candidate_id")), ["a", "candidate_id"], "left_anti")
+    )
+    best = Window.partitionBy("a").orderBy(F.col("shared").desc(), "candidate_id")
+    ranked = shared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select(F.col("a").alias("account_id"), "candidate_id", "shared", "rank")
+
+
 def follow_edges_as_of(as_of: DataFrame) -> DataFrame:
     """Who-follows-whom edges shown by the tracked accounts' lists, with their observer count.
 
@@ -657,3 +714,36 @@ SELECT s.account_id, s.snapshots, s.snapshots - 1 AS windows, s.first_dt, s.last
   coalesce(c.friends_gained, 0) AS friends_gained, coalesce(c.friends_lost, 0) AS friends_lost
 FROM s LEFT JOIN c USING (account_id)
 """
+
+FOLLOWER_CHURN_RATE_SQL = _CLEAN + """
+, sized AS (SELECT account_id, added_dt, len(list_distinct(followers)) AS n FROM clean),
+weeks AS (
+  SELECT account_id, unnest(generate_series(
+    date_trunc('week', min(added_dt)), date_trunc('week', max(added_dt)), INTERVAL 7 DAY)) AS w
+  FROM clean GROUP BY account_id
+),
+lost AS (
+  SELECT account_id, date_trunc('week', event_end_dt) AS w, count(*) AS lost
+  FROM changes WHERE relation = 'follower' AND verb = 'unfollow' GROUP BY ALL
+)
+SELECT account_id, CAST(w AS DATE) AS week_start, s.n AS start_count, coalesce(lost, 0) AS lost,
+       CASE WHEN s.n > 0 THEN coalesce(lost, 0) / s.n END AS churn_rate
+FROM (SELECT w.account_id, w.w, s.n FROM weeks w ASOF LEFT JOIN sized s ON s.account_id = w.account_id AND s.added_dt <= w.w) s
+LEFT JOIN lost USING (account_id, w)
+"""
+
+SUGGEST_FOLLOWS_SQL = _CLEAN + """
+, edges AS (
+  SELECT unnest(followers) AS a, account_id AS b FROM latest
+  UNION SELECT account_id, unnest(friends) FROM latest
+),
+e AS (SELECT * FROM edges WHERE a <> b),
+shared AS (
+  SELECT x.a AS account_id, y.b AS candidate_id, count(DISTINCT x.b) AS shared
+  FROM e x JOIN e y ON y.a = x.b
+  WHERE x.a <> y.b AND x.a IN (SELECT account_id FROM latest) AND (x.a, y.b) NOT IN (SELECT (a, b) FROM e)
+  GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY shared DESC, candidate_id) AS rank
+FROM shared QUALIFY rank <= 10
+"""

@@ -75,6 +75,15 @@ FRIEND_PROFILES = StructType(
     ]
 )
 
+RESPONSES = StructType(
+    [
+        StructField("response_id", LongType()),
+        StructField("arrived_dt", TimestampType()),
+        StructField("kind", StringType()),
+        StructField("body", StringType()),
+    ]
+)
+
 CHANGES = StructType(
     [
         StructField("account_id", LongType()),
@@ -98,6 +107,7 @@ TABLES = {
     "friend_pages": ID_PAGES,
     "profiles": PROFILES,
     "friend_profiles": FRIEND_PROFILES,
+    "responses": RESPONSES,
 }
 
 # Domains declared by the stored schema.
@@ -117,6 +127,7 @@ __all__ = [
     "ID_PAGES",
     "PROFILES",
     "RELATIONS",
+    "RESPONSES",
     "SCREEN_NAME_MAX",
     "SNAPSHOTS",
     "TABLES",
