@@ -76,7 +76,7 @@ def derive_events(spark: SparkSession, root: str) -> DataFrame:
     log = _t(spark, root, "snapshots")
     status = _status(spark, log, run)
     winners = status.where(F.col("status") == "accepted").select("account_id", "added_dt", "load_id")
-    store = ChangeLogStore(spark, run)
+    store = ChangeLogStore(spark, run, buckets=1)
     store.write_changes(chg.derive_events(log, winners))
     return store.changes()
 
@@ -801,7 +801,7 @@ def append_events(spark: SparkSession, root: str) -> DataFrame:
     from followscope.plans.store import ChangeLogStore
     from followscope.plans.workspace import new_run_folder
 
-    store = ChangeLogStore(spark, new_run_folder(spark, "events"))
+    store = ChangeLogStore(spark, new_run_folder(spark, "events"), buckets=1)
     store.write_changes(_changes(spark, root))
     return store.changes()
 

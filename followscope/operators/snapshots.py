@@ -83,19 +83,24 @@ def fingerprints(snapshots: DataFrame) -> DataFrame:
         "load_id",
         *KEY,
         invalid_reason().alias("reason"),
-        F.struct(set_digest(F.col("followers")), set_digest(F.col("friends"))).alias("sets"),
+        F.struct(set_digest(F.col("followers")).alias("followers"), set_digest(F.col("friends")).alias("friends")).alias("sets"),
     )
 
 
-def judge(records: DataFrame) -> DataFrame:
+def judge(records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Status of every record of `fingerprints`: accepted, replay, conflict or invalid (with a reason).
 
     Of a key's valid records the one with the least load_id is accepted; the
-    others are compared with it. Callers with a folder write the fingerprints
-    first, so that the lists are read only once.
+    others are compared with it. A key that is already among the `stored` ones
+    (keys, load_id and sets) is decided by that record. Callers with a folder
+    write the fingerprints first, so that the lists are read only once.
     """
     valid = records.where(F.col("reason").isNull())
-    first = valid.groupBy(*KEY).agg(F.min(F.struct(F.col("load_id").isNull(), "load_id", "sets")).alias("first"))
+    record = F.struct(F.col("load_id").isNull().alias("landed"), "load_id", "sets")
+    first = valid.groupBy(*KEY).agg(F.min(record).alias("first"))
+    if stored is not None:
+        kept = stored.select(*KEY, record.alias("kept"))
+        first = first.join(kept, KEY, "left").select(*KEY, F.coalesce("kept", "first").alias("first"))
     same_id, same_sets = F.col("load_id") == F.col("first.load_id"), F.col("sets") == F.col("first.sets")
     # Landed snapshots have no load id; those with the sets of the accepted one are that one.
     landed = F.col("load_id").isNull() & F.col("first.load_id").isNull() & same_sets

@@ -212,3 +212,27 @@ def test_a_landed_snapshot_that_differs_from_the_stored_one_is_a_conflict(spark)
     other = store.apply(snapshot_frame(spark, [(None, 5, [4], [2], d(2))])).collect()
     assert [r.status for r in same] == ["accepted"] and [r.status for r in other] == ["conflict"]
     assert store.quarantine().count() == 1 and store.snapshots().count() == 2
+
+
+def test_a_late_record_reads_its_neighbours_and_rewrites_its_partition_only(spark):
+    store = fresh_store(spark)
+    # Made-up polls of twelve accounts on five days, each with one new follower a day.
+    rows = [(a * 10 + n, a, list(range(n)), [], d(n)) for a in range(1, 13) for n in range(1, 6)]
+    store.initialize(snapshot_frame(spark, rows))
+    files = lambda: {
+        os.path.join(folder, name): os.stat(os.path.join(folder, name)).st_mtime_ns
+        for folder, _, names in os.walk(store.changes_path)
+        for name in names
+        if name.startswith("part-")
+    }
+    before, wanted = files(), []
+    read = store.snapshots
+    store.snapshots = lambda dates=None: wanted.append(dates) or read(dates)
+    store.apply(snapshot_frame(spark, [(500, 7, [0, 1, 2, 3], [], d(3, 2))]))
+    after = files()
+    assert [sorted(x.day for x in dates) for dates in wanted] == [[3, 4]]
+    changed = {os.path.dirname(f).removeprefix(store.changes_path) for f, _ in set(before.items()) ^ set(after.items())}
+    assert len({f.split("account_bucket=")[1] for f in changed}) == 1
+    assert {f.strip("/").split("/")[0] for f in changed} == {"end_date=2014-01-03", "end_date=2014-01-04"}
+    assert not os.listdir(f"{store.root}/_staging")
+    assert same_rows(rows_of(store.changes()), rows_of(derive_events(store.snapshots()))) is None
