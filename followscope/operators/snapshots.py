@@ -83,7 +83,7 @@ def fingerprints(snapshots: DataFrame) -> DataFrame:
         "load_id",
         *KEY,
         invalid_reason().alias("reason"),
-        F.struct(set_digest(F.col("followers")).alias("followers"), set_digest(F.col("friends")).alias("friends")).alias("sets"),
+        F.struct(set_digest(F.col("followers")).alias("follower_set"), set_digest(F.col("friends")).alias("friend_set")).alias("sets"),
     )
 
 
