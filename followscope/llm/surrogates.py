@@ -181,7 +181,7 @@ def surrogate(entity: Column, key: str) -> Column:
 
 def canonical(entity: Column) -> Column:
     """What two mentions of one entity have in common."""
-    return F.when(entity.contains("@"), F.lower(entity)).otherwise(entity)
+    return F.lower(entity)
 
 
 def entities(text: Column) -> Column:
@@ -208,7 +208,8 @@ def replace_personal_data(
     path = f"{folder}/entities-{uuid.uuid4().hex}"
     text = F.col(text_column)
     found = docs.select(F.explode(entities(text)).alias("entity"))
-    found.select(canonical(F.col("entity")).alias("entity")).distinct().write.parquet(path)
+    # Mentions that differ in capitals share a stand-in, so one of them speaks for all.
+    found.groupBy(canonical(F.col("entity"))).agg(F.min("entity").alias("entity")).select("entity").write.parquet(path)
     version = 0
     # The table is small for the work that its rows take, so they are dealt out to all tasks.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
