@@ -5,6 +5,17 @@ entities get different ones (distinctness), and nobody without the key can tell
 which belongs to which. Numbers go through a keyed permutation of their digits,
 so two of them cannot meet; mail addresses and names are drawn from a space too
 large to expect it, and a check over all entities confirms that none did.
+
+A name is recognised by the title before it; within the same text its other
+mentions are then replaced too, whole or by family or given name. Not detected:
+- people whom a text never mentions with a title of `HONORIFICS`, words of a name
+  after its second, initials, and inflected forms of a name;
+- phone numbers of fewer than eight digits, and those with neither a country code,
+  a leading 0 nor a grouping like 386-555-3733 or 495 123-45-67;
+- postal addresses, dates of birth, account names and identity numbers other than
+  those in `PATTERNS`.
+A capitalised common word that is also part of a name found in the text is replaced
+as well. "Mr Smith" and "Mr John Smith" count as two people.
 """
 
 from __future__ import annotations
@@ -34,16 +45,42 @@ LETTERS = {"latin": ("bdfghklmnprstvwz", "aeio"), "cyrillic": ("бвгджзкл
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _TITLES = "|".join(t for titles in HONORIFICS.values() for t in titles)
+#: A capitalised word with inner hyphens and apostrophes, but without the 's of a possessive.
+_WORD = r"\p{Lu}(?:\p{L}|['’-](?![sS]?(?!\p{L})))+"
+_GAP = r"[\x20\u00a0\u202f./\u2011\u2013-]"
+_GAPS = r"[\x20\u00a0\u202f./\u2011\u2013()-]{0,2}"
+#: Digits after + or 00. Where a country's numbers have one length, what follows them is left alone.
+_ABROAD = "|".join(
+    (
+        rf"[17](?:{_GAPS}\d){{10}}",
+        rf"(?:44|52|90|91)(?:{_GAPS}\(0\))?(?:{_GAPS}\d){{10}}",
+        rf"(?:3[134]|4[18]|61|351|380)(?:{_GAPS}\(0\))?(?:{_GAPS}\d){{9}}",
+        rf"[1-9](?:{_GAPS}\d){{8,14}}",
+    )
+)
+#: The 0 before an area code, which neither follows a decimal point nor stands in a number like 1 012 345 678.
+_TRUNK = r"(?<!\d[.,])(?!(?<=\d\x20)\d{3}\x20\d{3}(?!\d))0(?=[1-9])"
+#: Groupings of numbers without a country code.
+_AT_HOME = "|".join(
+    (
+        rf"(?:[18]{_GAP}?)?(?:\(\d{{2,4}}\)|\d{{2,4}}){_GAP}?\d{{3}}{_GAP}?\d{{4}}",  # (386) 555-3733
+        rf"(?:8{_GAP}?)?(?:\(\d{{3}}\)|\d{{3}}){_GAP}?\d{{3}}-\d{{2}}-\d{{2}}",  # 495 123-45-67
+        rf"{_TRUNK}\d(?:{_GAP}\d{{2}}){{4}}",  # 01 23 45 67 89
+        rf"{_TRUNK}\d{{2,3}}{_GAP}\d{{2,3}}(?:{_GAP}\d{{2}}){{2,3}}",  # 044 668 18 00
+        rf"(?:\((?=0[1-9])\d{{2,5}}\){_GAP}?|{_TRUNK}\d{{1,4}}{_GAP}{{1,3}})\d{{3,4}}{_GAP}?\d{{3,4}}",  # 020 7946 0958
+    )
+)
 #: One pattern for each kind; at one place the first that matches wins.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "name": rf"(?<!\p{{L}})(?:{_TITLES})\.?\x20\p{{Lu}}[\p{{L}}'-]+(?:\x20\p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"(?<!\p{{L}})(?:{_TITLES})\.?\x20{_WORD}(?:\x20{_WORD})?",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "card": r"(?<![\d+])(?:\d{4}(?:[\x20-]\d{4}){3}|\d{13,19})(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d(+])(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{2,4}\)|\d{2,4})[\x20.-]?\d{3}[\x20.-]?\d{4}(?!\d)",
+    "phone": rf"(?<![\d+])(?:(?:\+|(?<!\d[.,])00){_GAPS}(?:{_ABROAD})|{_AT_HOME})(?!\d)",
 }
 ANY = "|".join(PATTERNS.values())
+TITLE = rf"^(?:{_TITLES})\.?\x20"
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -141,7 +178,7 @@ def _family(bits: Column, consonants: str, vowels: str) -> Column:
 
 def _name(whole: Column, key: str) -> Column:
     """The title stays; the name that follows is replaced by one of its gender and script."""
-    title = F.regexp_extract(whole, rf"^({_TITLES})\.?\x20", 0)
+    title = F.regexp_extract(whole, TITLE, 0)
     name = F.substr(whole, F.length(title) + 1)
 
     def stand_in(bits: Column) -> Column:
@@ -195,6 +232,30 @@ def entities(text: Column) -> Column:
     return F.when(candidate, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
+def _untitled(found: Column, key: str) -> Column:
+    """What the titled names among `found` are called without their title, each with its stand-in.
+
+    Whole names come before family names and those before given names, so the
+    first that fits a mention is the closest.
+    """
+    bare = lambda name: F.regexp_replace(name, TITLE, "")
+    pair = lambda name, stand_in: F.struct(name.alias("name"), stand_in.alias("stand_in"))
+    titled = F.array_distinct(F.filter(found, lambda e: e.rlike(TITLE)))
+    whole = F.transform(titled, lambda e: pair(bare(e), bare(_name(e, key))))
+    word = lambda at: F.transform(
+        whole, lambda x: pair(F.substring_index(x["name"], " ", at), F.substring_index(x["stand_in"], " ", at))
+    )
+    return F.array_distinct(F.concat(whole, word(-1), word(1)))
+
+
+def _any_or(names: Column) -> Column:
+    """The pattern of all entities and of the given names, also in capitals or with only the first letter so."""
+    spelled = F.flatten(F.transform(names, lambda n: F.array(n, F.upper(n), F.initcap(n))))
+    return F.concat(
+        F.lit(rf"{ANY}|(?<!\p{{L}})(?=\p{{Lu}})(?:"), F.array_join(F.array_distinct(spelled), "|"), F.lit(r")(?!\p{L})")
+    )
+
+
 def replace_personal_data(
     spark: SparkSession, docs: DataFrame, folder: str, key: str, text_column: str = "text"
 ) -> DataFrame:
@@ -220,9 +281,16 @@ def replace_personal_data(
             break
         version += 1
     # The row is kept as one column, so that no name of ours clashes with one of its own.
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), text.alias("text"), entities(text).alias("found"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), text.alias("text"), entities(text).alias("titled"))
+    rows = rows.withColumn("people", F.when(F.exists("titled", lambda e: e.rlike(TITLE)), _untitled(F.col("titled"), derived)))
+    rows = rows.withColumn("pattern", F.when(F.col("people").isNotNull(), _any_or(F.col("people.name"))).otherwise(ANY))
+    rows = rows.withColumn(
+        "found", F.when(F.col("people").isNotNull(), F.regexp_extract_all("text", "pattern", F.lit(0))).otherwise(F.col("titled"))
+    ).withColumn("names", F.transform("people", lambda x: F.lower(x["name"])))
+    known = lambda e: F.array_position("names", F.lower(e))
+    stand_in = lambda e: F.when(known(e) > 0, F.col("people")[(known(e) - 1).cast("int")]["stand_in"]).otherwise(surrogate(e, derived))
     parts = F.arrays_zip(
-        F.split("text", ANY, -1).alias("between"), F.transform("found", lambda e: surrogate(e, derived)).alias("stand_in")
+        F.split("text", F.col("pattern"), -1).alias("between"), F.transform("found", stand_in).alias("stand_in")
     )
     rewritten = F.array_join(F.flatten(F.transform(parts, lambda x: F.array(x["between"], x["stand_in"]))), "")
     new_text = F.when(F.size("found") > 0, rewritten).otherwise(F.col("text"))
