@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followscope.llm.columns import match_spans
+from followscope.sources.tables import finished_tables
 
 
 @dataclass(frozen=True)
@@ -51,13 +52,17 @@ def _blob(text: Column) -> Column:
 
 
 class SecretLedger:
-    """Scanned pairs of content and rule version, stored as Parquet under `path`."""
+    """Scanned pairs of content and rule version, stored as Parquet under `path`.
+
+    A ledger opened on a path that has batches goes on from them. A batch counts
+    once Spark has marked it with its _SUCCESS file; `path` holds nothing else.
+    """
 
     def __init__(self, spark: SparkSession, path: str, rules: tuple[Rule, ...] = RULES):
         self.spark = spark
         self.path = path
         self.rules = rules
-        self.batches: list[str] = []
+        self.batches = finished_tables(spark, path)
 
     def entries(self) -> DataFrame:
         """One row per scanned content and rule version, with the spans found."""

@@ -40,6 +40,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the tables right under `folder` whose write has finished; none if there is no such folder."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(location):
+        return []
+    names = sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
+    return [f"{folder}/{n}" for n in names if system.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}/_SUCCESS"))]
+
+
 def is_missing(error: AnalysisException) -> bool:
     """Whether a read failed because nothing has been written at its path yet."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
