@@ -588,10 +588,10 @@ def ingest(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_folder(spark, "ingest")
     _directory(spark, root).write.mode("overwrite").parquet(f"{run}/accounts")
     directory = spark.read.parquet(f"{run}/accounts")
-    landed.read_id_lists(_t(spark, root, "follower_pages"), _t(spark, root, "friend_pages")).write.mode(
-        "overwrite"
-    ).parquet(f"{run}/id_lists")
+    pages = _t(spark, root, "follower_pages"), _t(spark, root, "friend_pages")
+    landed.read_id_lists(*pages).write.mode("overwrite").parquet(f"{run}/id_lists")
     accepted, rejected = landed_snapshots(spark.read.parquet(f"{run}/id_lists"), directory)
+    rejected = rejected.unionByName(landed.undated_polls(*pages), allowMissingColumns=True)
     rejected.write.mode("overwrite").parquet(f"{run}/rejected_polls")
     store = ChangeLogStore(spark, f"{run}/store")
     store.initialize(_t(spark, root, "snapshots"))

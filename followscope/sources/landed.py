@@ -140,6 +140,21 @@ def read_id_lists(follower_pages: DataFrame, friend_pages: DataFrame) -> DataFra
     )
 
 
+def undated_polls(follower_pages: DataFrame, friend_pages: DataFrame) -> DataFrame:
+    """Polls whose pages have no readable instant, with the text that landed in its place."""
+    pages = follower_pages.select("screen_name", "added_dt").unionByName(friend_pages.select("screen_name", "added_dt"))
+    return (
+        pages.where(stamp_utc(F.col("added_dt")).isNull())
+        .distinct()
+        .select(
+            "screen_name",
+            F.lit(None).cast("timestamp").alias("added_dt"),
+            F.lit("bad instant").alias("reason"),
+            F.col("added_dt").alias("added_text"),
+        )
+    )
+
+
 def profile_rows(profiles: DataFrame) -> DataFrame:
     """Profile rows with observed_dt converted to a UTC instant and a reason when unreadable."""
     return profiles.select(
@@ -202,6 +217,7 @@ __all__ = [
     "read_id_lists",
     "read_profiles",
     "stamp_landed_texts",
+    "undated_polls",
 ]
 
 

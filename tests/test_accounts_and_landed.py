@@ -197,3 +197,21 @@ def test_disagreeing_last_pages_and_pages_beyond_the_last_conflict(spark):
     )
     got = {r.screen_name: r.status for r in read_id_lists(followers, pages(spark, [])).collect()}
     assert got == {"twolast": "conflicting_page", "beyond": "conflicting_page", "twice": "complete"}
+
+
+def test_ingest_rejects_polls_without_a_readable_instant(spark, tmp_path, monkeypatch):
+    from followscope import jobs
+    from followscope.plans import workspace
+    from followscope.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    for name in ("snapshots", "profiles", "accounts", "friend_pages"):
+        read_table(spark, data_dir("sf0.001"), name).write.parquet(f"{tmp_path}/{name}.parquet")
+    # Made-up pages with deliberately broken instants.
+    bad = [("zoe", "2024-13-01T00:00:00Z", 0, True, [1]), ("zoe", None, 0, True, [1])]
+    pages = spark.createDataFrame([dict(zip(("screen_name", "added_dt", "page", "is_last", "ids"), row)) for row in bad], ID_PAGES)
+    pages.write.parquet(f"{tmp_path}/follower_pages.parquet")
+    monkeypatch.setattr(workspace, "new_run_folder", lambda spark, purpose: f"{tmp_path}/{purpose}")
+    jobs.ingest(spark, str(tmp_path))
+    rejected = spark.read.parquet(f"{tmp_path}/ingest/rejected_polls").where("screen_name = 'zoe'").collect()
+    assert {(r.reason, r.added_text) for r in rejected} == {("bad instant", text) for _, text, *_ in bad}
