@@ -2,41 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXACT_BELOW = 200
-
 
 def approx_distinct_followers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct followers each account has ever had.
 
-    HyperLogLog++ per account (relative standard deviation `rsd`); accounts
-    whose estimate is small are counted exactly, so small audiences are
-    never off.
+    One theta sketch per account, large enough for the relative standard
+    deviation `rsd`. It counts exactly until it is full (16,384 ids for 0.01),
+    so small audiences are never off.
     """
-    members = clean.select("account_id", F.explode("followers").alias("member_id"))
-    est = members.groupBy("account_id").agg(
-        F.approx_count_distinct("member_id", rsd).alias("est")
-    )
-    small = est.where(F.col("est") < EXACT_BELOW).select("account_id")
-    exact = (
-        members.join(small, "account_id", "left_semi")
-        .distinct()
-        .groupBy("account_id")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    accounts = clean.select("account_id").distinct()
-    return (
-        accounts.join(est, "account_id", "left")
-        .join(exact, "account_id", "left")
-        .select(
-            "account_id",
-            F.coalesce(
-                F.col("exact").cast("double"), F.col("est").cast("double"), F.lit(0.0)
-            ).alias("estimate"),
-        )
-    )
+    size = math.ceil(-2 * math.log2(rsd))
+    members = clean.select("account_id", F.explode_outer("followers").alias("member_id"))
+    sketch = F.theta_sketch_agg("member_id", size)
+    return members.groupBy("account_id").agg(F.theta_sketch_estimate(sketch).cast("double").alias("estimate"))
 
 
 def minhash_signatures(sets: DataFrame, column: str, hashes: int) -> DataFrame:

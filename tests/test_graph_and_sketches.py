@@ -90,6 +90,15 @@ def test_distinct_follower_estimates_are_close(spark):
             assert abs(estimate - truth) <= 0.05 * truth
 
 
+def test_distinct_followers_are_exact_until_the_sketch_is_full(spark):
+    from followscope.operators.sketches import approx_distinct_followers
+
+    rows = [(k, list(range(1000 * k))) for k in range(11)] + [(10, list(range(5000, 12_000)))]
+    clean = spark.createDataFrame(rows, "account_id bigint, followers array<bigint>")
+    got = {r.account_id: r.estimate for r in approx_distinct_followers(clean).collect()}
+    assert got == {k: 1000.0 * k for k in range(10)} | {10: 12_000.0}
+
+
 def test_similar_audiences_are_found_and_scored(spark):
     # Made-up audiences: account k follows ids [10k, 10k + 60); neighbours
     # overlap strongly, distant accounts not at all.
