@@ -2,7 +2,8 @@
 
 1. Every text becomes the set of its word shingles, and the set a SetSketch: in
    each register the least of exponentially spread hash values, truncated to its
-   logarithm. Texts with equal sets are one class from here on.
+   logarithm. Texts with equal sets are one class from here on; sets count as
+   equal when their size and two 64-bit sums over all their shingles agree.
 2. Classes whose registers agree in a whole band meet in a bucket. Within it the
    likelihood of all registers together tells which may be similar enough; these
    are joined into clusters. Only enough links to hold a cluster together leave
@@ -48,7 +49,7 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     row = np.repeat(np.arange(len(texts)), counts)
     made = np.full(len(hashes), size, dtype=np.uint64)
     reach = np.arange(len(hashes)) + size <= np.repeat(words.rows[1:], counts)
-    for k in range(size):
+    for k in range(min(size, len(hashes))):
         made[: len(hashes) - k] = mix(made[: len(hashes) - k] * np.uint64(0x100000001B3) + hashes[k:])
     made, row = made[reach], row[reach]
     short = np.flatnonzero((counts > 0) & (counts < size))

@@ -5,8 +5,12 @@ import random
 import re
 import string
 
+import pyarrow as pa
+import pytest
+
 from followscope.llm.exact_dedup import exact_groups
-from followscope.llm.near_dedup import near_duplicates
+from followscope.llm.near_dedup import near_duplicates, shingle_sets
+from followscope.llm.textbatch import slices
 
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -70,5 +74,21 @@ def test_near_duplicates_in_blocks(spark, tmp_path, monkeypatch):
     assert {r.component_id for r in near_duplicates(spark, docs, str(tmp_path)).collect()} == {0}
 
 
+@pytest.mark.parametrize(
+    "texts", [[""], ["alone"], ["alone here"], ["one two three"], ["a b", "c"], ["a", "b", "c", "d e"], ["a b c d e"], ["a b c d e f"]]
+)
+def test_shingles_of_very_small_batches(texts):
+    made, bounds = shingle_sets(next(slices(pa.array(texts))), 5)
+    assert [int(n) for n in bounds[1:] - bounds[:-1]] == [len(shingles(t)) for t in texts]
+    assert len(made) == bounds[-1]
+
+
+def test_near_duplicates_with_one_short_text_left_in_a_batch(spark, tmp_path):
+    rows = [(i, "one two three four five six") for i in range(10_000)] + [(10_000, "two words")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    got = near_duplicates(spark, docs, str(tmp_path))
+    assert {(r.component_id, r["count"]) for r in got.groupBy("component_id").count().collect()} == {(0, 10_000), (10_000, 1)}
+
+
 def test_near_duplicates_of_an_empty_table(spark, tmp_path):
     assert near_duplicates(spark, spark.createDataFrame([], "doc_id bigint, text string"), str(tmp_path)).count() == 0
