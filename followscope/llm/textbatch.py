@@ -138,6 +138,14 @@ def hash_words(texts: Texts, words: Words, values: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
+def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of words, given the hashes of all words."""
+    powers, inverses = _power_tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * powers[: len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 class WordResults:
     """What a slow function gives for each distinct word, worked out once.
 
