@@ -103,11 +103,13 @@ def remove_repeated_passages(
     found = _written(known.mapInArrow(runs, run_schema), f"{folder}/runs")
 
     # Half windows of several documents, and whether they stand in different stretches.
+    # What is joined back to many rows of one key is written first, so that Spark may split that key's rows.
     halves = found.groupBy("half").agg(
         F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), (F.min("key") != F.max("key")).alias("mixed")
     )
-    alive = _written(found.join(halves.filter("least < most").select("half", "mixed"), "half").drop("half"), f"{folder}/alive")
-    holders = alive.groupBy("key", "key_too").agg(F.min("doc_id").alias("least"))
+    halves = _written(halves.filter("least < most").select("half", "mixed"), f"{folder}/halves")
+    alive = _written(found.join(halves, "half").drop("half"), f"{folder}/alive")
+    holders = _written(alive.groupBy("key", "key_too").agg(F.min("doc_id").alias("least")), f"{folder}/stretch_holders")
     judged = alive.join(holders, ["key", "key_too"]).select(*ROW, "first", "last", "mixed", (F.col("doc_id") > F.col("least")).alias("repeated"))
     judged = _written(judged.filter("repeated OR mixed"), f"{folder}/judged")
 
@@ -129,7 +131,7 @@ def remove_repeated_passages(
     window_schema = result_schema(texts, "doc_id", "text_key bigint, key bigint, key_too bigint, first int")
     edges = known.join(_spans(judged.filter("NOT repeated")), ROW).select(*ROW, "text", "spans")
     windows = _written(edges.mapInArrow(single_windows, window_schema), f"{folder}/windows")
-    holders = windows.groupBy("key", "key_too").agg(F.min("doc_id").alias("least"))
+    holders = _written(windows.groupBy("key", "key_too").agg(F.min("doc_id").alias("least")), f"{folder}/window_holders")
     later = windows.join(holders, ["key", "key_too"]).filter("doc_id > least").select(*ROW, "first", F.col("first").alias("last"))
     repeated = _spans(judged.filter("repeated").select(*ROW, "first", "last").union(later))
 
