@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followscope.llm import boilerplate, bpe, decontaminate, exact_dedup, language, near_dedup, passages, secrets, surrogates
+from followscope.llm import boilerplate, bpe, decontaminate, exact_dedup, language, near_dedup, passages, resampling, secrets, surrogates
 from followscope.llm import token_count, token_store
 from followscope.plans.workspace import new_run_folder
 from followscope.sources.tables import read_table
@@ -108,3 +108,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that lie in passages of an earlier one, and a digest of those left."""
     left = passages.remove_repeated_passages(spark, read_table(spark, root, "documents"), new_run_folder(spark, "passages"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the rank of those drawn for it."""
+    docs, target = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    return resampling.resample(spark, docs, target, new_run_folder(spark, "sample"))
