@@ -17,6 +17,8 @@ from followscope.llm.textbatch import Texts, Words, byte_classes, byte_values, h
 SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 SPANS = "array<struct<first:int,end:int>>"
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+#: The same words before A-Z are folded, as Spark counts them.
+ANY_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -122,58 +124,61 @@ def find_benchmark_passages(
     text_column: str = "text",
     item_column: str = "item_id",
     item_text_column: str = "text",
-    words_at_once: int = 2_000_000,
+    words_at_once: int = 500_000,
     cut: bool = False,
 ) -> DataFrame:
     """Words of every text that lie in passages of benchmark items.
 
     A passage is `window` consecutive words of an item, or the whole of a shorter
-    one. Words are compared after lower-casing A-Z. Items are sent to the tasks in
-    groups of at most `words_at_once` words (one item at least), each of which
-    becomes one automaton and one pass; a larger benchmark takes more passes, not
-    more memory per task. Null texts and items have no words. Rows with one
-    document id are counted one by one. Returns doc_id, n_words, items (sorted
-    as strings), and spans: [first, end) of the words hit, counted from 0; with
-    `cut` also rest, the text without those spans.
+    one. Words are compared after lower-casing A-Z. Items are dealt by hash into
+    groups of about `words_at_once` words, each of which becomes one automaton and
+    one pass; a larger benchmark takes more passes, not more memory in the driver
+    or a task. Null texts and items have no words. Rows with one document id are
+    counted one by one. Returns doc_id, n_words, items (sorted as strings),
+    whether a whole `window` was hit, and spans: [first, end) of the words hit, counted
+    from 0; with `cut` also rest, the text without those spans.
     """
-    columns = [F.col(item_column).cast("string"), F.col(item_text_column)]
-    groups: list[list[tuple[str, list[bytes]]]] = [[]]
-    size = 0
-    for item, text in benchmark.select(*columns).toLocalIterator():
-        words = words_of((text or "").encode())
-        if size + len(words) > words_at_once and groups[-1]:
-            groups.append([])
-            size = 0
-        groups[-1].append((str(item), words))
-        size += len(words)
+    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text"))
+    total = items.agg(F.sum(F.regexp_count("text", F.lit(ANY_WORD)))).first()[0] or 0
+    count = max(-(-total // words_at_once), 1)
+    group = F.pmod(F.xxhash64("item", "text"), F.lit(count))
     found = docs.select(
         F.col(id_column).alias("doc_id"),
         F.col(text_column).alias("text"),
         F.array().cast("array<string>").alias("items"),
         F.array().cast(SPANS).alias("spans"),
+        F.lit(False).alias("window"),
     )
-    for number, group in enumerate(groups, 1):
-        found = _scan(found, group, window, last=number == len(groups), cut=cut)
+    for number in range(count):
+        own = [(str(r.item), words_of((r.text or "").encode())) for r in items.filter(group == number).collect()]
+        found = _scan(found, own, window, last=number == count - 1, cut=cut)
     found = found.withColumnRenamed("text", "rest")
-    return found.select("doc_id", "n_words", "items", "spans", *["rest"] * cut)
+    return found.select("doc_id", "n_words", "items", "window", "spans", *["rest"] * cut)
 
 
 def remove_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, most_coverage: float = 0.1, text_column: str = "text", **options
+    docs: DataFrame,
+    benchmark: DataFrame,
+    most_coverage: float = 0.1,
+    short_coverage: float = 0,
+    text_column: str = "text",
+    **options,
 ) -> DataFrame:
     """`docs` without the passages of benchmark items.
 
     Documents of whose words more than `most_coverage` lie in such passages go;
-    from the others the passages are cut out. Documents without any stay as they
-    are, null texts included. `options` are those of `find_benchmark_passages`.
+    from the others the passages are cut out. Items shorter than a window may be
+    everyday words: a document that holds no others counts as clean if they make up at
+    most `short_coverage` of it. Clean documents stay as they are, null texts included. `options` are those of `find_benchmark_passages`.
     """
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs[text_column].alias("text"))
     found = find_benchmark_passages(rows, benchmark, id_column="row", cut=most_coverage > 0, **options)
     hit = F.aggregate("spans", F.lit(0), lambda total, s: total + s["end"] - s["first"])
-    kept = found.filter(hit <= most_coverage * F.col("n_words"))
+    clean = ~F.col("window") & (hit <= short_coverage * F.col("n_words"))
+    kept = found.filter(clean | (hit <= most_coverage * F.col("n_words")))
     if "rest" not in found.columns:
         return kept.select("doc_id.*")
-    text = F.when(F.size("spans") > 0, F.col("rest")).otherwise(F.col("doc_id")[text_column])
+    text = F.when(~clean, F.col("rest")).otherwise(F.col("doc_id")[text_column])
     return kept.select(*(text.alias(c) if c == text_column else F.col("doc_id")[c].alias(c) for c in docs.columns))
 
 
@@ -205,9 +210,10 @@ def _scan(docs: DataFrame, items: list[tuple[str, list[bytes]]], window: int, la
                 words = split_words(texts, in_word)
                 found = _matches_in(texts, words, automaton, vocabulary, values)
                 earlier = batch.slice(texts.first, len(texts))
-                items, spans = (earlier.column(k).to_pylist() for k in (2, 3))
+                items, spans, whole = (earlier.column(k).to_pylist() for k in (2, 3, 4))
                 for row, (own, places) in found.items():
                     items[row] = sorted({*items[row], *own})
+                    whole[row] |= any(s["end"] - s["first"] >= window for s in places)
                     spans[row] = _join(spans[row] + places)
                 columns = {
                     "doc_id": earlier.column(0),
@@ -215,6 +221,7 @@ def _scan(docs: DataFrame, items: list[tuple[str, list[bytes]]], window: int, la
                     "n_words": pa.array(words.counts(), pa.int64()),
                     "items": pa.array(items, pa.list_(pa.string())),
                     "spans": pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))),
+                    "window": pa.array(whole, pa.bool_()),
                 }
                 if last:
                     rest = [_without(texts, words, r, places) if places and cut else None for r, places in enumerate(spans)]
@@ -222,8 +229,8 @@ def _scan(docs: DataFrame, items: list[tuple[str, list[bytes]]], window: int, la
                 yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
 
     in_word, values = byte_classes(SEPARATORS), byte_values(True)
-    schema = result_schema(docs, "doc_id", f"text string, n_words bigint, items array<string>, spans {SPANS}")
-    rows = docs.select("doc_id", "text", "items", "spans")
+    schema = result_schema(docs, "doc_id", f"text string, n_words bigint, items array<string>, spans {SPANS}, window boolean")
+    rows = docs.select("doc_id", "text", "items", "spans", "window")
     return rows.mapInArrow(scan, schema)
 
 

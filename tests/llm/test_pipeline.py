@@ -25,6 +25,15 @@ def test_stages_keep_columns_and_drop_copies(spark):
     assert corpus_pipeline.STAGES[-1][1](spark, rows, folder).count() == len(left)
 
 
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    # Made-up texts: one is a near copy of another, and its id names an unrelated text as well.
+    text = " ".join(f"word{i}" for i in range(200))
+    rows = [(1, text), (7, f"{text} more"), (7, "an unrelated text of seven words only"), (None, "no id and no copy of anything")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = {r.text for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()}
+    assert len(left) == 3 and {rows[2][1], rows[3][1]} < left
+
+
 def test_empty_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     rows = spark.read.parquet(os.path.join(folder, "documents.parquet")).limit(0)
