@@ -47,14 +47,26 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    groups = near_dedup.near_duplicates(spark, docs, new_run_folder(spark, "near"))
-    return docs.join(groups.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates.
+
+    Rows are numbered and judged by their number, so that those which share an id
+    or have none are told apart. The numbers are written down before they are used.
+    """
+    folder = new_run_folder(spark, "near")
+    whole_rows(docs).withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{folder}/numbered")
+    numbered = spark.read.parquet(f"{folder}/numbered")
+    groups = near_dedup.near_duplicates(spark, numbered, folder, id_column="number")
+    copies = groups.filter(~F.col("kept")).select(F.col("doc_id").alias("number"))
+    return numbered.join(copies, "number", "left_anti").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a passage of a benchmark item."""
-    return decontaminate.remove_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"), most_coverage=0)
+    """Drop every document that holds a passage of a benchmark item.
+
+    Items of fewer words than a passage count if they make up more than half of the document.
+    """
+    items = read_table(spark, sf_dir, "benchmark")
+    return decontaminate.remove_benchmark_passages(docs, items, most_coverage=0, short_coverage=0.5)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
