@@ -512,6 +512,20 @@ def apply_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return store.changes()
 
 
+def withdraw_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Store the log, take back every snapshot that another record contradicts; return the change table.
+
+    A stored snapshot is doubtful if a valid record of its account and instant has
+    other members. It goes to the store's table of withdrawn snapshots.
+    """
+    from followscope.plans.store import ChangeLogStore
+
+    store = ChangeLogStore(spark, _run_folder(spark, "withdrawn"))
+    rejected = store.initialize(_t(spark, root, "snapshots"))
+    store.withdraw(rejected.where("status = 'conflict'").withColumn("reason", F.lit("contradicted by another record")))
+    return store.changes()
+
+
 def _store_and_new(spark: SparkSession, root: str):
     log, cut = _split_log(spark, root)
     keys = snap.winning_keys(log)

@@ -359,6 +359,17 @@ def union_events(branches: list[DataFrame]) -> DataFrame:
         out = out.unionByName(b.select(*EVENT_COLUMNS))
     return out.distinct()
 
+# The change log of the snapshots that no other record contradicts.
+WITHDRAW_SNAPSHOTS_SQL = DERIVE_EVENTS_SQL.replace(
+    "FROM snapshots",
+    """FROM snapshots WHERE (account_id, added_dt) NOT IN (
+    SELECT (account_id, added_dt) FROM snapshots
+    WHERE len(list_filter(followers, lambda x: x IS NULL)) = 0 AND len(list_filter(friends, lambda x: x IS NULL)) = 0
+    GROUP BY account_id, added_dt
+    HAVING count(DISTINCT (list_sort(list_distinct(followers)), list_sort(list_distinct(friends)))) > 1
+  )""",
+).replace("  WHERE followers IS NOT NULL", "  AND followers IS NOT NULL")
+
 # The four branches, each as a filter of the reference change log.
 NEW_FOLLOWERS_SQL = f"SELECT * FROM ({DERIVE_EVENTS_SQL}) WHERE relation = 'follower' AND verb = 'follow'"
 LOST_FOLLOWERS_SQL = f"SELECT * FROM ({DERIVE_EVENTS_SQL}) WHERE relation = 'follower' AND verb = 'unfollow'"

@@ -15,7 +15,7 @@ from followscope.operators.changes import derive_events
 from followscope.operators.snapshots import winning_keys
 from followscope.plans.store import ChangeLogStore
 from followscope.sources.tables import read_table
-from tests.compare import rows_of, same_rows
+from tests.compare import norm, rows_of, same_rows
 from tests.conftest import data_dir
 from tests.fixtures import F1, F1_EVENTS, F3, d, events_of, expected, snapshot_frame, utc
 
@@ -236,3 +236,42 @@ def test_a_late_record_reads_its_neighbours_and_rewrites_its_partition_only(spar
     assert {f.strip("/").split("/")[0] for f in changed} == {"end_date=2014-01-03", "end_date=2014-01-04"}
     assert not os.listdir(f"{store.root}/_staging")
     assert same_rows(rows_of(store.changes()), rows_of(derive_events(store.snapshots()))) is None
+
+
+def test_an_on_time_batch_reads_no_stored_date(spark):
+    store = fresh_store(spark)
+    # Made-up polls of six accounts, each last polled on a day of its own.
+    rows = [(a * 10 + n, a, list(range(a + n)), [n], d(n)) for a in range(1, 7) for n in range(1, a + 2)]
+    store.initialize(snapshot_frame(spark, rows))
+    wanted = []
+    read = store.snapshots
+    store.snapshots = lambda dates=None: wanted.append(dates) or read(dates)
+    store.apply(snapshot_frame(spark, [(500 + a, a, [1, a], [a], d(9 + a)) for a in range(1, 6)] + [(600, 1, [5], [], d(20))]))
+    assert wanted == []
+    del store.snapshots
+    assert same_rows(rows_of(store.changes()), rows_of(derive_events(store.snapshots()))) is None
+    assert same_rows(rows_of(store.latest().drop("account_bucket")), newest_of(store.snapshots())) is None
+
+
+def newest_of(snapshots):
+    newest = {}
+    for r in snapshots.collect():
+        newest[r.account_id] = max(newest.get(r.account_id, r), r, key=lambda x: x.added_dt)
+    return sorted((tuple(norm(v) for v in r) for r in newest.values()), key=repr)
+
+
+def test_withdrawing_what_was_added_restores_every_table(spark):
+    store = fresh_store(spark)
+    store.initialize(snapshot_frame(spark, [*F1[:1], *F1[2:3], *[(70, 8, [1], [], d(2)), (71, 8, [2], [], d(3))]]))
+    tables = lambda: [rows_of(t) for t in (store.snapshots(), store.changes(), store.latest())]
+    before = tables()
+    # Made-up polls: between two stored ones, after the last one, before the first one and of a new account.
+    added = [(80, 123, [9], [8], d(2, 3)), (81, 123, [9, 7], [8], d(2, 6)), (82, 123, [], [], d(9)), (83, 8, [5], [], d(1)), (84, 9, [1], [], d(1)), (85, 9, [2], [], d(2))]
+    store.apply(snapshot_frame(spark, added))
+    assert same_rows(rows_of(store.changes()), rows_of(derive_events(store.snapshots()))) is None
+    doubtful = snapshot_frame(spark, added).select("account_id", "added_dt", F.lit("made up").alias("reason"))
+    for _ in range(2):
+        store.withdraw(doubtful)
+        assert all(same_rows(got, want) is None for got, want in zip(tables(), before, strict=True))
+        assert {r.load_id: r.reason for r in store.withdrawn().collect()} == {r[0]: "made up" for r in added}
+        assert store.withdrawn().count() == len(added)

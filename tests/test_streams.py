@@ -143,3 +143,44 @@ def test_streams_read_tables_of_several_files(spark):
         want = rows_of(batch(spark, folder))
         assert want and same_rows(rows_of(stream(spark, folder)), want) is None, stream.__name__
     assert jobs.stream_follower_counts(spark, folder).count() == jobs.latest_snapshot(spark, folder).count()
+
+
+def test_later_pages_take_stored_polls_back(spark):
+    from followscope.plans.ingest import landed_snapshots
+    from followscope.plans.store import ChangeLogStore
+    from followscope.schemas import ACCOUNTS, ID_PAGES
+    from followscope.sources.landed import read_id_lists
+    from followscope.streaming.landed import incomplete_polls, start_page_stream
+    from tests.fixtures import d, snapshot_frame
+
+    base = scratch(spark)
+    log = snapshot_frame(spark, [(1, 5, [1], [2], d(1)), (2, 5, [1, 3], [2], d(4)), (3, 6, [9], [], d(1))])
+    spark.createDataFrame([(5, "five", None, d(1), d(1)), (6, "six", None, d(1), d(1))], ACCOUNTS).write.parquet(f"{base}/accounts")
+    day = lambda n: f"2014-01-0{n}T09:00:00+00:00"
+    # Made-up pages in order of landing. The poll of day 2 is complete until page 0 lands again with other
+    # ids; that of day 3 stays; that of day 4 is in the log; "six" gets a page beyond its last one.
+    followers = [
+        [("five", day(2), 0, True, [1, 7]), ("six", day(2), 0, True, [9, 8])],
+        [("five", day(3), 0, True, [1, 3, 7]), ("five", day(4), 0, True, [4])],
+        [("five", day(2), 0, True, [1]), ("six", day(2), 1, True, [5]), ("five", "no instant", 0, True, [])],
+    ]
+    friends = [[("five", day(n), 0, True, [2]) for n in (2, 3, 4)] + [("six", day(2), 0, True, [])]]
+    for name, landings in (("follower", followers), ("friend", friends)):
+        paths = [f"{base}/{name}-{i}" for i in range(len(landings))]
+        for path, rows in zip(paths, landings, strict=True):
+            spark.createDataFrame(rows, ID_PAGES).coalesce(1).write.parquet(path)
+        move_in(paths, f"{base}/{name}")
+    store = ChangeLogStore(spark, f"{base}/store")
+    store.initialize(log)
+    start_page_stream(
+        spark, f"{base}/follower", f"{base}/friend", f"{base}/accounts", store, f"{base}/pages", f"{base}/checkpoint", 1
+    ).awaitTermination()
+    assert {(r.account_id, r.added_dt.day) for r in store.withdrawn().collect()} == {(5, 2), (6, 2)}
+    at_once = ChangeLogStore(spark, f"{base}/at_once")
+    at_once.initialize(log)
+    pages = [spark.read.schema(ID_PAGES).parquet(f"{base}/{name}") for name in ("follower", "friend")]
+    at_once.apply(landed_snapshots(read_id_lists(*pages), spark.read.parquet(f"{base}/accounts"))[0])
+    assert same_rows(rows_of(store.changes()), rows_of(at_once.changes())) is None
+    assert same_rows(rows_of(store.snapshots()), rows_of(at_once.snapshots())) is None
+    reasons = {(r.screen_name, r.reason) for r in incomplete_polls(spark, f"{base}/pages", f"{base}/accounts").collect()}
+    assert ("five", "bad instant") in reasons and ("six", "followers conflicting_page") in reasons
