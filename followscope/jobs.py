@@ -54,9 +54,10 @@ def _publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _status(spark: SparkSession, log: DataFrame, run: str) -> DataFrame:
-    """The status of every log record, written by way of their digests, so the lists are read once."""
-    return _publish(spark, snap.judge(_publish(spark, snap.fingerprints(log), f"{run}/records")), f"{run}/status")
+def _judged(spark: SparkSession, log: DataFrame, run: str) -> tuple[DataFrame, DataFrame]:
+    """Digests and status of every log record, written one after the other, so the lists are read once."""
+    records = _publish(spark, snap.fingerprints(log), f"{run}/records")
+    return records, _publish(spark, snap.judge(records), f"{run}/status")
 
 
 # --- change log -----------------------------------------------------------
@@ -74,8 +75,7 @@ def derive_events(spark: SparkSession, root: str) -> DataFrame:
 
     run = _run_folder(spark, "changes")
     log = _t(spark, root, "snapshots")
-    status = _status(spark, log, run)
-    winners = status.where(F.col("status") == "accepted").select("account_id", "added_dt", "load_id")
+    winners = snap.accepted_keys(*_judged(spark, log, run))
     store = ChangeLogStore(spark, run, buckets=1)
     store.write_changes(chg.derive_events(log, winners))
     return store.changes()
@@ -88,8 +88,8 @@ def relationship_events(spark: SparkSession, root: str) -> DataFrame:
 
 def diff_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Net change between each account's earliest and latest clean snapshot."""
-    clean = _clean(spark, root)
-    return chg.diff_snapshots(clean, chg.first_last_pairs(clean))
+    log = _t(spark, root, "snapshots")
+    return chg.diff_snapshots(log, chg.first_last_pairs(snap.winning_keys(log)))
 
 
 # --- snapshot lookups -----------------------------------------------------
@@ -103,7 +103,7 @@ def quarantine_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """
     run = _run_folder(spark, "quarantine")
     log = _t(spark, root, "snapshots")
-    status = _status(spark, log, run)
+    _, status = _judged(spark, log, run)
     accepted = snap.record_join(log, status.where(F.col("status") == "accepted"), "left_semi")
     accepted.write.mode("overwrite").parquet(f"{run}/snapshots")
     rejected = snap.record_join(log, status.where(F.col("status") != "accepted"), "inner")
@@ -138,8 +138,8 @@ def snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_diff_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Net change of each account between its snapshots as of two instants."""
-    clean = _clean(spark, root)
-    return chg.diff_snapshots(clean, snap.pairs_as_of(clean, instant(BEFORE_2024), instant(DORMANT_SINCE)))
+    log = _t(spark, root, "snapshots")
+    return chg.diff_snapshots(log, snap.pairs_as_of(snap.winning_keys(log), instant(BEFORE_2024), instant(DORMANT_SINCE)))
 
 
 def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +164,7 @@ def previous_snapshot(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("id").alias("account_id"), F.col("observed_dt").alias("probe_dt"))
         .distinct()
     )
-    out = lookups.previous_snapshot(probes, _clean(spark, root))
+    out = lookups.previous_snapshot(probes, _t(spark, root, "snapshots"))
     return out.select(
         F.col("account_id").alias("id"),
         F.col("probe_dt").alias("observed_dt"),
@@ -732,8 +732,8 @@ def explode_members(spark: SparkSession, root: str) -> DataFrame:
 
 
 def member_anti_join(spark: SparkSession, root: str) -> DataFrame:
-    """The change log computed by anti-joins over one row per member (the form for huge lists)."""
-    return chg.diff_by_anti_join(_clean(spark, root))
+    """The change log computed from one row per member and window (the form for huge lists)."""
+    return chg.diff_by_member(_clean(spark, root))
 
 
 def orient_events(spark: SparkSession, root: str) -> DataFrame:
@@ -762,14 +762,8 @@ def abandoned_friends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_events(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct union of the four branches: the observer-free event log, built branch by branch."""
-    log = _t(spark, root, "snapshots")
-    branches = [
-        chg.single_branch(log, rel, verb)
-        for rel in ("follower", "friend")
-        for verb in ("follow", "unfollow")
-    ]
-    return chg.union_events(branches)
+    """Distinct union of the four branches, which one pass over the lists tells apart."""
+    return chg.relationship_events(_changes(spark, root))
 
 
 # --- sources and sinks on their own ---------------------------------------------

@@ -8,6 +8,10 @@ when the change happened.
 
 `changes` carries the observing account and the relation; the classic
 observer-free event log is its distinct five-column projection.
+
+Lists of very many members are cut into parts by a hash of the member. A part of
+one snapshot is compared with the same part of the next, so the diff of one account
+spreads over tasks and no shuffled row holds a whole long list.
 """
 
 from __future__ import annotations
@@ -15,9 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followscope.operators.snapshots import KEY, is_valid, record_join, snapshot_sequence, winning_keys
+from followscope.operators.snapshots import KEY, clean_at, is_valid, record_join, sized_winning_keys, snapshot_sequence, winning_keys
 from followscope.schemas import CHANGE_COLUMNS, EVENT_COLUMNS
 
+#: Members of a list that one row holds; longer lists are cut into parts of about this size.
+PART_MEMBERS = 4_000_000
+
 
 def _oriented(ids: Column, relation: str, verb: str) -> Column:
     """Turn a list of member ids into change structs of one relation and verb."""
@@ -61,19 +68,21 @@ def with_predecessors(placed: DataFrame) -> DataFrame:
     """Each snapshot beside its predecessor, in the columns that `diff_lists` takes.
 
     Input: clean snapshots with their successor's instant, columns
-    account_id, added_dt, next_dt, followers, friends. Both sides of the join
-    are the same table, so they share its exchange; an account's windows
-    spread over many tasks.
+    account_id, added_dt, next_dt, followers, friends, and part if lists are cut.
+    Both sides of the join are the same table, so they share its exchange; an
+    account's windows spread over many tasks.
     """
+    part = [c for c in placed.columns if c == "part"]
     earlier = placed.where(F.col("next_dt").isNotNull()).select(
         "account_id",
         F.col("added_dt").alias("event_start_dt"),
         F.col("next_dt").alias("event_end_dt"),
         F.col("followers").alias("prev_followers"),
         F.col("friends").alias("prev_friends"),
+        *part,
     )
-    later = placed.select("account_id", F.col("added_dt").alias("event_end_dt"), "followers", "friends")
-    return earlier.join(later, ["account_id", "event_end_dt"])
+    later = placed.select("account_id", F.col("added_dt").alias("event_end_dt"), "followers", "friends", *part)
+    return earlier.join(later, ["account_id", "event_end_dt", *part])
 
 
 def diff_consecutive(placed: DataFrame) -> DataFrame:
@@ -107,22 +116,46 @@ def changes_of_clean(clean: DataFrame) -> DataFrame:
     return diff_consecutive(placed)
 
 
-def place(snapshots: DataFrame, winners: DataFrame | None = None) -> DataFrame:
-    """The clean snapshots of a log, each with its successor's instant `next_dt`."""
-    seq = snapshot_sequence(winning_keys(snapshots) if winners is None else winners)
-    return record_join(snapshots.where(is_valid()), seq.select(*KEY, "load_id", "next_dt"), "inner")
+def in_parts(snapshots: DataFrame, longest: DataFrame, part_members: int) -> DataFrame:
+    """Snapshots with `part`: one row for each part of the lists of accounts with long ones.
+
+    `longest` has account_id and members, the length of its longest list. An account is
+    cut the same way at all times, and each snapshot has all parts, be they empty.
+    Few accounts are cut, so the join is one with a small table.
+    """
+    many = longest.select("account_id", F.ceil(F.col("members") / part_members).cast("int").alias("parts")).where("parts > 1")
+    cut = lambda ids: F.when(F.col("parts").isNull(), F.col(ids)).otherwise(
+        F.filter(ids, lambda member: F.pmod(F.xxhash64(member), F.col("parts")) == F.col("part"))
+    )
+    parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+    rows = snapshots.join(many, "account_id", "left").select("*", F.explode(parts).alias("part"))
+    return rows.withColumns({"followers": cut("followers"), "friends": cut("friends")}).drop("parts")
+
 
+def place(snapshots: DataFrame, winners: DataFrame | None = None, part_members: int = PART_MEMBERS) -> DataFrame:
+    """The clean snapshots of a log, each with its successor's instant `next_dt`.
+
+    Long lists are cut into parts if `winners` tell the number of `members`, as
+    those found here do.
+    """
+    winners = sized_winning_keys(snapshots) if winners is None else winners
+    valid = snapshots.where(is_valid())
+    if "members" in winners.columns:
+        valid = in_parts(valid, winners.groupBy("account_id").agg(F.max("members").alias("members")), part_members)
+    seq = snapshot_sequence(winners.select(*KEY, "load_id"))
+    return record_join(valid, seq.select(*KEY, "load_id", "next_dt"), "inner")
 
-def derive_events(snapshots: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+
+def derive_events(snapshots: DataFrame, winners: DataFrame | None = None, part_members: int = PART_MEMBERS) -> DataFrame:
     """The full change log of a snapshot log: clean it, pair consecutive snapshots, diff.
 
     The winners per key (account_id, added_dt, load_id) are found from keys
     and load ids alone; the lists are then read once, joined to their place
     in the account's sequence and diffed against their predecessor. Passing
     `winners` already materialized (they are small) saves the scans of the
-    lists that finding them needs.
+    lists that finding them needs. Lists of more than `part_members` are cut.
     """
-    return diff_consecutive(place(snapshots, winners))
+    return diff_consecutive(place(snapshots, winners, part_members))
 
 
 def relationship_events(changes: DataFrame) -> DataFrame:
@@ -130,13 +163,38 @@ def relationship_events(changes: DataFrame) -> DataFrame:
     return changes.select(*EVENT_COLUMNS).distinct()
 
 
-def diff_snapshots(clean: DataFrame, pairs: DataFrame) -> DataFrame:
+def diff_snapshots(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
     """Net change between chosen snapshots (account_id, prev_dt, added_dt), adjacent or not.
 
     Pairs whose instants are not both clean snapshots of the account give
-    nothing. Swapping the two instants swaps the verbs.
+    nothing. Swapping the two instants swaps the verbs. Only the lists of the
+    chosen snapshots are moved; with a change log at hand, `net_changes` needs none.
     """
-    return diff_windows(clean, pairs)
+    ends = pairs.select(*KEY).union(pairs.select("account_id", "prev_dt")).distinct()
+    return diff_windows(clean_at(snapshots, winning_keys(snapshots), ends), pairs)
+
+
+def net_changes(changes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Net change between snapshots (account_id, prev_dt, added_dt), worked out from the change log alone.
+
+    A member's follows and unfollows take turns, so between two snapshots one kind
+    outnumbers the other by one at most, and that is the net change. Equals
+    `diff_snapshots` for pairs of clean snapshots with prev_dt before added_dt.
+    """
+    inside = changes.join(pairs.select("account_id", "prev_dt", "added_dt").distinct(), "account_id").where(
+        (F.col("event_start_dt") >= F.col("prev_dt")) & (F.col("event_end_dt") <= F.col("added_dt"))
+    )
+    step = F.when(F.col("verb") == "follow", 1).otherwise(-1)
+    net = inside.groupBy("account_id", "relation", "subject_id", "object_id", "prev_dt", "added_dt").agg(F.sum(step).alias("net"))
+    return net.where("net <> 0").select(
+        "account_id",
+        "relation",
+        "subject_id",
+        F.when(F.col("net") > 0, "follow").otherwise("unfollow").alias("verb"),
+        "object_id",
+        F.col("prev_dt").alias("event_start_dt"),
+        F.col("added_dt").alias("event_end_dt"),
+    )
 
 
 def first_last_pairs(clean: DataFrame) -> DataFrame:
@@ -289,42 +347,39 @@ def orient(members: DataFrame, keep_member: bool = False) -> DataFrame:
 
 
 def member_changes(clean: DataFrame) -> DataFrame:
-    """Member-level changes of consecutive snapshots, by anti-joins over one row per member.
+    """Member-level changes of consecutive snapshots, from one row per member and window.
 
     Output: account_id, relation, member_id, verb, event_start_dt,
-    event_end_dt. For accounts whose lists are too long to hold in one row:
-    members of each snapshot are keyed by the window they close (their own
-    instant) and by the window they open (the successor's instant); a member
-    on one side of a window but not the other is a change. Joins are keyed by
-    (account, window, relation, member), so a single account spreads over all
-    tasks. Windows come from the table of snapshot keys, so an emptied list
-    still yields its unfollows.
+    event_end_dt. For accounts whose lists are too long to compare in one row:
+    each member of a snapshot is noted in the window that the snapshot closes and
+    in the one it opens. One aggregate by account, window, relation and member tells
+    who was noted on one side only. A single account spreads over all tasks, and
+    members move once. An emptied list still yields its unfollows, which the
+    snapshot before notes.
     """
-    seq = snapshot_sequence(clean.select(*KEY))
-    members = explode_members(clean)
-    keys = ["account_id", "event_end_dt", "relation", "member_id"]
-    later = members.join(seq.where(F.col("prev_dt").isNotNull()).select(*KEY, "prev_dt"), KEY).select(
-        "account_id",
-        F.col("added_dt").alias("event_end_dt"),
-        "relation",
-        "member_id",
-        F.col("prev_dt").alias("event_start_dt"),
+    seq = snapshot_sequence(clean.select(*KEY)).select(*KEY, "prev_dt", "next_dt")
+    side = lambda start, end, later: F.struct(
+        F.col(start).alias("event_start_dt"), F.col(end).alias("event_end_dt"), F.lit(later).alias("later")
     )
-    earlier = members.join(seq.where(F.col("next_dt").isNotNull()).select(*KEY, "next_dt"), KEY).select(
+    lists = clean.join(seq, KEY).select(
         "account_id",
-        F.col("next_dt").alias("event_end_dt"),
-        "relation",
-        "member_id",
-        F.col("added_dt").alias("event_start_dt"),
+        F.array(side("prev_dt", "added_dt", True), side("added_dt", "next_dt", False)).alias("sides"),
+        F.explode(F.create_map(F.lit("follower"), "followers", F.lit("friend"), "friends")).alias("relation", "ids"),
     )
-    gained = later.join(earlier, keys, "left_anti").withColumn("verb", F.lit("follow"))
-    lost = earlier.join(later, keys, "left_anti").withColumn("verb", F.lit("unfollow"))
-    return gained.unionByName(lost).select(
-        "account_id", "relation", "member_id", "verb", "event_start_dt", "event_end_dt"
+    members = lists.select("account_id", "relation", "sides", F.explode("ids").alias("member_id"))
+    noted = members.select("account_id", "relation", "member_id", F.inline("sides")).where(
+        F.col("event_start_dt").isNotNull() & F.col("event_end_dt").isNotNull()
+    )
+    both = noted.groupBy("account_id", "relation", "member_id", "event_start_dt", "event_end_dt").agg(
+        F.min("later").alias("always_later"), F.max("later").alias("ever_later")
+    )
+    verb = F.when(F.col("always_later"), "follow").otherwise("unfollow")
+    return both.where(F.col("always_later") == F.col("ever_later")).select(
+        "account_id", "relation", "member_id", verb.alias("verb"), "event_start_dt", "event_end_dt"
     )
 
 
-def diff_by_anti_join(clean: DataFrame) -> DataFrame:
+def diff_by_member(clean: DataFrame) -> DataFrame:
     """The change log from `member_changes`, oriented into subject, verb and object."""
     return orient(member_changes(clean))
 
@@ -352,13 +407,6 @@ def single_branch(snapshots: DataFrame, relation: str, verb: str) -> DataFrame:
     )
 
 
-def union_events(branches: list[DataFrame]) -> DataFrame:
-    """Distinct union of the branches' events (subject, verb, object, window)."""
-    out = branches[0].select(*EVENT_COLUMNS)
-    for b in branches[1:]:
-        out = out.unionByName(b.select(*EVENT_COLUMNS))
-    return out.distinct()
-
 # The change log of the snapshots that no other record contradicts.
 WITHDRAW_SNAPSHOTS_SQL = DERIVE_EVENTS_SQL.replace(
     "FROM snapshots",

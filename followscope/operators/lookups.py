@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from followscope.functions.time import hour_bucket
-from followscope.operators.snapshots import KEY, with_id_sets
+from followscope.operators.snapshots import KEY, clean_at, winning_keys, with_id_sets
 from followscope.sources.landed import stamp_sql
 
 
@@ -66,15 +66,17 @@ def asof_before(
     )
 
 
-def previous_snapshot(probes: DataFrame, clean: DataFrame) -> DataFrame:
-    """For each probe (account_id, probe_dt), the clean snapshot strictly before it.
+def previous_snapshot(probes: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """For each probe (account_id, probe_dt), the log's clean snapshot strictly before it.
 
+    Snapshots are chosen by their keys, and only then are their lists read.
     Output: account_id, probe_dt, added_dt, followers, friends (sorted
     sets); all null when there is no earlier snapshot. Never crosses accounts.
     """
-    matched = asof_before(probes.select("account_id", "probe_dt"), clean.select(*KEY))
+    winners = winning_keys(snapshots)
+    matched = asof_before(probes.select("account_id", "probe_dt"), winners.select(*KEY))
     wanted = matched.select("account_id", F.col("match_dt").alias("added_dt")).distinct()
-    found = clean.select(*KEY, "followers", "friends").join(wanted, KEY, "left_semi")
+    found = clean_at(snapshots, winners, wanted).select(*KEY, "followers", "friends")
     lists = with_id_sets(found).withColumnRenamed("added_dt", "match_dt")
     return matched.join(lists, ["account_id", "match_dt"], "left").select(
         "account_id",

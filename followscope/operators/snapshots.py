@@ -87,6 +87,12 @@ def fingerprints(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def accepted_keys(records: DataFrame, status: DataFrame) -> DataFrame:
+    """Key and load_id of the accepted ones of `fingerprints`, with the size of the larger of both sets as `members`."""
+    accepted = record_join(records, status.where(F.col("status") == "accepted"), "left_semi")
+    return accepted.select(*KEY, "load_id", F.greatest("sets.follower_set.n", "sets.friend_set.n").alias("members"))
+
+
 def judge(records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Status of every record of `fingerprints`: accepted, replay, conflict or invalid (with a reason).
 
@@ -181,6 +187,17 @@ def winning_keys(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def sized_winning_keys(snapshots: DataFrame) -> DataFrame:
+    """`winning_keys` with the length of the longest list found at the key as `members`."""
+    longest = F.max(F.greatest(F.size("followers"), F.size("friends")))
+    return snapshots.where(is_valid()).groupBy(*KEY).agg(F.min("load_id").alias("load_id"), longest.alias("members"))
+
+
+def clean_at(snapshots: DataFrame, winners: DataFrame, keys: DataFrame) -> DataFrame:
+    """The clean snapshots of a log with the given keys; the lists of no others are moved."""
+    return record_join(snapshots.where(is_valid()), winners.join(keys, KEY, "left_semi"), "left_semi")
+
+
 def consecutive_pairs(clean: DataFrame) -> DataFrame:
     """(account_id, prev_dt, added_dt) for every clean snapshot that has a predecessor."""
     seq = snapshot_sequence(clean.select(*KEY))

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from followscope.operators.changes import (
+    CHANGE_COLUMNS,
     derive_events,
     diff_snapshots,
     first_last_pairs,
+    net_changes,
+    place,
     relationship_events,
 )
 from followscope.operators.snapshots import clean_snapshots, quarantine_snapshots
 from followscope.plans.late import replay_consistency
+from tests.compare import rows_of
 from tests.fixtures import F1, F1_EVENTS, F3, d, events_of, expected, snapshot_frame, utc
 
 
@@ -208,3 +214,33 @@ def test_difference_as_of_two_instants_and_dormant_accounts(spark):
     assert diff(4, 5) == set()
     found = [(r.account_id, r.follower_count, r.friend_count) for r in snap.dormant_accounts(clean, at(4)).collect()]
     assert found == [(8, 1, 0)]
+
+
+def random_log(spark, seed):
+    """Made-up polls of one account with long lists and two with short ones, an emptied list among them."""
+    rng = random.Random(seed)
+    rows = []
+    for account, most in ((1, 300), (2, 4), (3, 1)):
+        for n in range(1, 9):
+            members = lambda: [] if n == 5 else rng.sample(range(10, 10 + 2 * most), rng.randint(0, most))
+            rows.append((len(rows), account, members(), members(), d(n)))
+    return snapshot_frame(spark, rows)
+
+
+def test_long_lists_are_compared_in_parts(spark):
+    log = random_log(spark, 1)
+    cut = place(log, part_members=20)
+    longest = cut.select("account_id", "part", F.size("followers").alias("n")).collect()
+    assert max(r.n for r in longest) < 60 and len({r.part for r in longest if r.account_id == 1}) > 10
+    assert {r.part for r in longest if r.account_id > 1} == {0}
+    want = rows_of(derive_events(log))
+    assert want and rows_of(derive_events(log, part_members=20)) == want
+
+
+def test_net_changes_of_the_log_equal_those_of_the_lists(spark):
+    log = random_log(spark, 2)
+    rng = random.Random(3)
+    pairs = {(a, *sorted(rng.sample([d(n) for n in range(1, 9)], 2))) for a in (1, 2, 3) for _ in range(8)}
+    pairs = spark.createDataFrame(sorted(pairs), "account_id bigint, prev_dt timestamp, added_dt timestamp")
+    want = rows_of(diff_snapshots(log, pairs).select(*CHANGE_COLUMNS))
+    assert want and rows_of(net_changes(derive_events(log), pairs).select(*CHANGE_COLUMNS)) == want

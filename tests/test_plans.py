@@ -118,3 +118,25 @@ def test_cut_offs_reach_every_scan_of_the_log(spark, name, pushed):
     plan = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "added_dt" in line]
     assert scans and all(pushed in line for line in scans)
+
+
+def test_one_pass_tells_all_branches_apart(spark, large_tables):
+    whole, one = (executed(f(spark, data_dir("sf0.001"))) for f in (jobs.union_events, jobs.new_followers))
+    assert list_scans(whole) == list_scans(one)
+
+
+def test_member_changes_move_members_once_and_join_none(spark, large_tables):
+    plan = executed(changes.member_changes(log(spark).where("followers IS NOT NULL")))
+    assert "LeftAnti" not in plan
+    assert sum("Exchange hashpartitioning(account_id" in line and "member_id" in line for line in plan.splitlines()) == 1
+
+
+def test_the_lookup_index_and_the_net_change_hold_no_list(spark):
+    from followscope.plans.sql_functions import INDEX_VIEW, register_sql_functions
+    from followscope.schemas import CHANGES
+
+    register_sql_functions(spark, snapshots.clean_snapshots(log(spark)))
+    assert spark.table(INDEX_VIEW).columns == ["account_id", "added_dt", "next_dt", "cover_day"]
+    pairs = spark.createDataFrame([], "account_id bigint, prev_dt timestamp, added_dt timestamp")
+    stored = spark.createDataFrame([], CHANGES)
+    assert "followers" not in plan_text(changes.net_changes(stored, pairs))
