@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,27 +35,43 @@ def match_spans(text: Column, pattern: str, group: int, least: int) -> Column:
         F.transform(whole, F.length).alias("size"),
         F.transform(judged, F.length).alias("judged"),
     )
+
+    def spans(steps: Column) -> Column:
+        before = sums_before(F.transform(steps, lambda step: step["gap"] + step["size"]))
+        kept = F.filter(F.arrays_zip(steps.alias("step"), before.alias("at")), lambda x: x["step"]["judged"] >= least)
+        start = lambda x: x["at"] + x["step"]["gap"]
+        return F.transform(kept, lambda x: F.struct(start(x).alias("start"), (start(x) + x["step"]["size"]).alias("end")))
+
     none = F.array().cast("array<struct<start:int,end:int>>")
-    walked = F.aggregate(
-        F.slice(steps, F.lit(1), F.size(whole)),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda done, step: F.struct(
-            (done["at"] + step["gap"] + step["size"]).alias("at"),
-            F.when(
-                step["judged"] >= least,
-                F.array_append(
-                    done["spans"],
-                    F.struct(
-                        (done["at"] + step["gap"]).alias("start"),
-                        (done["at"] + step["gap"] + step["size"]).alias("end"),
-                    ),
-                ),
-            )
-            .otherwise(done["spans"])
-            .alias("spans"),
-        ),
-    )
-    return F.when(text.rlike(pattern), walked["spans"]).otherwise(none)
+    return F.when(text.rlike(pattern), evaluated_once(F.slice(steps, F.lit(1), F.size(whole)), spans)).otherwise(none)
+
+
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, where `use` may mention the value many times."""
+    return F.transform(F.array(value), use)[0]
+
+
+def sums_before(numbers: Column, block: int = 256) -> Column:
+    """For each number of an array, the sum of those before it.
+
+    Appending to an array copies it. So sums are first taken within blocks, then over
+    the blocks' totals, which keeps the work in proportion for arrays of millions.
+    """
+
+    def sums(part: Column) -> Column:  # one more than there are numbers; the last is the total
+        return F.aggregate(part, F.array(F.lit(0)), lambda done, x: F.array_append(done, F.element_at(done, -1) + x))
+
+    def moved(parts: Column) -> Column:
+        firsts = sums(F.transform(parts, lambda part: F.element_at(part, -1)))
+        placed = F.arrays_zip(parts.alias("part"), F.slice(firsts, F.lit(1), F.size(parts)).alias("first"))
+        within = lambda x: F.transform(F.slice(x["part"], F.lit(1), F.size(x["part"]) - 1), lambda n: n + x["first"])
+        return F.flatten(F.transform(placed, within))
+
+    def in_blocks(numbers: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(block))
+        return F.transform(firsts, lambda first: sums(F.slice(numbers, first, F.lit(block))))
+
+    return evaluated_once(evaluated_once(numbers, in_blocks), moved)
 
 
 def result_schema(docs: DataFrame, id_column: str, rest: str) -> StructType:

@@ -163,7 +163,12 @@ def train_language_model(
         place = F.row_number().over(Window.partitionBy(*group).orderBy("at", "id"))
         ranked = ranked.withColumn("place", place).filter(F.col("place") <= texts_per_label)
     chosen = ranked.select("id").toArrow()["id"].to_pylist()
-    sample = usable.filter(F.col(id_column).isin(chosen)).select(id_column, text_column, label_column).toArrow()
+    sample = usable.filter(F.col(id_column).isin(chosen)).select(id_column, text_column, label_column)
+    # An id may name many rows, of which only the least texts are wanted.
+    for group in ((label_column, F.pmod(F.xxhash64(text_column), F.lit(16))), (label_column,)):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64(id_column), id_column, text_column))
+        sample = sample.withColumn("place", place).filter(F.col("place") <= texts_per_label).drop("place")
+    sample = sample.toArrow()
     sample = sample.sort_by(id_column).combine_chunks()
     if not len(sample):
         return None
