@@ -88,7 +88,12 @@ def _page_rows(follower_pages: DataFrame, friend_pages: DataFrame) -> DataFrame:
 
 
 def read_id_lists(follower_pages: DataFrame, friend_pages: DataFrame) -> DataFrame:
-    """Merge landed pages into one list per poll and relation, with a completeness status.
+    """Merge landed pages into one list per poll and relation; see `merge_pages`."""
+    return merge_pages(_page_rows(follower_pages, friend_pages))
+
+
+def merge_pages(rows: DataFrame) -> DataFrame:
+    """One list per poll and relation from distinct pages, with a completeness status.
 
     A poll is (relation, screen_name, instant); different texts of one
     instant form one poll. Status: 'conflicting_page' (two different rows
@@ -96,7 +101,6 @@ def read_id_lists(follower_pages: DataFrame, friend_pages: DataFrame) -> DataFra
     'no_last_page', 'missing_page' or 'complete'. member_ids holds the
     distinct ids of a complete poll in ascending order, else null.
     """
-    rows = _page_rows(follower_pages, friend_pages)
     per_page = rows.groupBy(*POLL, "page").agg(
         F.count(F.lit(1)).alias("versions"),
         F.max(F.col("is_last").cast("int")).alias("last_flag"),

@@ -28,22 +28,15 @@ def test_scores_beat_a_constant_rate_on_the_next_window(spark):
         .where(F.col("verb") == "unfollow")
         .select("account_id", F.col("subject_id").alias("member_id"), F.lit(1).alias("left"))
     )
-    rows = (
-        scores.join(outcome, ["account_id", "member_id"], "left")
-        .select("score", F.coalesce("left", F.lit(0)).alias("left"))
-        .collect()
-    )
-    assert rows and all(0.0 < r.score <= 1.0 for r in rows)
-    n = len(rows)
-    base = sum(r.left for r in rows) / n
-    base = min(max(base, 1e-6), 1 - 1e-6)
-
-    def loss(p, y):
-        p = min(max(p, 1e-6), 1 - 1e-6)
-        return -(y * math.log(p) + (1 - y) * math.log(1 - p))
-
-    model = sum(loss(r.score, r.left) for r in rows) / n
-    constant = sum(loss(base, r.left) for r in rows) / n
+    judged = scores.join(outcome, ["account_id", "member_id"], "left").select("score", F.coalesce("left", F.lit(0)).alias("left"))
+    bounded = lambda p: F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
+    loss = lambda p: F.avg(-F.when(F.col("left") == 1, F.log(bounded(p))).otherwise(F.log(1 - bounded(p))))
+    totals = judged.agg(
+        F.min("score").alias("least"), F.max("score").alias("most"), F.avg("left").alias("rate"), loss(F.col("score")).alias("model")
+    ).first()
+    assert 0.0 < totals.least and totals.most <= 1.0
+    rate = min(max(totals.rate, 1e-6), 1 - 1e-6)
+    constant = -(totals.rate * math.log(rate) + (1 - totals.rate) * math.log(1 - rate))
     # The constant baseline even knows the held-out rate; the model, which
     # never sees the outcome, must still do at least as well.
-    assert model <= constant
+    assert totals.model <= constant

@@ -207,3 +207,44 @@ def test_polls_are_stored_once_complete_and_named(spark):
     changed = {(r.subject_id, r.verb, r.object_id) for r in store.log.changes().collect()}
     assert changed == {(3, "unfollow", 123), (9, "follow", 123), (123, "unfollow", 201), (123, "unfollow", 202)}
     assert store.log.snapshots().where(F.col("account_id") == 77).first().followers == [7]
+
+
+def test_json_files_are_ingested_alike_however_they_are_split(spark, tmp_path):
+    import json
+
+    from followscope.plans.json_files import ingest_json_files
+    from followscope.plans.store import ChangeLogStore
+    from followscope.schemas import ACCOUNTS
+    from tests.compare import rows_of
+    from tests.fixtures import d, events_of, expected, snapshot_frame
+
+    # Made-up responses: "new" is first named by a profile; one poll gets a page twice, one a conflicting page.
+    page = lambda name, n, ids, k=0, last=True: json.dumps(
+        {"screen_name": name, "added_dt": f"2014-01-0{n}T09:00:00Z", "page": k, "is_last": last, "ids": ids}
+    )
+    lines = {
+        "follower_ids": [page("five", 2, [1], last=False), page("five", 2, [7], 1), page("five", 3, [1]), page("five", 3, [2]), page("new", 2, [5]), '{"cut'],
+        "friend_ids": [page("five", 2, []), page("five", 3, []), page("new", 2, []), page("nobody", 2, [])],
+        "profile": [json.dumps({"id": 6, "screen_name": "new", "observed_dt": "2014-01-01T09:00:00Z"}), "12"],
+    }
+    accounts = spark.createDataFrame([(5, "five", None, d(1), d(1))], ACCOUNTS)
+    results = []
+    for name, size in (("one", 100), ("many", 1)):
+        for kind, own in lines.items():
+            (tmp_path / name / kind).mkdir(parents=True)
+            for at in range(0, len(own), size):
+                for copy in ("a", "b") if size == 1 else ("a",):
+                    (tmp_path / name / kind / f"{9 - at}{copy}.json").write_text("\n".join(own[at : at + size]) + "\n")
+        store = ChangeLogStore(spark, str(tmp_path / name / "store"))
+        store.initialize(snapshot_frame(spark, [(1, 5, [1, 2], [], d(1)), (2, 6, [], [], d(1))]))
+        for again in ("first", "second"):
+            out = str(tmp_path / name / again)
+            ingest_json_files(spark, str(tmp_path / name), accounts, store, out)
+            results.append([rows_of(store.changes()), rows_of(spark.read.parquet(f"{out}/rejected_polls"))])
+    assert all(r == results[0] for r in results)
+    changes = {(7, "follow", 5, d(1), d(2)), (2, "unfollow", 5, d(1), d(2)), (5, "follow", 6, d(1), d(2))}
+    assert events_of(store.changes()) == expected(changes)
+    unreadable = spark.read.parquet(f"{tmp_path}/one/first/unreadable").collect()
+    assert {(r.file.rsplit("/", 2)[1], r.line, r.reason) for r in unreadable} == {("follower_ids", '{"cut', "not json"), ("profile", "12", "not json")}
+    reasons = {(name, reason) for name, _, reason in results[0][1]}
+    assert reasons == {("five", "followers conflicting_page"), ("nobody", "no follower list")}
