@@ -569,7 +569,10 @@ def repair_late_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Each late snapshot (in load_id order) with the window it split."""
     from followscope.plans.late import repair_late_snapshots as late
 
-    return late(snap.winning_keys(_t(spark, root, "snapshots")))
+    # The keys are looked up many times, so the lists that decide which are valid are read once.
+    path = _run_folder(spark, "late")
+    snap.winning_keys(_t(spark, root, "snapshots")).write.parquet(path)
+    return late(spark.read.parquet(path))
 
 
 def verify_change_log(spark: SparkSession, root: str) -> DataFrame:

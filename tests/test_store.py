@@ -6,6 +6,7 @@ import itertools
 import os
 import uuid
 from collections import defaultdict
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,6 +168,26 @@ def test_late_snapshot_neighbours_across_days_match_brute_force(spark):
     assert got == want and len(got) > 20
 
 
+def test_late_snapshots_of_long_histories(spark):
+    import random
+
+    from followscope.plans.late import FAN_OUT, _bucketed, block_minima, repair_late_snapshots
+
+    # Made-up arrivals over 13 years around 1970: one account filled in backwards, one in any
+    # order, one whose first poll is followed by all later ones and then by those in between.
+    rng = random.Random(6)
+    days = sorted(rng.sample(range(-1500, 3300), 400))
+    instants = [datetime(1970, 1, 1, 5, tzinfo=timezone.utc) + timedelta(days=x) for x in days]
+    shuffled = rng.sample(range(400), 400)
+    rows = [(1, t, 400 - i) for i, t in enumerate(instants)] + [(2, t, shuffled[i]) for i, t in enumerate(instants)]
+    rows += [(3, t, i if i == 0 or i > 390 else 1000 + i) for i, t in enumerate(instants)]
+    df = spark.createDataFrame(rows, "account_id bigint, added_dt timestamp, load_id bigint")
+    got = {tuple(r) for r in repair_late_snapshots(df).collect()}
+    assert got == brute_force_late([(a, utc(t), load) for a, t, load in rows]) and len(got) > 1000
+    siblings = block_minima(_bucketed(df)).groupBy("account_id", "level", "parent").count()
+    assert siblings.agg({"count": "max"}).first()[0] <= FAN_OUT
+
+
 def test_straddled_windows_on_made_up_keys_match_brute_force(spark):
     import random
 
