@@ -36,16 +36,19 @@ def drop_site_boilerplate(
     html_column: str = "html",
     ratio: float = 0.3,
     least_pages: int = 3,
-    salts: int = 16,
 ) -> DataFrame:
     """Text of every page without the lines that its site repeats.
 
     A line is boilerplate on a host when at least `least_pages` of the host's
-    pages hold it and they are more than `ratio` of all its pages. A host has at
-    most (mean lines per page / ratio) such lines however many pages it has, so
-    they travel as one array per host; the pages of a large host are dealt over
-    `salts` groups, each with its own copy of the array. Pages without a host
-    count as one host "". Repeated page ids count as pages of their own.
+    pages hold it and they are more than `ratio` of all its pages; so a host with
+    fewer pages than that keeps every line, as nothing shows what it repeats.
+    Pages without a host, null URLs included, count as one host "". A null page
+    has no lines. Repeated page ids count as pages of their own. An empty table
+    gives an empty result.
+
+    A host has at most (mean lines per page / ratio) boilerplate lines however many
+    pages it has, so they travel as one array per host. The pages of a large host are
+    dealt over several groups, each with its own copy of the array.
 
     Returns page_id, host, text (kept lines joined by line feeds), n_lines, n_dropped.
     """
@@ -53,6 +56,8 @@ def drop_site_boilerplate(
         F.col(id_column).alias("page_id"), host_of(F.col(url_column)).alias("host"), html_lines(F.col(html_column)).alias("lines")
     )
     totals = pages.groupBy(host_of(F.col(url_column)).alias("host")).agg(F.count(F.lit(1)).alias("pages"))
+    large = large_hosts(totals, pages.count(), int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    groups = F.coalesce("groups", F.lit(1))
     frequent = (
         read.select("host", F.explode(F.array_distinct("lines")).alias("line"))
         .groupBy("host", "line")
@@ -62,12 +67,14 @@ def drop_site_boilerplate(
         .filter(F.col("holders") > ratio * F.col("pages"))
         .groupBy("host")
         .agg(F.collect_list("line").alias("boilerplate"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .join(F.broadcast(large), "host", "left")
+        .select("host", "boilerplate", F.explode(F.sequence(F.lit(0), groups - 1)).alias("group"))
     )
     kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("boilerplate", line), F.lit(False)))
     return (
-        read.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(salts)).cast("int"))
-        .join(frequent, ["host", "salt"], "left")
+        read.join(F.broadcast(large), "host", "left")
+        .withColumn("group", F.pmod(F.xxhash64("page_id", "lines"), groups).cast("int"))
+        .join(frequent, ["host", "group"], "left")
         .withColumn("kept", kept)
         .select(
             "page_id",
@@ -77,3 +84,12 @@ def drop_site_boilerplate(
             (F.size("lines") - F.size("kept")).alias("n_dropped"),
         )
     )
+
+
+def large_hosts(totals: DataFrame, all_pages: int, parts: int) -> DataFrame:
+    """Hosts with more than one of `parts` equal shares of all pages, and the number of `groups` that makes theirs no larger.
+
+    There are fewer than `parts` such hosts, so the result can be broadcast.
+    """
+    shares = F.col("pages") * parts / max(all_pages, 1)
+    return totals.filter(shares > 1).select("host", F.ceil(shares).cast("int").alias("groups"))
