@@ -7,15 +7,17 @@ so two of them cannot meet; mail addresses and names are drawn from a space too
 large to expect it, and a check over all entities confirms that none did.
 
 A name is recognised by the title before it; within the same text its other
-mentions are then replaced too, whole or by family or given name. Not detected:
-- people whom a text never mentions with a title of `HONORIFICS`, words of a name
-  after its second, initials, and inflected forms of a name;
+mentions are then replaced too, whole or by any of its words. A shorter titled name
+in a text ("Mr Smith") is taken for the longest one that ends with it ("Mr John
+Smith") unless their titles tell a man from a woman. Not detected:
+- people whom a text never mentions with a title of `HONORIFICS`, titles in capitals,
+  words of a name after its eighth, and inflected forms of a name;
 - phone numbers of fewer than eight digits, and those with neither a country code,
   a leading 0 nor a grouping like 386-555-3733 or 495 123-45-67;
 - postal addresses, dates of birth, account names and identity numbers other than
   those in `PATTERNS`.
 A capitalised common word that is also part of a name found in the text is replaced
-as well. "Mr Smith" and "Mr John Smith" count as two people.
+as well. Null texts stay null, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,27 +28,38 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Honorifics by language of the name's script and gender.
+#: Honorifics by language of the name's script and gender; n is for those that tell no gender.
 HONORIFICS = {
-    ("latin", "f"): ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora"),
-    ("latin", "m"): ("Mr", "Herr", "Monsieur", "Señor"),
+    ("latin", "f"): ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra"),
+    ("latin", "m"): ("Mr", "Herr", "Monsieur", "M.", "Señor", "Sr"),
+    ("latin", "n"): ("Dr", "Prof", "Professor"),
     ("cyrillic", "f"): ("Госпожа", "госпожа"),
     ("cyrillic", "m"): ("Господин", "господин"),
+    ("cyrillic", "n"): ("Доктор", "доктор", "Профессор", "профессор"),
 }
 #: Given names that stand in, by script and gender.
 GIVEN = {
     ("latin", "f"): ("Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"),
     ("latin", "m"): ("Adam", "Daniel", "Felix", "Leon", "Martin", "Oscar", "Paul", "Victor"),
+    ("latin", "n"): ("Alex", "Charlie", "Dominique", "Jamie", "Kim", "Robin", "Sascha", "Toni"),
     ("cyrillic", "f"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "София"),
     ("cyrillic", "m"): ("Антон", "Борис", "Виктор", "Иван", "Лев", "Олег", "Павел", "Юрий"),
+    ("cyrillic", "n"): ("Валя", "Женя", "Саша", "Слава", "Шура"),
 }
 #: Sixteen consonants and four vowels for the syllables of the family names that stand in.
 LETTERS = {"latin": ("bdfghklmnprstvwz", "aeio"), "cyrillic": ("бвгджзклмнпрстфх", "аеио")}
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_TITLES = "|".join(t for titles in HONORIFICS.values() for t in titles)
-#: A capitalised word with inner hyphens and apostrophes, but without the 's of a possessive.
-_WORD = r"\p{Lu}(?:\p{L}|['’-](?![sS]?(?!\p{L})))+"
+_TITLES = "|".join(t.replace(".", r"\.") for titles in HONORIFICS.values() for t in titles)
+#: One or more titles, as in "Prof. Dr. ".
+_TITLED = rf"(?:(?:{_TITLES})\.?\x20){{1,4}}"
+#: What joins parts of a word, but not the 's of a possessive.
+_JOINT = r"['’-](?![sS](?!\p{L}))(?=\p{L})"
+#: A capitalised word of two letters or more. Groups repeat a bounded number of times, as each time takes up stack.
+_WORD = rf"\p{{Lu}}(?=\p{{L}}|{_JOINT})\p{{L}}*(?:{_JOINT}\p{{L}}+){{0,5}}"
+_INITIALS = r"(?:\p{Lu}\.){1,4}"
+_PARTICLES = "da|de|del|della|den|der|di|du|la|le|van|von|zu"
+_NAME = rf"(?:(?:{_INITIALS}|{_PARTICLES})\x20){{0,4}}{_WORD}"
 _GAP = r"[\x20\u00a0\u202f./\u2011\u2013-]"
 _GAPS = r"[\x20\u00a0\u202f./\u2011\u2013()-]{0,2}"
 #: Digits after + or 00. Where a country's numbers have one length, what follows them is left alone.
@@ -72,15 +85,15 @@ _AT_HOME = "|".join(
 )
 #: One pattern for each kind; at one place the first that matches wins.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "name": rf"(?<!\p{{L}})(?:{_TITLES})\.?\x20{_WORD}(?:\x20{_WORD})?",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){1,126}",
+    "name": rf"(?<!\p{{L}}){_TITLED}{_NAME}(?:\x20{_NAME}){{0,7}}",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "card": r"(?<![\d+])(?:\d{4}(?:[\x20-]\d{4}){3}|\d{13,19})(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": rf"(?<![\d+])(?:(?:\+|(?<!\d[.,])00){_GAPS}(?:{_ABROAD})|{_AT_HOME})(?!\d)",
 }
 ANY = "|".join(PATTERNS.values())
-TITLE = rf"^(?:{_TITLES})\.?\x20"
+TITLE = rf"^{_TITLED}"
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -176,19 +189,35 @@ def _family(bits: Column, consonants: str, vowels: str) -> Column:
     return F.concat(F.initcap(F.concat(*parts[:5])), F.lit("-"), F.initcap(F.concat(*parts[5:])))
 
 
+def _has_title(whole: Column, titles: tuple[str, ...]) -> Column:
+    """Whether the first title is one of those given."""
+    return F.split_part(whole, F.lit(" "), F.lit(1)).isin(*titles, *(f"{t}." for t in titles))
+
+
 def _name(whole: Column, key: str) -> Column:
-    """The title stays; the name that follows is replaced by one of its gender and script."""
+    """The title stays; the name that follows is replaced by one of its gender and script.
+
+    It gets as many words: initials for initials, particles as they were, and a
+    family name, drawn for the whole name, at the end.
+    """
     title = F.regexp_extract(whole, TITLE, 0)
     name = F.substr(whole, F.length(title) + 1)
+    words = F.split(name, " ")
 
     def stand_in(bits: Column) -> Column:
         family = {script: _family(bits, *letters) for script, letters in LETTERS.items()}
-        out = F.lit(None).cast("string")
+        out = F.lit(None).cast("array<string>")
         for (script, gender), titles in HONORIFICS.items():
-            given = F.element_at(F.array(*map(F.lit, GIVEN[script, gender])), (bits % 8).cast("int") + 1)
-            full = F.when(name.contains(" "), F.concat(given, F.lit(" "), family[script])).otherwise(family[script])
-            out = F.when(F.regexp_replace(title, r"[.\x20]+$", "").isin(*titles), full).otherwise(out)
-        return out
+            names = F.array(*map(F.lit, GIVEN[script, gender]))
+            given = lambda at: F.element_at(names, ((bits + at) % F.size(names)).cast("int") + 1)
+            word = lambda old, at: (
+                F.when(at == F.size(words) - 1, family[script])
+                .when(old.rlike(rf"^{_INITIALS}$"), F.concat(F.left(given(at), F.lit(1)), F.lit(".")))
+                .when(old.rlike(rf"^(?:{_PARTICLES})$"), old)
+                .otherwise(given(at))
+            )
+            out = F.when(_has_title(whole, titles), F.transform(words, word)).otherwise(out)
+        return F.array_join(out, " ")
 
     return F.concat(title, _once(_draw(key, F.lower(name)), stand_in))
 
@@ -232,25 +261,61 @@ def entities(text: Column) -> Column:
     return F.when(candidate, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
-def _untitled(found: Column, key: str) -> Column:
-    """What the titled names among `found` are called without their title, each with its stand-in.
+def _people(found: Column, key: str) -> Column:
+    """All that the titled names among `found` may be called in their text, each with its stand-in.
 
-    Whole names come before family names and those before given names, so the
-    first that fits a mention is the closest.
+    Names with their title come first, then whole names, family names and the other
+    words, so the first that fits a mention is the closest.
     """
-    bare = lambda name: F.regexp_replace(name, TITLE, "")
     pair = lambda name, stand_in: F.struct(name.alias("name"), stand_in.alias("stand_in"))
+    women, men = (tuple(t for (_, g), titles in HONORIFICS.items() if g == gender for t in titles) for gender in "fm")
+
+    def person(mention: Column) -> Column:
+        title = F.regexp_extract(mention, TITLE, 0)
+        gender = F.when(_has_title(mention, women), 1).when(_has_title(mention, men), -1).otherwise(0)
+        name = F.substr(mention, F.length(title) + 1)
+        new = F.substr(_name(mention, key), F.length(title) + 1)
+        return F.struct(title.alias("title"), name.alias("name"), F.lower(name).alias("lower"), gender.alias("gender"), new.alias("new"))
+
+    def resolved(people: Column) -> Column:
+        def closest(one: Column) -> Column:
+            may_be = lambda other: (other["gender"] * one["gender"] >= 0) & F.endswith(
+                F.concat(F.lit(" "), other["lower"]), F.concat(F.lit(" "), one["lower"])
+            )
+            longest = F.array_max(
+                F.transform(F.filter(people, may_be), lambda x: F.struct(F.length(x["lower"]), x["lower"], x["new"].alias("new")))
+            )
+            # As many words of the longer name's stand-in as the shorter name has.
+            new = F.array_join(F.slice(F.split(longest["new"], " "), -F.size(F.split(one["name"], " ")), F.size(F.split(one["name"], " "))), " ")
+            return F.struct(one["title"].alias("title"), one["name"].alias("name"), new.alias("new"))
+
+        return F.transform(people, closest)
+
+    def called(people: Column) -> Column:
+        words = F.transform(
+            people,
+            lambda x: F.filter(
+                F.arrays_zip(F.split(x["name"], " ").alias("name"), F.split(x["new"], " ").alias("stand_in")),
+                lambda word: word["name"].rlike(rf"^{_WORD}$"),
+            ),
+        )
+        return F.array_distinct(
+            F.concat(
+                F.transform(people, lambda x: pair(F.concat(x["title"], x["name"]), F.concat(x["title"], x["new"]))),
+                F.transform(people, lambda x: pair(x["name"], x["new"])),
+                F.transform(words, lambda parts: F.element_at(parts, -1)),
+                F.flatten(words),
+            )
+        )
+
     titled = F.array_distinct(F.filter(found, lambda e: e.rlike(TITLE)))
-    whole = F.transform(titled, lambda e: pair(bare(e), bare(_name(e, key))))
-    word = lambda at: F.transform(
-        whole, lambda x: pair(F.substring_index(x["name"], " ", at), F.substring_index(x["stand_in"], " ", at))
-    )
-    return F.array_distinct(F.concat(whole, word(-1), word(1)))
+    return _once(_once(F.transform(titled, person), resolved), called)
 
 
 def _any_or(names: Column) -> Column:
     """The pattern of all entities and of the given names, also in capitals or with only the first letter so."""
     spelled = F.flatten(F.transform(names, lambda n: F.array(n, F.upper(n), F.initcap(n))))
+    spelled = F.transform(spelled, lambda n: F.replace(n, F.lit("."), F.lit(r"\.")))
     return F.concat(
         F.lit(rf"{ANY}|(?<!\p{{L}})(?=\p{{Lu}})(?:"), F.array_join(F.array_distinct(spelled), "|"), F.lit(r")(?!\p{L})")
     )
@@ -282,7 +347,7 @@ def replace_personal_data(
         version += 1
     # The row is kept as one column, so that no name of ours clashes with one of its own.
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), text.alias("text"), entities(text).alias("titled"))
-    rows = rows.withColumn("people", F.when(F.exists("titled", lambda e: e.rlike(TITLE)), _untitled(F.col("titled"), derived)))
+    rows = rows.withColumn("people", F.when(F.exists("titled", lambda e: e.rlike(TITLE)), _people(F.col("titled"), derived)))
     rows = rows.withColumn("pattern", F.when(F.col("people").isNotNull(), _any_or(F.col("people.name"))).otherwise(ANY))
     rows = rows.withColumn(
         "found", F.when(F.col("people").isNotNull(), F.regexp_extract_all("text", "pattern", F.lit(0))).otherwise(F.col("titled"))
