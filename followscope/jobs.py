@@ -891,7 +891,10 @@ def landed_poll_latency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Load raw responses day by day into a store made from the log; return its change log."""
+    """Load raw responses day by day into a store made from the log; return its change log.
+
+    Polls that still wait for pages or for an account at the end are written to `open_polls`.
+    """
     from followscope.plans.responses import ResponseStore
 
     run = _run_folder(spark, "loaded")
@@ -900,4 +903,5 @@ def load_responses(spark: SparkSession, root: str) -> DataFrame:
     store.start(_directory(spark, root), _t(spark, root, "snapshots"))
     for (day,) in sorted(read.select("day").distinct().collect()):
         store.load(read.where(F.col("day") == F.lit(day)).drop("day"), day)
+    store.open_polls().write.parquet(f"{run}/open_polls")
     return store.log.changes()

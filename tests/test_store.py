@@ -90,6 +90,18 @@ def test_the_maintained_log_replays_to_the_latest_snapshots(spark):
     assert result and all(r.consistent for r in result)
 
 
+def test_quarantine_compares_a_batch_with_its_own_dates_only(spark):
+    store = fresh_store(spark)
+    store.initialize(snapshot_frame(spark, F1[:2]))
+    # Made-up records without a list or an instant.
+    bad = [snapshot_frame(spark, [(20 + i, 123, None, [200], t)]) for i, t in enumerate((d(5), d(6), None))]
+    for batch in [*bad, *bad[1:]]:
+        store.apply(batch)
+    assert sorted(r.load_id for r in store.quarantine().collect()) == [20, 21, 22]
+    folders = {f for f in os.listdir(store.quarantine_path) if f.startswith("added_date=")}
+    assert len(folders) == 3
+
+
 def brute_force_late(keys):
     """Walk the keys in arrival order with plain Python sets."""
     arrived = defaultdict(list)
