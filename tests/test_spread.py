@@ -52,7 +52,7 @@ def test_member_changes_equal_those_of_the_lists_over_many_windows(spark):
     assert sorted(map(tuple, changes.orient(changes.member_changes(log, part_members=3)).collect())) == want
 
 
-@pytest.mark.parametrize("job", [jobs.member_anti_join])
+@pytest.mark.parametrize("job", [jobs.member_anti_join, jobs.orient_events])
 def test_members_are_compared_where_their_lists_are(spark, tmp_path, no_small_tables, job):
     moved = exchanges(job(spark, tables(spark, tmp_path, snapshots=LOG)))
     assert moved and not [keys for keys, _ in moved if "member_id" in keys]
