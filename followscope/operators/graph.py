@@ -1,8 +1,8 @@
 """Graph analytics over the observed follow graph, as iterative DataFrame jobs.
 
-Iterations keep their state in DataFrames; lineage is cut with reliable
-checkpoints (to the session's checkpoint folder) so a lost executor only
-replays the work since the last checkpoint.
+Iterations keep their state in DataFrames; each step's state is written as a
+table (to the session's checkpoint folder) so a lost executor only replays the
+work since the last one.
 """
 
 from __future__ import annotations
@@ -10,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def _ready(df: DataFrame) -> None:
-    """Make sure reliable checkpoints have a shared folder to go to."""
-    from followscope.plans.workspace import shared_folder
+from followscope.plans.workspace import new_run_folder
 
-    shared_folder(df.sparkSession)
 
+def _cut(df: DataFrame) -> DataFrame:
+    """An iteration's state as a stored table: short plans, and a lost executor replays one step.
 
-def _cut(df: DataFrame, step: int) -> DataFrame:
-    """Checkpoint an iteration's state: short plans, and a lost executor replays one step."""
-    return df.checkpoint(eager=True)
+    A table has the size of its files. For a checkpoint Spark keeps the size estimated
+    for its query, which for a join is the product of both sides: over the steps its
+    digits double each time, until the driver is full of them.
+    """
+    path = new_run_folder(df.sparkSession, "graph")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def follower_overlap(latest: DataFrame) -> DataFrame:
@@ -80,16 +83,15 @@ def pagerank(
     step is a join of ranks to out-edges on src and a sum by dst (partial on
     the map side); one small aggregate per step (largest relative move and
     next dangling mass) reaches the driver. Every step's ranks are
-    checkpointed, which keeps plans short and bounds recomputation after a
+    written, which keeps plans short and bounds recomputation after a
     lost executor to one step.
     """
-    _ready(edges)
     vertices = (
         edges.select(F.col("src").alias("vertex_id"))
         .union(edges.select(F.col("dst").alias("vertex_id")))
         .distinct()
     )
-    vertices = vertices.checkpoint(eager=True)
+    vertices = _cut(vertices)
     n = vertices.count()
     if n == 0:
         return vertices.withColumn("rank", F.lit(1.0))
@@ -99,13 +101,13 @@ def pagerank(
     weighted = edges.join(
         outdeg.withColumnRenamed("vertex_id", "src"), "src"
     ).select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-    weighted = weighted.checkpoint(eager=True)
+    weighted = _cut(weighted)
     state = vertices.join(outdeg, "vertex_id", "left").select(
         "vertex_id",
         F.col("outdeg").isNull().alias("dangling"),
         F.lit(1.0 / n).alias("rank"),
     )
-    state = state.checkpoint(eager=True)
+    state = _cut(state)
     dangling_mass = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
     for step in range(1, max_iterations + 1):
@@ -124,7 +126,7 @@ def pagerank(
             ).alias("rank"),
             F.col("rank").alias("old"),
         )
-        new_state = new_state.checkpoint(eager=True)
+        new_state = _cut(new_state)
         moved, dangling_mass = new_state.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))),
@@ -153,13 +155,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of the graph, and in the end each vertex is linked straight to the
     least of its component. The number of edges never grows.
     """
-    _ready(edges)
     loops = edges.where("src = dst").select(F.col("src").alias("vertex_id"))
-    links = (
-        edges.where("src <> dst")
-        .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
-        .distinct()
-        .checkpoint(eager=True)
+    links = _cut(
+        edges.where("src <> dst").select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct()
     )
     before = None
     while (now := _fingerprint(links)) != before:
@@ -168,13 +166,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = both.groupBy("v").agg(F.min("w").alias("m")).select("v", F.least("v", "m").alias("m"))
         links = both.where("w > v").join(least, "v").select(F.col("w").alias("hi"), F.col("m").alias("lo")).distinct()
         least = links.groupBy("hi").agg(F.min("lo").alias("m"))
-        links = (
+        links = _cut(
             links.join(least, "hi")
             .where("lo <> m")
             .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
             .union(least)
             .distinct()
-            .checkpoint(eager=True)
         )
     roots = links.select(F.col("lo").alias("vertex_id")).union(loops).distinct()
     alone = roots.join(links.select(F.col("hi").alias("vertex_id")), "vertex_id", "left_anti")
@@ -197,16 +194,15 @@ def label_propagation(edges: DataFrame, max_steps: int = 200) -> DataFrame:
     step, so that neighbours do not swap labels forever. It ends when no vertex
     would change, and raises an error if that takes more than `max_steps`.
     Counting is an aggregate on (vertex, label), so high-degree vertices spread
-    across tasks.
+    across tasks. Labels are joined by merging, so that none pass through the driver.
     """
-    _ready(edges)
-    both = undirected(edges).checkpoint(eager=True)
+    both = _cut(undirected(edges))
     labels = both.select(F.col("src").alias("vertex_id")).distinct().withColumn("community_id", F.col("vertex_id"))
-    labels = labels.checkpoint(eager=True)
+    labels = _cut(labels)
     for step in range(1, max_steps + 1):
-        own = labels.select(F.col("vertex_id").alias("dst"), F.col("community_id").alias("own"))
+        own = labels.select(F.col("vertex_id").alias("dst"), F.col("community_id").alias("own")).hint("merge")
         votes = (
-            both.join(labels.select(F.col("vertex_id").alias("src"), "community_id"), "src")
+            both.join(labels.select(F.col("vertex_id").alias("src"), "community_id").hint("merge"), "src")
             .groupBy("dst", "community_id")
             .agg(F.count(F.lit(1)).alias("votes"))
             .join(own, "dst")
@@ -214,11 +210,13 @@ def label_propagation(edges: DataFrame, max_steps: int = 200) -> DataFrame:
         order = F.struct("votes", (F.col("community_id") == F.col("own")).alias("is_own"), (-F.col("community_id")).alias("neg"))
         best = votes.groupBy(F.col("dst").alias("vertex_id"), "own").agg((-F.max(order)["neg"]).alias("best"))
         turn = F.pmod(F.xxhash64("vertex_id", F.lit(step)), F.lit(2)) == 0
-        moved = best.select(
-            "vertex_id",
-            F.when(turn, F.col("best")).otherwise(F.col("own")).alias("community_id"),
-            (F.col("best") != F.col("own")).alias("unsettled"),
-        ).checkpoint(eager=True)
+        moved = _cut(
+            best.select(
+                "vertex_id",
+                F.when(turn, F.col("best")).otherwise(F.col("own")).alias("community_id"),
+                (F.col("best") != F.col("own")).alias("unsettled"),
+            )
+        )
         labels = moved.drop("unsettled")
         if moved.where("unsettled").isEmpty():
             return labels

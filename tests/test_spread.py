@@ -9,7 +9,7 @@ import re
 import pytest
 
 from followscope import jobs
-from followscope.operators import changes
+from followscope.operators import changes, graph
 from followscope.operators.snapshots import sized_winning_keys
 from tests.fixtures import d, snapshot_frame
 from tests.test_small_jobs import tables
@@ -56,3 +56,10 @@ def test_member_changes_equal_those_of_the_lists_over_many_windows(spark):
 def test_members_are_compared_where_their_lists_are(spark, tmp_path, no_small_tables, job):
     moved = exchanges(job(spark, tables(spark, tmp_path, snapshots=LOG)))
     assert moved and not [keys for keys, _ in moved if "member_id" in keys]
+
+
+def test_the_planned_size_of_communities_does_not_grow_with_the_steps(spark):
+    # Made up: a path, along which labels take several steps to settle.
+    path = spark.createDataFrame([(n, n + 1) for n in range(40)], "src long, dst long")
+    found = graph.label_propagation(path)
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
