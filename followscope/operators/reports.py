@@ -268,27 +268,23 @@ def follow_spans(clean: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def follower_cohort_retention(clean: DataFrame) -> DataFrame:
-    """Of the followers first seen in each week, how many are still there at the latest snapshot."""
-    bounds = clean.groupBy("account_id").agg(
-        F.min("added_dt").alias("first_dt"),
-        F.max("added_dt").alias("latest_dt"),
-        F.count(F.lit(1)).alias("n"),
-    ).where(F.col("n") >= 2)
-    members = members_of(clean.join(bounds, "account_id", "left_semi"), "follower")
-    first_seen = members.groupBy("account_id", "member_id").agg(
-        F.min("added_dt").alias("seen_dt")
-    )
-    first_seen = first_seen.join(bounds, "account_id").where(F.col("seen_dt") > F.col("first_dt"))
-    latest = members.join(
-        bounds.select("account_id", F.col("latest_dt").alias("added_dt")), KEY, "left_semi"
-    ).select("account_id", "member_id", F.lit(True).alias("kept"))
-    day = utc_date(F.col("seen_dt"), first_seen.schema["seen_dt"].dataType)
+    """Of the followers first seen in each week, how many are still there at the latest snapshot.
+
+    Snapshots are marked as an account's first or latest one before their lists are
+    unnested, so no row is dealt by account alone and one account spreads over many tasks.
+    """
+    seq = snapshot_sequence(clean.select(*KEY)).select(
+        *KEY, F.col("prev_dt").isNull().alias("first"), F.col("next_dt").isNull().alias("latest")
+    )
+    held = clean.join(seq, KEY).select(*KEY, "first", "latest", F.explode("followers").alias("member_id"))
+    members = held.groupBy("account_id", "member_id").agg(
+        F.min("added_dt").alias("seen_dt"), F.max("first").alias("from_start"), F.max("latest").alias("kept")
+    )
+    day = utc_date(F.col("seen_dt"), members.schema["seen_dt"].dataType)
     week = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
-    cohorts = first_seen.join(latest, ["account_id", "member_id"], "left").groupBy(
-        "account_id", week.alias("cohort_week")
-    ).agg(
+    cohorts = members.where(~F.col("from_start")).groupBy("account_id", week.alias("cohort_week")).agg(
         F.count(F.lit(1)).alias("cohort_size"),
-        F.count(F.col("kept")).alias("retained"),
+        F.count_if("kept").alias("retained"),
     )
     return cohorts.select(
         "account_id",

@@ -44,6 +44,17 @@ def lists_by_account(df):
     return [columns for keys, columns in moved if keys == ["account_id"] and {"followers", "friends"} & {*columns}]
 
 
+#: Jobs whose plan shows how they move lists.
+SPREAD = [
+    jobs.follower_cohort_retention,
+]
+
+
+@pytest.mark.parametrize("job", SPREAD)
+def test_no_lists_are_dealt_by_account_alone(spark, tmp_path, no_small_tables, job):
+    assert not lists_by_account(job(spark, tables(spark, tmp_path, snapshots=LOG)))
+
+
 def test_member_changes_equal_those_of_the_lists_over_many_windows(spark):
     log = snapshot_frame(spark, LOG)
     want = sorted(map(tuple, changes.derive_events(log).collect()))
