@@ -55,6 +55,13 @@ def test_no_lists_are_dealt_by_account_alone(spark, tmp_path, no_small_tables, j
     assert not lists_by_account(job(spark, tables(spark, tmp_path, snapshots=LOG)))
 
 
+def test_a_log_with_known_winners_is_not_dealt_by_account_alone(spark, tmp_path, no_small_tables):
+    snapshot_frame(spark, LOG).write.parquet(f"{tmp_path}/log")
+    log = spark.read.parquet(f"{tmp_path}/log")
+    sized_winning_keys(log).write.parquet(f"{tmp_path}/winners")
+    assert not lists_by_account(changes.derive_events(log, spark.read.parquet(f"{tmp_path}/winners")))
+
+
 def test_member_changes_equal_those_of_the_lists_over_many_windows(spark):
     log = snapshot_frame(spark, LOG)
     want = sorted(map(tuple, changes.derive_events(log).collect()))
