@@ -47,6 +47,7 @@ def lists_by_account(df):
 #: Jobs whose plan shows how they move lists.
 SPREAD = [
     jobs.follower_cohort_retention,
+    jobs.named_events,
 ]
 
 
