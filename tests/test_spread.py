@@ -48,6 +48,7 @@ def lists_by_account(df):
 SPREAD = [
     jobs.follower_cohort_retention,
     jobs.named_events,
+    jobs.follow_spans,
 ]
 
 
