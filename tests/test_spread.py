@@ -49,6 +49,7 @@ SPREAD = [
     jobs.follower_cohort_retention,
     jobs.named_events,
     jobs.follow_spans,
+    jobs.account_churn_summary,
 ]
 
 
