@@ -50,6 +50,7 @@ SPREAD = [
     jobs.named_events,
     jobs.follow_spans,
     jobs.account_churn_summary,
+    jobs.check_domains,
 ]
 
 
