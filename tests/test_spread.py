@@ -51,6 +51,7 @@ SPREAD = [
     jobs.follow_spans,
     jobs.account_churn_summary,
     jobs.check_domains,
+    jobs.daily_change_counts,
 ]
 
 
