@@ -52,6 +52,7 @@ SPREAD = [
     jobs.account_churn_summary,
     jobs.check_domains,
     jobs.daily_change_counts,
+    jobs.quick_unfollows,
 ]
 
 
