@@ -53,6 +53,7 @@ SPREAD = [
     jobs.check_domains,
     jobs.daily_change_counts,
     jobs.quick_unfollows,
+    jobs.refollowers,
 ]
 
 
