@@ -54,6 +54,7 @@ SPREAD = [
     jobs.daily_change_counts,
     jobs.quick_unfollows,
     jobs.refollowers,
+    jobs.relationship_events,
 ]
 
 
