@@ -55,6 +55,7 @@ SPREAD = [
     jobs.quick_unfollows,
     jobs.refollowers,
     jobs.relationship_events,
+    jobs.two_sided_confirmation,
 ]
 
 
