@@ -56,6 +56,7 @@ SPREAD = [
     jobs.refollowers,
     jobs.relationship_events,
     jobs.two_sided_confirmation,
+    jobs.union_events,
 ]
 
 
