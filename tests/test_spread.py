@@ -57,6 +57,7 @@ SPREAD = [
     jobs.relationship_events,
     jobs.two_sided_confirmation,
     jobs.union_events,
+    jobs.follower_churn_rate,
 ]
 
 
