@@ -212,58 +212,47 @@ def quick_unfollows(changes: DataFrame) -> DataFrame:
     )
 
 
-def follow_spans(clean: DataFrame, changes: DataFrame) -> DataFrame:
+def follow_spans(clean: DataFrame, changes: DataFrame, ends: DataFrame | None = None) -> DataFrame:
     """Runs of consecutive snapshots holding a member, per account and relation.
 
     Runs start at the first snapshot or at a 'follow' change, and end at an
     'unfollow' change or at the latest snapshot, so runs come from the change
     log plus the two end snapshots instead of from every snapshot's lists.
     The k-th start of a member pairs with its k-th end.
+
+    Only the keys of `clean` are read if `ends` is given: snapshots, or parts of them,
+    among which are the first and the latest one of each account.
     """
     seq = snapshot_sequence(clean.select(*KEY))
-    bounds = clean.groupBy("account_id").agg(
-        F.min("added_dt").alias("first_dt"), F.max("added_dt").alias("latest_dt")
-    )
-    firsts = members_of(
-        clean.join(bounds.select("account_id", F.col("first_dt").alias("added_dt")), KEY, "left_semi")
-    ).select("account_id", "relation", "member_id", F.col("added_dt").alias("at"))
-    lasts = members_of(
-        clean.join(bounds.select("account_id", F.col("latest_dt").alias("added_dt")), KEY, "left_semi")
-    ).select("account_id", "relation", "member_id", F.col("added_dt").alias("at"))
-    rows = changes.select(
-        "account_id", "relation", member_column().alias("member_id"), "verb",
-        "event_start_dt", "event_end_dt",
-    )
-    starts = firsts.unionByName(
-        rows.where(F.col("verb") == "follow").select(
-            "account_id", "relation", "member_id", F.col("event_end_dt").alias("at")
-        )
-    )
-    ends = lasts.unionByName(
-        rows.where(F.col("verb") == "unfollow").select(
-            "account_id", "relation", "member_id", F.col("event_start_dt").alias("at")
-        )
-    )
-    who = Window.partitionBy("account_id", "relation", "member_id").orderBy("at")
-    starts = starts.withColumn("k", F.row_number().over(who)).withColumnRenamed("at", "first_dt")
-    ends = ends.withColumn("k", F.row_number().over(who)).withColumnRenamed("at", "last_dt")
-    runs = starts.join(ends, ["account_id", "relation", "member_id", "k"], "inner")
-    pos = seq.select("account_id", "added_dt", "seq")
-    runs = (
-        runs.join(pos.withColumnRenamed("added_dt", "first_dt").withColumnRenamed("seq", "s0"),
-                  ["account_id", "first_dt"])
-        .join(pos.withColumnRenamed("added_dt", "last_dt").withColumnRenamed("seq", "s1"),
-              ["account_id", "last_dt"])
-        .join(bounds.select("account_id", "latest_dt"), "account_id")
-    )
-    return runs.select(
+    outer = F.array(F.when(F.col("prev_dt").isNull(), "start"), F.when(F.col("next_dt").isNull(), "end"))
+    edges = seq.select(*KEY, F.explode(F.array_compact(outer)).alias("mark"))
+    relations = F.create_map(F.lit("follower"), "followers", F.lit("friend"), "friends")
+    held = (
+        (clean if ends is None else ends)
+        .join(edges, KEY)
+        .select(*KEY, "mark", F.explode(relations).alias("relation", "ids"))
+        .select("account_id", "relation", F.explode(F.array_distinct("ids")).alias("member_id"), "mark", F.col("added_dt").alias("at"))
+    )
+    follow = F.col("verb") == "follow"
+    changed = changes.select(
         "account_id",
         "relation",
-        "member_id",
-        "first_dt",
-        "last_dt",
-        (F.col("s1") - F.col("s0") + 1).cast("long").alias("snapshots"),
-        (F.col("last_dt") == F.col("latest_dt")).alias("open"),
+        member_column().alias("member_id"),
+        F.when(follow, "start").otherwise("end").alias("mark"),
+        F.when(follow, F.col("event_end_dt")).otherwise(F.col("event_start_dt")).alias("at"),
+    )
+    who = ["account_id", "relation", "member_id"]
+    # Dealt by member, starts and ends are numbered and paired in the same task.
+    marks = held.unionByName(changed).repartition(*who)
+    marks = marks.withColumn("k", F.row_number().over(Window.partitionBy(*who, "mark").orderBy("at")))
+    at = lambda mark: F.max(F.when(F.col("mark") == mark, F.col("at")))
+    runs = marks.groupBy(*who, "k").agg(at("start").alias("first_dt"), at("end").alias("last_dt"))
+    first = seq.select("account_id", F.col("added_dt").alias("first_dt"), F.col("seq").alias("s0"))
+    last = seq.select(
+        "account_id", F.col("added_dt").alias("last_dt"), F.col("seq").alias("s1"), F.col("next_dt").isNull().alias("open")
+    )
+    return runs.join(first, ["account_id", "first_dt"]).join(last, ["account_id", "last_dt"]).select(
+        *who, "first_dt", "last_dt", (F.col("s1") - F.col("s0") + 1).cast("long").alias("snapshots"), "open"
     )
 
 

@@ -66,6 +66,48 @@ def test_no_lists_are_dealt_by_account_alone(spark, tmp_path, no_small_tables, j
     assert not lists_by_account(job(spark, tables(spark, tmp_path, snapshots=LOG)))
 
 
+def list_exchanges(df):
+    """Different exchanges that deal whole lists, in the plan of `df`; Spark runs equal ones once."""
+    return {(*keys, "|", *sorted(columns)) for keys, columns in exchanges(df) if {"followers", "friends"} & {*columns}}
+
+
+@pytest.mark.parametrize("job", [*SPREAD[1:], jobs.member_anti_join, jobs.orient_events])
+def test_lists_are_moved_once_and_by_runs_of_snapshots(spark, tmp_path, no_small_tables, job):
+    moved = list_exchanges(job(spark, tables(spark, tmp_path, snapshots=LOG)))
+    # Membership runs also need the few lists at the ends of runs beside their keys.
+    ends = {m for m in moved if m[:3] == ("account_id", "added_dt", "|")} if job is jobs.follow_spans else set()
+    assert [m[:3] for m in moved - ends] == [("account_id", "run", "part")] and len(ends) <= 1
+
+
+def test_a_long_history_is_cut_into_runs_that_share_their_ends(spark, monkeypatch):
+    monkeypatch.setattr(changes, "RUN_MEMBERS", 64)
+    log = snapshot_frame(spark, LOG)
+    placed = changes.place(log)
+    runs = {}
+    for row in placed.where("account_id = 123").collect():
+        runs.setdefault(row.run, set()).add(row.seq)
+    assert len(runs) > 10 and max(map(len, runs.values())) <= 9
+    assert sorted(s for own in runs.values() for s in own if s - 1 in own) == [*range(2, 141)]
+    want = {(m, n) for n in range(2, 141) for m in range(1, 9) if bool(n % (m + 1)) != bool((n - 1) % (m + 1))}
+    found = changes.derive_events(log).where("account_id = 123 AND relation = 'follower'").collect()
+    assert sorted((r.subject_id, r.event_end_dt) for r in found) == sorted((m, d(1, n).replace(tzinfo=None)) for m, n in want)
+
+
+def test_membership_runs_from_the_ends_of_runs_equal_those_from_all_lists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "RUN_MEMBERS", 64)
+    members = lambda relation: lambda n: set(next(p[2 if relation == "follower" else 3] for p in POLLS if p[0] == n))
+    want = [("follower", 1, 1, True), ("follower", 2, 1, True), ("friend", 123, 1, True)]
+    for relation in ("follower", "friend"):
+        held = members(relation)
+        for m in {m for n in range(1, 141) for m in held(n)}:
+            at = [n for n in range(1, 141) if m in held(n)]
+            for first in (n for n in at if n - 1 not in at):
+                last = next(n for n in at if n >= first and n + 1 not in at)
+                want.append((relation, m, last - first + 1, last == 140))
+    found = jobs.follow_spans(spark, tables(spark, tmp_path, snapshots=LOG)).collect()
+    assert sorted((r.relation, r.member_id, r.snapshots, r.open) for r in found) == sorted(want)
+
+
 def test_a_log_with_known_winners_is_not_dealt_by_account_alone(spark, tmp_path, no_small_tables):
     snapshot_frame(spark, LOG).write.parquet(f"{tmp_path}/log")
     log = spark.read.parquet(f"{tmp_path}/log")
