@@ -314,9 +314,10 @@ def follower_count_series(clean: DataFrame) -> DataFrame:
     )
 
 
-def follower_churn_rate(clean: DataFrame, changes: DataFrame) -> DataFrame:
+def follower_churn_rate(counts: DataFrame, changes: DataFrame) -> DataFrame:
     """Followers lost per account and ISO week, relative to those at the start of the week.
 
+    `counts` has the follower_count of each clean snapshot, see `follower_counts`.
     Weeks run from that of the account's first snapshot to that of its last.
     The count at a Monday is that of the latest snapshot at or before it, carried
     over weeks without a poll; ordering runs over weeks, never over snapshots.
@@ -325,11 +326,10 @@ def follower_churn_rate(clean: DataFrame, changes: DataFrame) -> DataFrame:
     week = monday(utc_date(F.col("added_dt")))
     # The first Monday 00:00 UTC that is not before the snapshot.
     counted_from = F.when(F.col("added_dt") == utc_day_start(week), week).otherwise(F.date_add(week, 7))
-    sizes = snapshot_sizes(clean)
-    starts = sizes.groupBy("account_id", counted_from.alias("week_start")).agg(
+    starts = counts.groupBy("account_id", counted_from.alias("week_start")).agg(
         F.max_by("follower_count", "added_dt").alias("count")
     )
-    span = clean.groupBy("account_id").agg(F.min(week).alias("w0"), F.max(week).alias("w1"))
+    span = counts.groupBy("account_id").agg(F.min(week).alias("w0"), F.max(week).alias("w1"))
     weeks = span.select("account_id", F.explode(F.expr("sequence(w0, w1, interval 7 days)")).alias("week_start"))
     lost = (
         changes.where("relation = 'follower' AND verb = 'unfollow'")
