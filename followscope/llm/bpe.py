@@ -127,10 +127,9 @@ def decode(ids: list[int], vocabulary: Vocabulary) -> str:
 
 @functools.cache
 def _results(path: str) -> WordResults:
-    """For each word the decimal ids joined by blanks, the decoded text and the ids as bytes."""
-    own = vocabulary(path)
-    encoder = WordEncoder(own)
-    return WordResults(lambda words: [(" ".join(map(str, x)), decode(x, own), struct.pack(f"<{len(x)}I", *x)) for x in encoder.encode(words)], room=200_000)
+    """The ids of each word as bytes, the smallest form, as a worker keeps them for all it does later."""
+    encoder = WordEncoder(vocabulary(path))
+    return WordResults(lambda words: [struct.pack(f"<{len(x)}I", *x) for x in encoder.encode(words)], room=100_000)
 
 
 def encode_and_decode(
@@ -150,20 +149,23 @@ def encode_and_decode(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = _results(tokenizer)
+        results, own = _results(tokenizer), vocabulary(tokenizer)
         for batch in batches:
             for rows in slices(batch.column(1)):
-                words, found, index = vocabulary(tokenizer).word_results(rows, results)
-                sizes = np.array([len(x[2]) // 4 for x in found], dtype=np.int64)
+                words, found, index = own.word_results(rows, results)
+                pool = np.frombuffer(b"".join(found), dtype="<i4")
+                sizes = np.array([*map(len, found)], dtype=np.int64) // 4
+                ends, flat = np.cumsum(sizes).tolist(), pool.tolist()
+                by_word = [flat[a:b] for a, b in zip([0, *ends], ends, strict=False)]
                 bounds = words.rows
                 if len(sizes) and not sizes.all():  # words of nothing but other white space
                     kept = sizes[index] > 0
                     bounds = np.append(0, np.cumsum(kept))[bounds]
                     index = index[kept]
                 strings = []
-                for part in (0, 1):
-                    own = np.array([x[part] for x in found], dtype=object)[index]
-                    strings.append([" ".join(own[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
+                for written in (lambda ids: " ".join(map(str, ids)), lambda ids: decode(ids, own)):
+                    parts = np.array([*map(written, by_word)], dtype=object)[index]
+                    strings.append([" ".join(parts[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
                 tokens = np.append(0, np.cumsum(sizes[index]))
                 columns = [
                     batch.column(0).slice(rows.first, len(rows)),
@@ -171,9 +173,8 @@ def encode_and_decode(
                     *(pa.array([hashlib.sha256(x.encode()).hexdigest() for x in part], pa.string()) for part in strings),
                 ]
                 if with_ids:
-                    pool = np.frombuffer(b"".join(x[2] for x in found), dtype="<i4")
-                    flat = pool[ragged((np.cumsum(sizes) - sizes)[index], sizes[index])]
-                    columns.append(pa.ListArray.from_arrays(pa.array(tokens[bounds], pa.int32()), pa.array(flat)))
+                    ids = pool[ragged((np.cumsum(sizes) - sizes)[index], sizes[index])]
+                    columns.append(pa.ListArray.from_arrays(pa.array(tokens[bounds], pa.int32()), pa.array(ids)))
                 if with_text:
                     columns.append(pa.array(strings[1], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
