@@ -93,6 +93,23 @@ def test_a_long_history_is_cut_into_runs_that_share_their_ends(spark, monkeypatc
     assert sorted((r.subject_id, r.event_end_dt) for r in found) == sorted((m, d(1, n).replace(tzinfo=None)) for m, n in want)
 
 
+def test_lists_that_repeat_in_a_long_history_are_not_moved(spark, monkeypatch):
+    monkeypatch.setattr(changes, "RUN_MEMBERS", 64)
+    # Made up: members change at every twentieth poll only; some polls are stored twice, or again with other members.
+    held = lambda n: ([1, 2, 3, 4 + n // 20], [200] if n >= 70 else [])
+    polls = [(n, 123, *held(n), d(1, n)) for n in range(1, 141)]
+    again = [polls[n] for n in (4, 18, 19, 20, 50)] + [(200 + n, 123, [77], [], d(1, n)) for n in (19, 20, 30)]
+    log = snapshot_frame(spark, polls + again)
+    listed = {r.added_dt for r in changes.place(log).where("followers IS NOT NULL").collect()}
+    assert len(listed) < 70
+    seen = [(n, set(zip("rrrr", held(n)[0])) | set(zip("d", held(n)[1]))) for n in range(1, 141)]
+    want = {(m, n) for (_, before), (n, now) in zip(seen, seen[1:]) for _, m in before ^ now}
+    found = [changes.derive_events(log), changes.derive_events(log, part_members=2), changes.diff_by_member(log)]
+    for rows in found:
+        rows = rows.withColumn("member", changes.member_column()).collect()
+        assert {(r.member, r.event_end_dt) for r in rows} == {(m, d(1, n).replace(tzinfo=None)) for m, n in want}
+
+
 def test_membership_runs_from_the_ends_of_runs_equal_those_from_all_lists(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(changes, "RUN_MEMBERS", 64)
     members = lambda relation: lambda n: set(next(p[2 if relation == "follower" else 3] for p in POLLS if p[0] == n))
