@@ -16,6 +16,8 @@ from followscope.llm.textbatch import WordResults, ragged, slices
 from followscope.llm.vocabulary import Vocabulary, vocabulary
 
 NEVER = np.int64(1 << 62)
+#: Bytes of text encoded at once. Ids and words take many times the room of their text, and workers keep what they once took.
+ENCODED_BYTES = 1 << 20
 
 
 class BatchMerger:
@@ -151,7 +153,7 @@ def encode_and_decode(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results, own = _results(tokenizer), vocabulary(tokenizer)
         for batch in batches:
-            for rows in slices(batch.column(1)):
+            for rows in slices(batch.column(1), ENCODED_BYTES):
                 words, found, index = own.word_results(rows, results)
                 pool = np.frombuffer(b"".join(found), dtype="<i4")
                 sizes = np.array([*map(len, found)], dtype=np.int64) // 4

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -51,6 +52,19 @@ def test_ids_and_decoded_text_equal_the_library(docs, encoded):
         assert r.decoded_sha256 == hashlib.sha256(r.decoded.encode()).hexdigest()
 
 
+def test_long_batches_are_encoded_a_little_at_a_time(docs):
+    class Table:
+        """Hands back the function that would run over the batches of a table."""
+
+        schema = docs.schema
+        select = lambda self, *columns: self
+        mapInArrow = lambda self, function, schema: function
+
+    batch = pa.RecordBatch.from_pydict({"doc_id": [*range(40)], "text": ["made up " * 12_500] * 40})
+    sizes = [len(done) for done in bpe.encode_and_decode(Table(), PATH)(iter([batch]))]
+    assert sum(sizes) == 40 and max(sizes) * 100_000 <= 1 << 20
+
+
 def test_store_returns_what_was_written(spark, docs, encoded, tmp_path, monkeypatch):
     monkeypatch.setattr(token_store, "CHUNK_IDS", 1000)
     token_store.write_tokens(docs.repartition(5), str(tmp_path / "store"), PATH, end_id=2)
