@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from followscope.llm import bpe, decontaminate, exact_dedup, language, near_dedup
-from followscope.llm.columns import fold_ascii
+from followscope.llm.columns import fold_ascii, may_be_listed
 from followscope.llm.queries import tokenizer_path
 from followscope.plans.workspace import new_run_folder
 from followscope.sources.tables import read_table
@@ -53,11 +53,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     or have none are told apart. The numbers are written down before they are used.
     """
     folder = new_run_folder(spark, "near")
-    whole_rows(docs).withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{folder}/numbered")
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    rows.withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{folder}/numbered")
     numbered = spark.read.parquet(f"{folder}/numbered")
-    groups = near_dedup.near_duplicates(spark, numbered, folder, id_column="number")
-    copies = groups.filter(~F.col("kept")).select(F.col("doc_id").alias("number"))
-    return numbered.join(copies, "number", "left_anti").select("row.*")
+    texts = numbered.select("number", F.col("row.text").alias("text"))
+    groups = near_dedup.near_duplicates(spark, texts, folder, id_column="number")
+    groups.filter(~F.col("kept")).select(F.col("doc_id").alias("number")).write.parquet(f"{folder}/copies")
+    copies = spark.read.parquet(f"{folder}/copies")
+    # Only rows that may be copies are moved to be compared with them.
+    marked = may_be_listed(numbered, "number", copies)
+    kept = marked.filter("listed").join(copies, "number", "left_anti")
+    return marked.filter("NOT listed").select("row.*").union(kept.select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

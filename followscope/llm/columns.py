@@ -74,6 +74,27 @@ def sums_before(numbers: Column, block: int = 256) -> Column:
     return evaluated_once(evaluated_once(numbers, in_blocks), moved)
 
 
+#: Places that `may_be_listed` deals ids over; each is a bit, and 64 of them make a row.
+ID_PLACES = 1 << 25
+
+
+def may_be_listed(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
+    """`rows` with `listed`: false only if the row's id is not in the one column of `ids`.
+
+    Lets a join move the few rows that it needs, not all of them. Every id has a place by
+    its hash, and all tasks get the taken ones, in half a million longs at most, however
+    many ids there are. Ids that share a place are not told apart, so the join is still needed.
+    """
+    place = lambda column: F.pmod(F.xxhash64(F.col(column).cast("bigint")), F.lit(ID_PLACES))
+    word, bit = F.shiftright("place", 6), (F.col("place") % 64).cast("int")
+    taken = ids.select(place(ids.columns[0]).alias("place")).groupBy(word.alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits")
+    )
+    placed = rows.withColumn("place", place(id_column)).withColumn("word", word)
+    listed = F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))
+    return placed.join(F.broadcast(taken), "word", "left").select(*(placed[c] for c in rows.columns), listed.alias("listed"))
+
+
 def result_schema(docs: DataFrame, id_column: str, rest: str) -> StructType:
     """`doc_id` with the type of the documents' id, then the columns of `rest`.
 

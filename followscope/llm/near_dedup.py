@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from followscope.llm.columns import may_be_listed
 from followscope.llm.textbatch import Texts, byte_classes, byte_values, hash_words, mix, slices, split_words
 from followscope.operators.graph import connected_components
 
@@ -312,8 +313,11 @@ def near_duplicates(
                 )
 
     fields = ["doc_id", "component_id", "needed", "size", "data"]
+    # Most texts are in no cluster and stay where they are.
     full = (
-        texts.join(placed.hint("shuffle_hash"), "doc_id")
+        may_be_listed(texts, "doc_id", clusters.select("vertex_id"))
+        .where("listed")
+        .join(placed.hint("shuffle_hash"), "doc_id")
         .select("text", "doc_id", "component_id", "needed")
         .mapInArrow(sets, "doc_id bigint, component_id bigint, needed bigint, size bigint, data binary")
     )

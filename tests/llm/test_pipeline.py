@@ -1,6 +1,7 @@
 """The corpus pipeline on the smallest tables and on odd rows."""
 
 import os
+import random
 
 import corpus_pipeline
 
@@ -34,6 +35,18 @@ def test_rows_that_share_an_id_are_judged_one_by_one(spark):
     assert len(left) == 3 and {rows[2][1], rows[3][1]} < left
 
 
+def test_near_copies_are_found_with_each_text_written_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "new_run_folder", lambda spark, purpose: str(tmp_path / purpose))
+    # Made-up texts of random words, which compression cannot shorten by much.
+    made = random.Random(7)
+    texts = [" ".join(f"{made.getrandbits(64):x}" for _ in range(200)) for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate([*texts, f"{texts[0]} more"])], "doc_id bigint, text string")
+    left = {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()}
+    assert len(left) == 300 and {*range(1, 300)} < left
+    written = sum(f.stat().st_size for f in (tmp_path / "near").rglob("*.parquet") if f.is_file())
+    assert written < 1.5 * sum(map(len, texts))
+
+
 def test_empty_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     rows = spark.read.parquet(os.path.join(folder, "documents.parquet")).limit(0)
